@@ -1,0 +1,174 @@
+"""Generator jobs: seed catalogs, the number series and the synthetic seed tables.
+
+Each job takes the database folder it would seed (the seed rows are shaped after that
+folder's tables) and returns the generated rows; the SQL beside it builds the same rows in
+DuckDB from `range`.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from motorledger.sources import generate as G
+from motorledger.sources.tables import new_output_dir, write_parquet
+
+
+def number_series(spark: SparkSession, tables_dir: str, n: int = 5000) -> DataFrame:
+    """The whole numbers 1..n, the basis of every generator."""
+    return G.number_series(spark, n)
+
+
+NUMBER_SERIES_SQL = "SELECT range AS i FROM range(1, 5001)"
+
+
+def seed_dimensions(spark: SparkSession, tables_dir: str, as_of=G.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write the literal catalogs (roles, staff, brands, payment methods) with all their
+    columns, and list them as (tabla, id, nombre)."""
+    dims = G.seed_dimensions(spark, as_of)
+    out = out_dir or new_output_dir(spark, "seed_dimensions")
+    listing = None
+    for name in ("rol", "usuario", "marca", "medio_pago"):
+        stored = write_parquet(dims[name].coalesce(1), os.path.join(out, name))
+        key = stored.columns[0]
+        part = stored.select(F.lit(name).alias("tabla"), F.col(key).alias("id"), F.col("nombre"))
+        listing = part if listing is None else listing.unionByName(part)
+    return listing
+
+
+SEED_DIMENSIONS_SQL = """
+SELECT * FROM (VALUES
+ ('rol', 1, 'Administrador'), ('rol', 2, 'Vendedor'), ('rol', 3, 'Mecanico'),
+ ('usuario', 1, 'Admin'), ('usuario', 2, 'Juan'), ('usuario', 3, 'Pedro'),
+ ('marca', 1, 'Ford'), ('marca', 2, 'Chevrolet'), ('marca', 3, 'Toyota'), ('marca', 4, 'Honda'), ('marca', 5, 'Nissan'),
+ ('marca', 6, 'BMW'), ('marca', 7, 'Audi'), ('marca', 8, 'Peugeot'), ('marca', 9, 'Renault'), ('marca', 10, 'Volkswagen'),
+ ('medio_pago', 1, 'Efectivo'), ('medio_pago', 2, 'Tarjeta Débito'), ('medio_pago', 3, 'Tarjeta Crédito'),
+ ('medio_pago', 4, 'Transferencia'), ('medio_pago', 5, 'MercadoPago')) t(tabla, id, nombre)
+"""
+
+
+def generate_clients(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """Seed clients with sequential id numbers, phones, emails and addresses."""
+    return G.generate_clients(spark, f)
+
+
+GENERATE_CLIENTS_SQL = """
+SELECT range AS id_cliente, CAST(40000000 + range AS VARCHAR) dni, 'Nombre' || range nombre, 'Apellido' || range apellido,
+  '1130' || lpad(CAST(range AS VARCHAR), 7, '0') telefono, 'cliente' || range || '@mail.com' email, 'Calle Falsa ' || range direccion
+FROM range(1, 201)
+"""
+
+
+def generate_client_batch(spark: SparkSession, tables_dir: str, n: int = 5000) -> DataFrame:
+    """The extra volume batch of clients."""
+    return G.generate_client_batch(spark, n)
+
+
+GENERATE_CLIENT_BATCH_SQL = """
+SELECT range AS i, CAST(30000000 + range AS VARCHAR) dni, 'Nombre' || range nombre, 'Apellido' || range apellido,
+  '15' || lpad(CAST(range AS VARCHAR), 8, '0') telefono, 'cliente' || range || '@mail.com' email, 'Calle ' || range direccion
+FROM range(1, 5001)
+"""
+
+
+def generate_vehicles(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """Vehicles with brand round robin, model-year cycle, VIN, plates, price and mileage."""
+    return G.generate_vehicles(spark, f)
+
+
+GENERATE_VEHICLES_SQL = """
+SELECT i AS id_vehiculo, (i - 1) % 10 + 1 id_marca, 'Modelo ' || i modelo, 2010 + i % 12 anio,
+  'V' || lpad(CAST(i AS VARCHAR), 16, '0') vin,
+  CASE WHEN i <= 50 THEN chr(65 + i % 26) || chr(65 + i % 26) || chr(65 + i % 26) || lpad(CAST(i AS VARCHAR), 3, '0')
+       ELSE chr(65 + i % 26) || chr(65 + (i + 3) % 26) || lpad(CAST(i AS VARCHAR), 3, '0') || chr(65 + (i + 5) % 26) || chr(65 + (i + 7) % 26)
+  END patente,
+  CAST(1500000 + 1500 * i AS DECIMAL(12,2)) precio, 'disponible' estado,
+  CASE WHEN i <= 50 THEN 0 ELSE 8000 + 20 * i END kilometraje
+FROM (SELECT CAST(range AS INTEGER) AS i FROM range(1, 401))
+"""
+
+
+def generate_suppliers(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """Suppliers with names, phones and emails."""
+    return G.generate_suppliers(spark, f)
+
+
+GENERATE_SUPPLIERS_SQL = """
+SELECT range id_proveedor, 'Proveedor ' || range nombre, '1145' || lpad(CAST(range AS VARCHAR), 7, '0') telefono,
+  'prov' || range || '@mail.com' email FROM range(1, 101)
+"""
+
+
+def generate_parts(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """Spare parts with a linear price and round-robin supplier."""
+    return G.generate_parts(spark, f)
+
+
+GENERATE_PARTS_SQL = """
+SELECT range id_repuesto, 'Repuesto ' || range nombre, CAST(500 + 10 * range AS DECIMAL(12,2)) precio, (range - 1) % 100 + 1 id_proveedor
+FROM range(1, 201)
+"""
+
+
+def generate_appointments(spark: SparkSession, tables_dir: str, f: int = 1, as_of=G.DEFAULT_AS_OF) -> DataFrame:
+    """Pending workshop appointments over the next twenty days."""
+    return G.generate_appointments(spark, f, as_of)
+
+
+GENERATE_APPOINTMENTS_SQL = """
+SELECT range id_turno, (range - 1) % 200 + 1 id_cliente, (range - 1) % 100 + 1 id_vehiculo,
+  TIMESTAMP '2025-06-15 12:00:00' + (range % 20) * INTERVAL 1 DAY fecha_hora, 'pendiente' estado,
+  'Turno generado automaticamente' notas
+FROM range(1, 401)
+"""
+
+
+def generate_sales(spark: SparkSession, tables_dir: str, f: int = 1, as_of=G.DEFAULT_AS_OF) -> DataFrame:
+    """Sale headers over the last twenty days."""
+    return G.generate_sales(spark, f, as_of)
+
+
+GENERATE_SALES_SQL = """
+SELECT range id_venta, (range - 1) % 200 + 1 id_cliente, 2 id_usuario,
+  TIMESTAMP '2025-06-15 12:00:00' - (range % 20) * INTERVAL 1 DAY fecha, 1 id_medio_pago, CAST(0 AS DECIMAL(14,2)) total
+FROM range(1, 101)
+"""
+
+
+def generate_sale_lines(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """One sale line per sale, each selling a distinct vehicle."""
+    return G.generate_sale_lines(spark, f)
+
+
+GENERATE_SALE_LINES_SQL = """
+SELECT range id_detalle, range id_venta, 100 + range id_vehiculo, 1 cantidad,
+  CAST(1600000 + 20 * range AS DECIMAL(12,2)) precio_unit, CAST(1600000 + 20 * range AS DECIMAL(23,2)) subtotal
+FROM range(1, 101)
+"""
+
+
+def generate_repairs(spark: SparkSession, tables_dir: str, f: int = 1, as_of=G.DEFAULT_AS_OF) -> DataFrame:
+    """Open repair orders started over the last ten days."""
+    return G.generate_repairs(spark, f, as_of)
+
+
+GENERATE_REPAIRS_SQL = """
+SELECT range id_reparacion, (range - 1) % 100 + 1 id_vehiculo, (range - 1) % 200 + 1 id_cliente, 3 id_usuario,
+  CAST(DATE '2025-06-15' - CAST(range % 10 AS INTEGER) AS DATE) fecha_inicio, CAST(NULL AS DATE) fecha_fin,
+  'en_proceso' estado, CAST(0 AS DECIMAL(12,2)) total
+FROM range(1, 201)
+"""
+
+
+def generate_repair_lines(spark: SparkSession, tables_dir: str, f: int = 1) -> DataFrame:
+    """Two equal part lines per repair."""
+    return G.generate_repair_lines(spark, f)
+
+
+GENERATE_REPAIR_LINES_SQL = """
+SELECT range id_detalle, (range - 1) % 200 + 1 id_reparacion, (range - 1) % 200 + 1 id_repuesto, 1 cantidad,
+  CAST(800 AS DECIMAL(12,2)) precio_unit, CAST(800 AS DECIMAL(23,2)) subtotal
+FROM range(1, 401)
+"""
