@@ -109,3 +109,81 @@ def replay_clients(clients: list[dict], requests: list[dict], referenced: set[in
 
 def money(x) -> Decimal:
     return Decimal(x).quantize(Decimal("0.01"))
+
+
+OP_ORDER = {"alta": 0, "modificacion": 1, "baja": 2}
+
+
+def replay_lines(destino, lines, parents, items, changes, vehicles=None):
+    """Apply line change statements one by one.
+
+    lines: {id: {parent, item, qty, price}}; parents: {id: total}; items: set of ids;
+    vehicles: {id: estado} for sales (None for repairs). Returns (totals, lines, vehicles).
+    """
+    sale = destino == "venta"
+    lc, pc, ic = ("id_detalle_venta", "id_venta", "id_vehiculo") if sale else (
+        "id_detalle_reparacion", "id_reparacion", "id_repuesto")
+    seen, chs = set(), []
+    for c in changes:
+        if c["destino"] == destino and c["id_cambio"] not in seen:
+            seen.add(c["id_cambio"])
+            chs.append(c)
+    stmts = {}
+    for c in chs:
+        stmts.setdefault((c["lote"], OP_ORDER[c["operacion"]]), []).append(c)
+    lines = {k: dict(v) for k, v in lines.items()}
+    vehicles = dict(vehicles) if vehicles is not None else None
+    next_id = max(lines) if lines else 0
+    touched = set()
+
+    def valid(q, p):
+        if q is None or p is None:
+            return False
+        return (q == 1 and p > 0) if sale else (q > 0 and p >= 0)
+
+    for key in sorted(stmts):
+        group = sorted(stmts[key], key=lambda c: c["id_cambio"])
+        op = key[1]
+        if op == 0:
+            ok = all(valid(c["cantidad"], c["precio_unit"]) and c[pc] in parents and c[ic] in items for c in group)
+            if ok and sale:
+                ok = all(nm(vehicles[c[ic]]) not in ("vendido", "baja") for c in group)
+            if ok:
+                for c in group:
+                    next_id += 1
+                    lines[next_id] = {"parent": c[pc], "item": c[ic], "qty": c["cantidad"], "price": c["precio_unit"]}
+                    touched.add(c[pc])
+                    if sale:
+                        vehicles[c[ic]] = "vendido"
+        elif op == 1:
+            named = [c[lc] for c in group if c[lc] is not None]
+            if len(named) != len(set(named)):
+                continue
+            results = {}
+            for c in group:
+                if c[lc] is None or c[lc] not in lines:
+                    continue
+                old = lines[c[lc]]
+                new = dict(old)
+                for col, name in (("parent", pc), ("item", ic), ("qty", "cantidad"), ("price", "precio_unit")):
+                    if c[name] is not None:
+                        new[col] = c[name]
+                results[c[lc]] = (old, new)
+            if all(valid(n["qty"], n["price"]) and n["parent"] in parents and n["item"] in items for _, n in results.values()):
+                for lid, (old, new) in results.items():
+                    touched.add(old["parent"])
+                    touched.add(new["parent"])
+                    lines[lid] = new
+        else:
+            for c in group:
+                if c[lc] is not None and c[lc] in lines:
+                    gone = lines.pop(c[lc])
+                    touched.add(gone["parent"])
+                    if sale and gone["item"] in vehicles and nm(vehicles[gone["item"]]) == "vendido":
+                        vehicles[gone["item"]] = "disponible"
+    sums = {}
+    for v in lines.values():
+        if v["qty"] is not None and v["price"] is not None:
+            sums[v["parent"]] = sums.get(v["parent"], Decimal(0)) + v["qty"] * v["price"]
+    totals = {p: (sums.get(p, Decimal(0)) if p in touched else t) for p, t in parents.items()}
+    return totals, lines, vehicles
