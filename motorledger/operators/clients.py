@@ -123,6 +123,7 @@ class ClientFeedResult:
     log: DataFrame  # per request: id_solicitud, kind, aplicada, motivo, id_insertado, filas
     touched: DataFrame  # per surviving client touched by an applied modification: its final row
     inserted: DataFrame  # accepted inserts: id_solicitud, id_cliente
+    changed_ids: DataFrame  # id_cliente of every client an applied request inserted, changed or deleted
 
 
 def apply_client_feed(
@@ -340,7 +341,17 @@ def _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins) -> Cli
         )
     )
     log = ins_log.unionByName(del_id_log).unionByName(del_dni_log).unionByName(mod_log)
-    return ClientFeedResult(clients=clients, log=log, touched=touched, inserted=inserted)
+    changed_ids = (
+        inserted.select("id_cliente")
+        .unionByName(members.where(F.col("death").isNotNull()).select("id_cliente"))
+        .unionByName(touched_ids)
+        .distinct()
+    )
+    return ClientFeedResult(clients=clients, log=log, touched=touched, inserted=inserted, changed_ids=changed_ids)
+
+
+def touched_client_ids(result: ClientFeedResult) -> DataFrame:
+    return result.changed_ids
 
 
 def delete_outcomes(log: DataFrame, requests: DataFrame) -> DataFrame:
