@@ -56,9 +56,10 @@ def valid_plate(c: str | Column) -> Column:
 
 
 def ts_lit(value: str | dt.datetime) -> Column:
+    """A timestamp without time zone; built from text so no session zone is applied."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value: str | dt.date | dt.datetime) -> Column:

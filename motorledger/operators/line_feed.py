@@ -64,6 +64,7 @@ class LineFeedResult:
     lines: DataFrame  # the new line table
     statements: DataFrame  # lote, operacion, aceptada, motivo
     vehicles: DataFrame | None  # the new vehicle table (sales only)
+    new_ids: DataFrame | None = None  # ids given to inserted lines (column line)
 
 
 def apply_line_feed(
@@ -74,12 +75,14 @@ def apply_line_feed(
     items: DataFrame,
     total_type,
     vehiculo: DataFrame | None = None,
+    next_line_base: int | None = None,
 ) -> LineFeedResult:
     """Apply the change statements of one destination to its lines, parents and vehicles.
 
     `lines` holds id_detalle, parent, item, cantidad, precio_unit; `parents` the headers with
     their stored `total`; `items` the vehicles or parts (only their ids are used) and
-    `vehiculo` the vehicle table whose states sales change.
+    `vehiculo` the vehicle table whose states sales change. New lines are numbered after
+    `next_line_base` (by default the highest line id).
     """
     pk, ik = spec.parent_col, spec.item_col
     ch = pin(
@@ -98,7 +101,7 @@ def apply_line_feed(
         )
         .where(F.col("so.op").isNotNull())
     )
-    base_max = lines.agg(F.max("id_detalle")).first()[0] or 0
+    base_max = next_line_base if next_line_base is not None else (lines.agg(F.max("id_detalle")).first()[0] or 0)
     parent_ids = parents.select(F.col(pk).alias("parent")).where(F.col("parent").isNotNull()).distinct()
     item_ids = items.select(F.col(ik).alias("item")).where(F.col("item").isNotNull()).distinct()
 
@@ -284,4 +287,5 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
         vehicles = vehiculo.join(st, "id_vehiculo", "left").select(
             *[F.coalesce(F.col("_new"), F.col("estado")).alias("estado") if c == "estado" else F.col(c) for c in vehiculo.columns]
         )
-    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles)
+    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles,
+                          new_ids=new.select("line"))
