@@ -36,7 +36,6 @@ from motorledger.sources.tables import pin
 CLIENT_COLUMNS = ["id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion"]
 CONTACT_COLUMNS = ["telefono", "email", "direccion"]  # written by the contact-update procedure
 VIEW_COLUMNS = ["nombre", "apellido", "email"]  # writable through the view besides dni
-MAX_ROUNDS_WARNING = 64
 
 
 def _has(c: str) -> Column:
@@ -223,15 +222,12 @@ def apply_client_feed(
 
     accepted = None
     members = members_for(None)
-    rounds = 0
     while True:
-        rounds += 1
         nxt = pin(accepted_given(members))
         if accepted is not None and _same_ids(accepted, nxt):
             break
         accepted = nxt
         members = pin(members_for(accepted))
-    members = pin(members)
 
     return _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins)
 

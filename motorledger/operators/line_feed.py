@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.columns import norm
 from motorledger.operators.ids import consecutive_ids
 from motorledger.schema import SUBTOTAL
-from motorledger.sources.tables import pin
+from motorledger.sources.tables import RoundCache, pin
 
 OP_RANK = {"alta": 0, "modificacion": 1, "baja": 2}
 VALUE_COLUMNS = ["parent", "item", "qty", "price"]
@@ -153,9 +153,9 @@ def apply_line_feed(
     so_type = ch.schema["so"].dataType
     end_so = F.struct(F.lit(END).cast("bigint").alias("lote"), F.lit(9).alias("op")).cast(so_type)
 
-    def derive(accepted: DataFrame):
-        """Everything the accepted statements imply: lines with lives, applied modifications,
-        per-query line values and vehicle states."""
+    def derive(accepted: DataFrame, cache: RoundCache):
+        """Everything the accepted statements imply: lines with lives, applied modifications
+        and the line values each query sees."""
         acc_alta = alta.join(accepted.where("accepted").select("so"), "so", "left_semi")
         new = consecutive_ids(acc_alta.select("cid", "so", "lote", *VALUE_COLUMNS), ["lote", "cid"], "line", start=base_max)
         all_lines = rel.withColumn("born", F.lit(None).cast(so_type)).unionByName(
@@ -165,7 +165,7 @@ def apply_line_feed(
             .where(F.col("born").isNull() | (F.col("born") < F.col("so")))
             .groupBy("line").agg(F.min("so").alias("death"))
         )
-        all_lines = pin(all_lines.join(deaths, "line", "left"))
+        all_lines = cache.hold(all_lines.join(deaths, "line", "left"))
         alive = (F.col("born").isNull() | (F.col("born") < F.col("so"))) & (F.col("death").isNull() | (F.col("death") > F.col("so")))
         mod_live = mods.join(all_lines.select("line", "born", "death"), "line").where(alive)
         applied = mod_live.join(accepted.where("accepted").select("so"), "so", "left_semi")
@@ -189,7 +189,7 @@ def apply_line_feed(
             "line", "so", "qid", "born", "death",
             *[F.coalesce(F.col("l_" + c), F.col(c)).alias(c) for c in VALUE_COLUMNS],
         )
-        current = pin(current)
+        current = cache.hold(current)
         return new, all_lines, applied, current
 
     def vehicle_states(accepted, new, current, queries: DataFrame) -> DataFrame:
@@ -213,8 +213,9 @@ def apply_line_feed(
         )
         return st.select("item", "so", "qid", state.alias("estado"), "initial")
 
-    def acceptance(accepted: DataFrame) -> DataFrame:
-        new, all_lines, applied, current = derive(accepted)
+    def acceptance(accepted: DataFrame, cache: RoundCache):
+        derived = derive(accepted, cache)
+        new, all_lines, applied, current = derived
         # Modifications: the result of each named live line must be a valid line.
         q = mods.join(current.where(F.col("qid") >= 0).select(F.col("qid").alias("cid"), *[F.col(c).alias("c_" + c) for c in VALUE_COLUMNS]), "cid")
         res = q.select("so", *[F.coalesce(F.col(c), F.col("c_" + c)).alias(c) for c in VALUE_COLUMNS])
@@ -229,18 +230,24 @@ def apply_line_feed(
         return stmt_static.join(bad.withColumn("_bad", F.lit(True)), "so", "left").select(
             "lote", "operacion", "so", (F.col("static_ok") & F.col("_bad").isNull()).alias("accepted"),
             F.when(~F.col("static_ok"), "invalida").when(F.col("_bad").isNotNull(), "rechazada_por_estado").alias("motivo"),
-        )
+        ), derived
 
     accepted = pin(stmt_static.select("lote", "operacion", "so", F.col("static_ok").alias("accepted"), F.lit(None).cast("string").alias("motivo")))
+    previous = RoundCache()
     while True:
-        nxt = pin(acceptance(accepted))
+        cache = RoundCache()
+        result, derived = acceptance(accepted, cache)
+        nxt = pin(result)
+        previous.release()
+        previous = cache
         diff = nxt.select("so", F.col("accepted").alias("a")).join(accepted.select("so", F.col("accepted").alias("b")), "so")
-        if diff.where(F.col("a") != F.col("b")).isEmpty():
-            accepted = nxt
-            break
+        converged = diff.where(F.col("a") != F.col("b")).isEmpty()
         accepted = nxt
+        if converged:
+            # The round that confirmed the answer derived everything from that same answer.
+            break
 
-    new, all_lines, applied, current = derive(accepted)
+    new, all_lines, applied, current = derived
     return _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo,
                    vehicle_states if spec.guard_vehicles else None, end_so)
 

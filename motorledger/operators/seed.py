@@ -82,30 +82,41 @@ def load_table(
     rows = pin(rows.select("*", *[k.alias(f"_key{i}") for i, (_, k) in enumerate(keys)]))
 
     base = rows.where(F.col("_rule").isNull())
-    accepted = base
-    while True:
-        blocked = None
+
+    def blocked_by(accepted: DataFrame) -> DataFrame:
+        """Rows of `base` whose key or unique value an earlier accepted row already holds."""
+        parts = None
         for i in range(len(keys)):
             first = accepted.groupBy(f"_key{i}").agg(F.min("_ord").alias("_first"))
             b = base.join(first, f"_key{i}").where(F.col("_first") < F.col("_ord")).select(
                 "_ord", F.lit(keys[i][0]).alias("_why"))
-            blocked = b if blocked is None else blocked.unionByName(b)
-        blocked = blocked.groupBy("_ord").agg(F.min("_why").alias("_why"))
-        nxt = pin(base.join(blocked, "_ord", "left_anti"))
-        same = nxt.select("_ord").exceptAll(accepted.select("_ord")).isEmpty() and accepted.select(
-            "_ord").exceptAll(nxt.select("_ord")).isEmpty()
-        accepted = nxt
-        if same:
-            break
+            parts = b if parts is None else parts.unionByName(b)
+        return parts.groupBy("_ord").agg(F.min("_why").alias("_why"))
+
+    accepted = base
+    blocked = pin(blocked_by(base))
+    # Usually nothing conflicts and the rows passing the rules are the answer at once.
+    if not blocked.isEmpty():
+        while True:
+            nxt = pin(base.join(blocked, "_ord", "left_anti"))
+            nxt_blocked = pin(blocked_by(nxt))
+            changed = nxt_blocked.select("_ord").exceptAll(blocked.select("_ord")).unionByName(
+                blocked.select("_ord").exceptAll(nxt_blocked.select("_ord")))
+            accepted, blocked = nxt, nxt_blocked
+            if changed.isEmpty():
+                break
     why = base.join(accepted.select("_ord"), "_ord", "left_anti").join(blocked, "_ord", "left")
     rejected = rows.where(F.col("_rule").isNotNull()).select(
         F.lit(name).alias("tabla"), F.col(spec.key).alias("id_fila"), F.col("_rule").alias("regla")
     ).unionByName(why.select(F.lit(name).alias("tabla"), F.col(spec.key).alias("id_fila"),
                              F.coalesce(F.col("_why"), F.lit(I.UNIQUE)).alias("regla")))
-    n_acc = accepted.count()
-    n_all = rows.count()
-    spark = df.sparkSession
-    counts = spark.createDataFrame([(name, n_acc, n_all - n_acc)], "tabla string, aceptadas bigint, rechazadas bigint")
+    counts = (
+        rows.select(F.lit(1).alias("_all"), F.lit(0).alias("_acc"))
+        .unionByName(accepted.select(F.lit(0).alias("_all"), F.lit(1).alias("_acc")))
+        .agg(F.sum("_all").alias("_n"), F.sum("_acc").alias("_a"))
+        .select(F.lit(name).alias("tabla"), F.col("_a").cast("bigint").alias("aceptadas"),
+                (F.col("_n") - F.col("_a")).cast("bigint").alias("rechazadas"))
+    )
     return LoadedTable(name, accepted.select(*spec.names), rejected, counts)
 
 

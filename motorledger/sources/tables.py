@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from motorledger.schema import FEEDS, TABLES
@@ -81,3 +82,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RoundCache:
+    """Intermediates of one round of an iterative job, kept in memory (spilling to disk) and
+    released when the round ends. Lineage is cut by each round's checkpointed result, so a
+    lost cached block is recomputed from that round's inputs only."""
+
+    def __init__(self) -> None:
+        self._held: list[DataFrame] = []
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held = []
