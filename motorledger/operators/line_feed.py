@@ -150,6 +150,11 @@ def apply_line_feed(
             .join(touched_items, "item", "left_semi")
         )
 
+    # When no change names a line above the highest id, no statement can reach a line an
+    # earlier insert created by its id; new lines then carry a provisional key through the
+    # rounds and are numbered once at the end.
+    provisional = named_ids.where(F.col("id_detalle") > F.lit(base_max)).isEmpty()
+
     so_type = ch.schema["so"].dataType
     end_so = F.struct(F.lit(END).cast("bigint").alias("lote"), F.lit(9).alias("op")).cast(so_type)
 
@@ -157,7 +162,10 @@ def apply_line_feed(
         """Everything the accepted statements imply: lines with lives, applied modifications
         and the line values each query sees."""
         acc_alta = alta.join(accepted.where("accepted").select("so"), "so", "left_semi")
-        new = consecutive_ids(acc_alta.select("cid", "so", "lote", *VALUE_COLUMNS), ["lote", "cid"], "line", start=base_max)
+        if provisional:
+            new = acc_alta.select("cid", "so", "lote", *VALUE_COLUMNS, (-F.col("cid") - 1).alias("line"))
+        else:
+            new = consecutive_ids(acc_alta.select("cid", "so", "lote", *VALUE_COLUMNS), ["lote", "cid"], "line", start=base_max)
         all_lines = rel.withColumn("born", F.lit(None).cast(so_type)).unionByName(
             new.select("line", *VALUE_COLUMNS, F.col("so").alias("born")))
         deaths = (
@@ -248,13 +256,22 @@ def apply_line_feed(
             break
 
     new, all_lines, applied, current = derived
+    numbered = None
+    if provisional:
+        numbered = consecutive_ids(new.select("cid", "lote"), ["lote", "cid"], "_id", start=base_max).select(
+            (-F.col("cid") - 1).alias("line"), "_id")
     return _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo,
-                   vehicle_states if spec.guard_vehicles else None, end_so)
+                   vehicle_states if spec.guard_vehicles else None, end_so, numbered)
 
 
-def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo, vehicle_states, end_so):
+def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo, vehicle_states,
+            end_so, numbered):
     pk, ik = spec.parent_col, spec.item_col
     final = current.where(F.col("qid") == -2).where(F.col("death").isNull())
+    new_ids = new.select("line")
+    if numbered is not None:
+        final = final.join(numbered, "line", "left").withColumn("line", F.coalesce(F.col("_id"), F.col("line"))).drop("_id")
+        new_ids = numbered.select(F.col("_id").alias("line"))
     # Parents touched: new lines, removed lines, and both sides of each applied modification.
     before = current.where(F.col("qid") >= 0).select(F.col("qid").alias("cid"), F.col("parent").alias("p_before"))
     mod_sides = applied.join(before, "cid").select(
@@ -294,5 +311,4 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
         vehicles = vehiculo.join(st, "id_vehiculo", "left").select(
             *[F.coalesce(F.col("_new"), F.col("estado")).alias("estado") if c == "estado" else F.col(c) for c in vehiculo.columns]
         )
-    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles,
-                          new_ids=new.select("line"))
+    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles, new_ids=new_ids)

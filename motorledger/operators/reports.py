@@ -25,8 +25,12 @@ def client_basic(cliente: DataFrame) -> DataFrame:
 
 
 def client_by_dni(source: DataFrame, dni: str) -> DataFrame:
-    """Clients holding one national id number, trailing spaces ignored on both sides."""
-    return source.where(rtrim_key("dni") == F.rtrim(F.lit(dni))).select(
+    """Clients holding one national id number, trailing spaces ignored on both sides.
+
+    The prefix test is redundant with the exact one but reaches the Parquet scan, so row
+    groups whose DNI range cannot hold the number are skipped."""
+    key = dni.rstrip(" ")
+    return source.where(F.col("dni").startswith(key) & (rtrim_key("dni") == F.lit(key))).select(
         "id_cliente", "nombre", "apellido", "email"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators import clients as C
+from motorledger.sources import generate as G
 from motorledger.sources.tables import Tables, new_output_dir, write_parquet
 
 
@@ -84,3 +85,26 @@ ASSIGN_SURROGATE_IDS_SQL = """
 SELECT id_solicitud, (SELECT max(id_cliente) FROM cliente) + row_number() OVER (ORDER BY recibido_en, id_solicitud) AS id_cliente
 FROM (SELECT DISTINCT ON (id_solicitud) id_solicitud, recibido_en FROM solicitud_cliente WHERE operacion = 'insertar')
 """
+
+
+def insert_client_batch(spark: SparkSession, tables_dir: str, n: int = 5000, out_dir: str | None = None) -> DataFrame:
+    """Insert the generated volume batch of n clients after the existing ones, in batch
+    order, with the insert rules (DNI format, limits, no DNI already taken); writes the new
+    client table and returns each batch row's new id, NULL when refused."""
+    t = Tables(spark, tables_dir)
+    batch = G.generate_client_batch(spark, n)
+    requests = batch.select(
+        F.col("i").alias("id_solicitud"),
+        F.lit("2025-06-15 12:00:00").cast("timestamp_ntz").alias("solicitado_en"),
+        F.lit("2025-06-15 12:00:00").cast("timestamp_ntz").alias("recibido_en"),
+        F.lit("procedimiento").alias("via"),
+        F.lit("insertar").alias("operacion"),
+        F.lit(None).cast("bigint").alias("id_cliente"),
+        "dni", "nombre", "apellido", "telefono", "email", "direccion",
+        F.array(*[F.lit(c) for c in ("dni", "nombre", "apellido", "telefono", "email", "direccion")]).alias("campos"),
+    )
+    res = C.apply_client_feed(t["cliente"], requests, t["venta"], t["turno"], t["reparacion"])
+    out = out_dir or new_output_dir(spark, "insert_client_batch")
+    write_parquet(res.clients, os.path.join(out, "cliente"))
+    log = write_parquet(res.log, os.path.join(out, "solicitudes"))
+    return log.select(F.col("id_solicitud").alias("i"), F.col("id_insertado").alias("id_cliente"))

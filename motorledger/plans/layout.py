@@ -163,3 +163,16 @@ def refresh_client_view(spark: SparkSession, tables_dir: str, out_dir: str | Non
     after = os.path.join(out, "despues")
     _write_view_copies(refreshed, after)
     return read_view_copy(spark, after, BY_DNI)
+
+
+def client_lookup_paths(spark: SparkSession, tables_dir: str, dni: str = "20000123", out_dir: str | None = None) -> DataFrame:
+    """The same DNI lookup through the stored client view and through the client table,
+    side by side (camino 'vista' or 'tabla'), to compare the two access paths."""
+    out = out_dir or new_output_dir(spark, "client_lookup_paths")
+    view, _ = client_view_rows(Tables(spark, tables_dir)["cliente"])
+    _write_view_copies(view, out)
+    from motorledger.operators.reports import client_by_dni as by_dni
+
+    via_view = lookup_by_dni(spark, out, dni.rstrip(" ")).select(F.lit("vista").alias("camino"), "*")
+    via_table = by_dni(Tables(spark, tables_dir)["cliente"], dni).select(F.lit("tabla").alias("camino"), "*")
+    return via_view.unionByName(via_table)

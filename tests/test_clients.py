@@ -101,3 +101,19 @@ def test_ids_do_not_depend_on_input_split(spark, sf001):
     total = df.count()
     stats = a.agg(F.min("n"), F.max("n"), F.countDistinct("n")).first()
     assert tuple(stats) == (11, 10 + total, total)
+
+
+def test_insert_client_batch(spark, sf001):
+    import datetime as dt
+
+    clients, _, refs = _inputs(sf001)
+    at = dt.datetime(2025, 6, 15, 12)
+    reqs = [{
+        "id_solicitud": i, "solicitado_en": at, "recibido_en": at, "via": "procedimiento", "operacion": "insertar",
+        "id_cliente": None, "dni": str(30000000 + i), "nombre": f"Nombre{i}", "apellido": f"Apellido{i}",
+        "telefono": "15" + str(i).zfill(8), "email": f"cliente{i}@mail.com", "direccion": f"Calle {i}",
+        "campos": ["dni", "nombre", "apellido", "telefono", "email", "direccion"],
+    } for i in range(1, 5001)]
+    _, log, _ = replay_clients(clients, reqs, refs)
+    want = [(k, v["id_insertado"]) for k, v in log.items()]
+    assert_same_rows(P.insert_client_batch(spark, sf001).collect(), want, "insert_client_batch")

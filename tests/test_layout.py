@@ -87,3 +87,13 @@ def test_stock_jobs_write_and_match(spark, dataset):
     d = os.path.join(data_root(), dataset)
     assert_same_rows(S.mark_vehicles_sold(spark, d).collect(), duckdb_rows(d, R.MARK_VEHICLES_SOLD_SQL), "mark")
     assert_same_rows(S.release_vehicles(spark, d).collect(), duckdb_rows(d, R.RELEASE_VEHICLES_SQL), "release")
+
+
+def test_client_lookup_paths_agree(spark, sf001):
+    rows_ = L.client_lookup_paths(spark, sf001, dni="20000123").collect()
+    view = sorted(tuple(r)[1:] for r in rows_ if r.camino == "vista")
+    table = sorted(tuple(r)[1:] for r in rows_ if r.camino == "tabla")
+    want = duckdb_rows(sf001, "SELECT id_cliente, nombre, apellido, email FROM cliente WHERE rtrim(dni, ' ') = '20000123' "
+                              "AND dni NOT IN (SELECT dni FROM cliente GROUP BY dni HAVING count(*) > 1)")
+    assert_same_rows(view, want, "view path")
+    assert set(view) <= set(table)
