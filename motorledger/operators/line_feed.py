@@ -65,6 +65,12 @@ class LineFeedResult:
     statements: DataFrame  # lote, operacion, aceptada, motivo
     vehicles: DataFrame | None  # the new vehicle table (sales only)
     new_ids: DataFrame | None = None  # ids given to inserted lines (column line)
+    cache: RoundCache | None = None  # intermediates the DataFrames above read from
+
+    def release(self) -> None:
+        """Free the cached intermediates once the results are written."""
+        if self.cache is not None:
+            self.cache.release()
 
 
 def apply_line_feed(
@@ -260,8 +266,10 @@ def apply_line_feed(
     if provisional:
         numbered = consecutive_ids(new.select("cid", "lote"), ["lote", "cid"], "_id", start=base_max).select(
             (-F.col("cid") - 1).alias("line"), "_id")
-    return _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo,
-                   vehicle_states if spec.guard_vehicles else None, end_so, numbered)
+    result = _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo,
+                     vehicle_states if spec.guard_vehicles else None, end_so, numbered)
+    result.cache = previous
+    return result
 
 
 def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo, vehicle_states,

@@ -33,7 +33,9 @@ def _store(spark, res: LF.LineFeedResult, job: str, names: dict[str, str], out_d
     write_parquet(res.statements, os.path.join(out, "sentencias"))
     if res.vehicles is not None:
         write_parquet(res.vehicles, os.path.join(out, "vehiculo"))
-    return write_parquet(res.totals, os.path.join(out, names["totals"]))
+    totals = write_parquet(res.totals, os.path.join(out, names["totals"]))
+    res.release()
+    return totals
 
 
 def apply_sale_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

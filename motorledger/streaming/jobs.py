@@ -247,7 +247,7 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
         names = ["detalle_venta", "venta", "vehiculo", "reparacion_repuesto", "reparacion", "contadores", "pendientes", "vistas"]
         return {n: state.read(prev, n) for n in names}
 
-    def apply(cur: dict[str, DataFrame], fresh: DataFrame, final: bool) -> dict[str, DataFrame]:
+    def apply(cur: dict[str, DataFrame], fresh: DataFrame, final: bool):
         counters = cur["contadores"].first()
         clock = counters["reloj"]
         batch_clock = fresh.agg(F.max("recibido_en")).first()[0]
@@ -273,23 +273,28 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
             "pendientes": keep,
             "vistas": cur["vistas"].unionByName(fresh.select("id_cambio")).distinct(),
             "sentencias": sale.statements.unionByName(repair.statements),
-        }
+        }, (sale, repair)
 
     def handle(df: DataFrame, b: int) -> None:
         if state.committed(b):
             return
         cur = load(state.latest())
         fresh = df.dropDuplicates(["id_cambio"]).join(cur["vistas"], "id_cambio", "left_anti")
-        state.write(b, apply(cur, fresh, final=False))
+        tables, results = apply(cur, fresh, final=False)
+        state.write(b, tables)
+        for r in results:
+            r.release()
 
     _run(changes, handle, out)
     # End of the available input: the statements still held are applied to a result folder
     # of this run only; the committed state keeps holding them for a later restart.
     cur = load(state.latest())
     if not cur["pendientes"].isEmpty():
-        flushed = apply(cur, spark.createDataFrame([], FEEDS["cambio_linea"]), final=True)
+        flushed, results = apply(cur, spark.createDataFrame([], FEEDS["cambio_linea"]), final=True)
         closing = VersionedState(spark, os.path.join(out, "cierres"))
         version = closing.write(0, flushed)
+        for r in results:
+            r.release()
         cur = {n: closing.read(version, n) for n in ("venta", "reparacion")}
     return cur["venta"].select(F.lit("venta").alias("destino"), F.col("id_venta").alias("id"),
                                F.col("total").cast(SALE_TOTAL).alias("total")).unionByName(
