@@ -94,9 +94,10 @@ def load_table(
         return parts.groupBy("_ord").agg(F.min("_why").alias("_why"))
 
     accepted = base
-    blocked = pin(blocked_by(base))
+    blocked = blocked_by(base)
     # Usually nothing conflicts and the rows passing the rules are the answer at once.
     if not blocked.isEmpty():
+        blocked = pin(blocked)
         while True:
             nxt = pin(base.join(blocked, "_ord", "left_anti"))
             nxt_blocked = pin(blocked_by(nxt))

@@ -1,6 +1,6 @@
 """Vehicle stock and the effects of sale-line changes on it and on stored totals.
 
-These are the set forms of the source's triggers: a sold or retired vehicle blocks new sale
+These are the stock and total rules as set operations: a sold or retired vehicle blocks new sale
 lines, a new line marks its vehicle sold, a deleted line releases a sold vehicle, and a
 change to lines re-sums exactly the parents it touched.
 """

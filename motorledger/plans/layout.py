@@ -1,6 +1,6 @@
 """Storage layouts for the declared access paths, and the stored basic client view.
 
-Indexes of the source become file layouts: range-partitioned and sorted files let Parquet
+Each declared access path becomes a file layout: range-partitioned and sorted files let Parquet
 min/max statistics skip row groups for lookups and date ranges, and vehicles are split into
 folders by normalized status. The stored client view keeps two copies, one ordered by DNI
 and one by normalized surname and name, each with its sort key stored beside the row so a

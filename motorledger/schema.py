@@ -5,13 +5,13 @@ required, the character limits of text columns, the unique columns, the referenc
 tables and the value rules. Readers, the integrity audit, the change jobs and the layout
 writer are all driven by these specs, so a rule is stated in one place only.
 
-Column names and status values keep the source system's Spanish names; they are the data
-contract shared with the people who load and read these tables.
+Column names and status values keep their Spanish names; they are the names shared with
+the people who load and read these tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -55,9 +55,7 @@ class TableSpec:
     statuses: tuple[str, ...] = ()  # allowed values of `estado`, compared normalized
     positive: tuple[str, ...] = ()  # amounts that must be above 0
     non_negative: tuple[str, ...] = ()  # amounts that must be at least 0
-    # Layout of the stored copy: (split column expression name, sort columns).
-    sort_by: tuple[str, ...] = ()
-    extra: dict = field(default_factory=dict)
+    sort_by: tuple[str, ...] = ()  # columns the stored copy is range-sorted by
 
     @property
     def key(self) -> str:

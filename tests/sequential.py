@@ -1,7 +1,7 @@
 """Plain sequential replays of the ordered feeds, one request or statement at a time.
 
-They restate the rules in the simplest possible form and serve as the reference the
-set-based Spark jobs are checked against on small tables.
+They restate the rules in the simplest possible form; the set-based Spark jobs are checked
+against them on small tables.
 """
 
 from __future__ import annotations
