@@ -11,19 +11,20 @@ of the lines it names, the ids earlier inserts took), so the feed is solved as a
 guess the accepted statements, derive with set operations every line's life and values and
 every vehicle's state at each statement, recompute acceptance, and repeat until nothing
 changes. Each outcome depends only on earlier statements, so the rounds converge to exactly
-the sequential result. "Value at statement s" lookups are windows partitioned by line or
-vehicle and ordered by statement (the last event before s), never pairwise joins, so a line
-or vehicle named many times costs a sort, not a quadratic blow-up.
+the sequential result. "Value at statement s" lookups are ordered windows per line or vehicle
+(the last event before s, see `motorledger.operators.asof`), never pairwise joins, and a line
+or vehicle named by a large share of the feed is spread over lote buckets.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.functions.columns import norm
+from motorledger.operators.asof import last_before
 from motorledger.operators.ids import consecutive_ids
 from motorledger.schema import SUBTOTAL
 from motorledger.sources.tables import RoundCache, pin
@@ -194,14 +195,12 @@ def apply_line_feed(
                                   *[F.lit(None).cast(ch.schema[c].dataType).alias("e_" + c) for c in VALUE_COLUMNS])
         q_end = all_lines.select("line", end_so.alias("so"), F.lit(0).alias("_k"), F.lit(-2).cast("bigint").alias("qid"),
                                  *[F.lit(None).cast(ch.schema[c].dataType).alias("e_" + c) for c in VALUE_COLUMNS])
-        w = Window.partitionBy("line").orderBy("so", "_k").rowsBetween(Window.unboundedPreceding, -1)
-        looked = events.unionByName(q_mod).unionByName(q_baja).unionByName(q_end).select(
-            "line", "so", "_k", "qid",
-            *[F.last(F.col("e_" + c), ignorenulls=True).over(w).alias("l_" + c) for c in VALUE_COLUMNS],
-        ).where(F.col("_k") == 0)
+        timeline = events.unionByName(q_mod).unionByName(q_baja).unionByName(q_end)
+        looked = last_before(timeline, "line", ["so", "_k"], "so.lote", ["e_" + c for c in VALUE_COLUMNS])
+        looked = looked.where(F.col("_k") == 0)
         current = looked.join(all_lines, "line").select(
             "line", "so", "qid", "born", "death",
-            *[F.coalesce(F.col("l_" + c), F.col(c)).alias(c) for c in VALUE_COLUMNS],
+            *[F.coalesce(F.col("l_e_" + c), F.col(c)).alias(c) for c in VALUE_COLUMNS],
         )
         current = cache.hold(current)
         return new, all_lines, applied, current
@@ -212,11 +211,10 @@ def apply_line_feed(
         released = current.where(F.col("qid") == -1).select("item", "so", F.lit(1).alias("_k"), F.lit(False).alias("is_alta"))
         q = queries.select("item", "so", F.lit(0).alias("_k"), "qid")
         ev = sold.unionByName(released).withColumn("qid", F.lit(None).cast("bigint"))
-        w = Window.partitionBy("item").orderBy("so", "_k").rowsBetween(Window.unboundedPreceding, -1)
-        seen = ev.unionByName(q.withColumn("is_alta", F.lit(None).cast("boolean"))).select(
-            "item", "so", "_k", "qid",
-            F.last("is_alta", ignorenulls=True).over(w).alias("last_alta"),
-            F.max(F.col("is_alta").cast("int")).over(w).alias("any_alta"),
+        timeline = ev.unionByName(q.withColumn("is_alta", F.lit(None).cast("boolean"))).withColumn(
+            "alta_n", F.col("is_alta").cast("int"))
+        seen = last_before(timeline, "item", ["so", "_k"], "so.lote", ["is_alta"], ["alta_n"]).select(
+            "item", "so", "_k", "qid", F.col("l_is_alta").alias("last_alta"), F.col("m_alta_n").alias("any_alta"),
         ).where(F.col("_k") == 0)
         st = seen.join(initial_states, "item", "left")
         state = (
