@@ -24,7 +24,9 @@ VEHICLE_SPLIT = "estado_norm"
 
 
 def _partitions(spark: SparkSession, df: DataFrame) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Output files follow the input's size: as many as its scan splits (each at most
+    spark.sql.files.maxPartitionBytes), so files stay near the split size at any scale."""
+    return max(1, df.rdd.getNumPartitions())
 
 
 def write_table(df: DataFrame, name: str, path: str) -> None:
