@@ -157,42 +157,67 @@ def stream_vehicle_status(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # ---- change feeds ----------------------------------------------------------------------------
 
+SNAPSHOT_EVERY = 20  # micro-batches between full snapshots of the client table
+
+
 def stream_client_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           glob: str | None = None, max_files: int = 1, stream_dir: str | None = None) -> DataFrame:
+                           glob: str | None = None, max_files: int = 1, stream_dir: str | None = None,
+                           snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """The client request feed applied micro-batch by micro-batch, in arrival order, with the
-    rules of the batch job; returns the client table after the available feed."""
+    rules of the batch job; returns the client table after the available feed.
+
+    Repeated deliveries are dropped by the stream's own de-duplication state. Each committed
+    micro-batch stores only the clients it inserted or changed and the ids it deleted; every
+    `snapshot_every` micro-batches a full snapshot bounds how many changes a read combines."""
     out = _out(spark, "stream_client_requests", out_dir)
     t = Tables(spark, tables_dir)
     state = VersionedState(spark, os.path.join(out, "estado"))
-    reqs = arriving(spark, stream_dir or tables_dir, "solicitud_cliente", glob, max_files)
+    reqs = arriving(spark, stream_dir or tables_dir, "solicitud_cliente", glob, max_files).dropDuplicates(["id_solicitud"])
+    base = t["cliente"].select(*C.CLIENT_COLUMNS)
+
+    def current() -> tuple[DataFrame, int, int]:
+        """(client table, next-id base, micro-batches since the last snapshot)."""
+        history = state.history()
+        if not history:
+            return base, base.agg(F.max("id_cliente")).first()[0] or 0, 0
+        snaps = [i for i, (_, _, tag) in enumerate(history) if tag == "foto"]
+        start = snaps[-1] if snaps else -1
+        clients = state.read(history[start][1], "foto") if start >= 0 else base
+        deltas = history[start + 1:]
+        if deltas:
+            events = None
+            for batch, path, _ in deltas:
+                ch = state.read(path, "cambios").withColumn("_borrado", F.lit(False))
+                gone = state.read(path, "borrados").select("id_cliente").withColumn("_borrado", F.lit(True))
+                part = ch.unionByName(gone, allowMissingColumns=True).withColumn("_batch", F.lit(batch))
+                events = part if events is None else events.unionByName(part)
+            last = events.groupBy("id_cliente").agg(
+                F.max(F.struct("_batch", "_borrado", *C.CLIENT_COLUMNS[1:])).alias("_e"))
+            clients = clients.join(last.select("id_cliente"), "id_cliente", "left_anti").unionByName(
+                last.where(~F.col("_e._borrado")).select("id_cliente", *[F.col("_e." + c).alias(c) for c in C.CLIENT_COLUMNS[1:]]))
+        counter = state.read(history[-1][1], "contador").first()[0]
+        return clients, counter, len(deltas)
 
     def handle(df: DataFrame, b: int) -> None:
         if state.committed(b):
             return
-        prev = state.latest()
-        if prev is None:
-            clients = t["cliente"].select(*C.CLIENT_COLUMNS)
-            counter = clients.agg(F.max("id_cliente")).first()[0] or 0
-            seen = spark.createDataFrame([], "id_solicitud bigint")
-        else:
-            clients = state.read(prev, "cliente")
-            counter = state.read(prev, "contador").first()[0]
-            seen = state.read(prev, "vistas")
-        fresh = df.join(seen, "id_solicitud", "left_anti")
-        res = C.apply_client_feed(clients, fresh, t["venta"], t["turno"], t["reparacion"], next_id_base=counter)
-        added = res.inserted.count()
-        state.write(b, {
-            "cliente": res.clients,
-            "contador": spark.createDataFrame([(counter + added,)], "contador bigint"),
-            "vistas": seen.unionByName(fresh.select("id_solicitud")).distinct(),
+        clients, counter, since_snapshot = current()
+        res = C.apply_client_feed(clients, df, t["venta"], t["turno"], t["reparacion"], next_id_base=counter)
+        changed = res.changed_ids
+        tables = {
+            "cambios": res.clients.join(changed, "id_cliente", "left_semi"),
+            "borrados": changed.join(res.clients.select("id_cliente"), "id_cliente", "left_anti"),
+            "contador": spark.createDataFrame([(counter + res.inserted.count(),)], "contador bigint"),
             "solicitudes": res.log,
-        })
+        }
+        tag = "cambios"
+        if since_snapshot + 1 >= snapshot_every:
+            tables["foto"] = res.clients
+            tag = "foto"
+        state.write(b, tables, tag)
 
     _run(reqs, handle, out)
-    last = state.latest()
-    if last is None:
-        return t["cliente"].select(*C.CLIENT_COLUMNS)
-    return state.read(last, "cliente").select(*C.CLIENT_COLUMNS)
+    return current()[0].select(*C.CLIENT_COLUMNS)
 
 
 def _ready_lotes(held: DataFrame, clock, final: bool) -> DataFrame:
@@ -219,7 +244,7 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = _out(spark, "stream_line_changes", out_dir)
     t = Tables(spark, tables_dir)
     state = VersionedState(spark, os.path.join(out, "estado"))
-    changes = arriving(spark, stream_dir or tables_dir, "cambio_linea", glob, max_files)
+    changes = arriving(spark, stream_dir or tables_dir, "cambio_linea", glob, max_files).dropDuplicates(["id_cambio"])
     feed_cols = [f.name for f in FEEDS["cambio_linea"].fields]
 
     def initial():
@@ -238,13 +263,12 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
                 None,
             )], "venta bigint, reparacion bigint, reloj timestamp_ntz"),
             "pendientes": spark.createDataFrame([], FEEDS["cambio_linea"]),
-            "vistas": spark.createDataFrame([], "id_cambio bigint"),
         }
 
     def load(prev: str | None) -> dict[str, DataFrame]:
         if prev is None:
             return initial()
-        names = ["detalle_venta", "venta", "vehiculo", "reparacion_repuesto", "reparacion", "contadores", "pendientes", "vistas"]
+        names = ["detalle_venta", "venta", "vehiculo", "reparacion_repuesto", "reparacion", "contadores", "pendientes"]
         return {n: state.read(prev, n) for n in names}
 
     def apply(cur: dict[str, DataFrame], fresh: DataFrame, final: bool):
@@ -271,7 +295,6 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
                 [(counters["venta"] + sale.new_ids.count(), counters["reparacion"] + repair.new_ids.count(), clock)],
                 "venta bigint, reparacion bigint, reloj timestamp_ntz"),
             "pendientes": keep,
-            "vistas": cur["vistas"].unionByName(fresh.select("id_cambio")).distinct(),
             "sentencias": sale.statements.unionByName(repair.statements),
         }, (sale, repair)
 
@@ -279,8 +302,7 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
         if state.committed(b):
             return
         cur = load(state.latest())
-        fresh = df.dropDuplicates(["id_cambio"]).join(cur["vistas"], "id_cambio", "left_anti")
-        tables, results = apply(cur, fresh, final=False)
+        tables, results = apply(cur, df, final=False)
         state.write(b, tables)
         for r in results:
             r.release()

@@ -66,14 +66,18 @@ class VersionedState:
         self.root = root
         self.commits = os.path.join(root, "commits")
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def history(self) -> list[tuple[int, str, str | None]]:
+        """Committed versions, oldest first: (batch, folder, tag)."""
         if not path_exists(self.spark, self.commits):
             return []
         rows = (
-            self.spark.read.schema("batch bigint, path string").option("recursiveFileLookup", "true")
-            .parquet(self.commits).distinct().collect()
+            self.spark.read.schema("batch bigint, path string, tag string").option("recursiveFileLookup", "true")
+            .parquet(self.commits).dropDuplicates(["batch"]).collect()
         )
-        return sorted((r.batch, r.path) for r in rows)
+        return sorted((r.batch, r.path, r.tag) for r in rows)
+
+    def _commits(self) -> list[tuple[int, str]]:
+        return [(b, p) for b, p, _ in self.history()]
 
     def committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self._commits())
@@ -82,7 +86,7 @@ class VersionedState:
         commits = self._commits()
         return commits[-1][1] if commits else None
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> str:
+    def write(self, batch_id: int, tables: dict[str, DataFrame], tag: str | None = None) -> str:
         path = os.path.join(self.root, "v", f"{batch_id}-{uuid.uuid4().hex}")
         schemas = {}
         for name, df in tables.items():
@@ -91,10 +95,13 @@ class VersionedState:
         # Schemas travel with the version, so empty tables read back with their columns.
         self.spark.createDataFrame([(json.dumps(schemas),)], "esquemas string").coalesce(1).write.mode(
             "errorifexists").parquet(os.path.join(path, "_esquemas"))
-        marker = self.spark.createDataFrame([(batch_id, path)], "batch bigint, path string")
+        marker = self.spark.createDataFrame([(batch_id, path, tag)], "batch bigint, path string, tag string")
         marker.coalesce(1).write.mode("errorifexists").parquet(os.path.join(self.commits, f"{batch_id}-{uuid.uuid4().hex}"))
         return path
 
+    def has(self, version: str, name: str) -> bool:
+        return path_exists(self.spark, os.path.join(version, name))
+
     def read(self, version: str, name: str) -> DataFrame:
         schemas = json.loads(self.spark.read.parquet(os.path.join(version, "_esquemas")).first()[0])
         schema = T.StructType.fromJson(json.loads(schemas[name]))

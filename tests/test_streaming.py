@@ -27,17 +27,17 @@ def chunks(src_dir: str, name: str, parts: int) -> list:
     return [table.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(parts)]
 
 
-def run_with_restart(spark, job, src_dir: str, name: str, parts: int = 4):
+def run_with_restart(spark, job, src_dir: str, name: str, parts: int = 4, **options):
     """Run a stream job on the first half of the files, stop, add the rest, run again."""
     feed = tempfile.mkdtemp(prefix="feed-")
     out = tempfile.mkdtemp(prefix="stream-")
     pieces = chunks(src_dir, name, parts)
     for i, piece in enumerate(pieces[: parts // 2]):
         pq.write_table(piece, os.path.join(feed, f"part-{i:03d}.parquet"))
-    job(spark, src_dir, out_dir=out, glob="part-*.parquet", max_files=1, stream_dir=feed).collect()
+    job(spark, src_dir, out_dir=out, glob="part-*.parquet", max_files=1, stream_dir=feed, **options).collect()
     for i, piece in enumerate(pieces[parts // 2:], start=parts // 2):
         pq.write_table(piece, os.path.join(feed, f"part-{i:03d}.parquet"))
-    return job(spark, src_dir, out_dir=out, glob="part-*.parquet", max_files=1, stream_dir=feed).collect()
+    return job(spark, src_dir, out_dir=out, glob="part-*.parquet", max_files=1, stream_dir=feed, **options).collect()
 
 
 @pytest.fixture(scope="module")
@@ -79,8 +79,9 @@ def test_stream_requests_per_day(spark, d):
     assert_same_rows(got, want, "stream_requests_per_day")
 
 
-def test_stream_client_requests(spark, d):
-    got = run_with_restart(spark, S.stream_client_requests, d, "solicitud_cliente", parts=3)
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_stream_client_requests(spark, d, snapshot_every):
+    got = run_with_restart(spark, S.stream_client_requests, d, "solicitud_cliente", parts=3, snapshot_every=snapshot_every)
     refs = {r[0] for r in duckdb_rows(d, "SELECT id_cliente FROM venta UNION SELECT id_cliente FROM turno UNION SELECT id_cliente FROM reparacion")}
     state, _, _ = replay_clients(rows(os.path.join(d, "cliente.parquet")), rows(os.path.join(d, "solicitud_cliente.parquet")), refs)
     want = [tuple(c[k] for k in ("id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion")) for c in state.values()]
