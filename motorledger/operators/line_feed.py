@@ -66,6 +66,10 @@ class LineFeedResult:
     statements: DataFrame  # lote, operacion, aceptada, motivo
     vehicles: DataFrame | None  # the new vehicle table (sales only)
     new_ids: DataFrame | None = None  # ids given to inserted lines (column line)
+    line_changes: DataFrame | None = None  # lines inserted or changed, final values
+    line_removals: DataFrame | None = None  # id_detalle of lines removed
+    total_changes: DataFrame | None = None  # parents whose total was refreshed
+    vehicle_changes: DataFrame | None = None  # vehicles whose status the feed touched (sales)
     cache: RoundCache | None = None  # intermediates the DataFrames above read from
 
     def release(self) -> None:
@@ -291,12 +295,12 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
     )
     changed_ids = all_lines.select(F.col("line").alias("id_detalle"))
     kept = lines.join(changed_ids, "id_detalle", "left_anti")
-    new_lines = kept.unionByName(
-        final.select(
-            F.col("line").alias("id_detalle"), F.col("parent").alias(pk), F.col("item").alias(ik),
-            F.col("qty").alias("cantidad"), F.col("price").alias("precio_unit"),
-        )
+    line_changes = final.select(
+        F.col("line").alias("id_detalle"), F.col("parent").alias(pk), F.col("item").alias(ik),
+        F.col("qty").alias("cantidad"), F.col("price").alias("precio_unit"),
     )
+    line_removals = all_lines.where(F.col("death").isNotNull()).select(F.col("line").alias("id_detalle"))
+    new_lines = kept.unionByName(line_changes)
     sums = (
         new_lines.join(touched.withColumnRenamed("parent", pk), pk, "left_semi")
         .groupBy(pk)
@@ -307,8 +311,10 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
         pk,
         F.when(F.col("_t"), F.coalesce(F.col("_s"), F.lit(0))).otherwise(F.col("total")).cast(total_type).alias("total"),
     )
+    total_changes = totals.join(flagged.select(pk), pk, "left_semi")
     statements = accepted.select("lote", "operacion", F.col("accepted").alias("aceptada"), "motivo")
     vehicles = None
+    vehicle_changes = None
     if vehicle_states is not None:
         items = new.select("item").unionByName(current.where(F.col("qid") == -1).select("item")).where(
             F.col("item").isNotNull()).distinct()
@@ -317,4 +323,7 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
         vehicles = vehiculo.join(st, "id_vehiculo", "left").select(
             *[F.coalesce(F.col("_new"), F.col("estado")).alias("estado") if c == "estado" else F.col(c) for c in vehiculo.columns]
         )
-    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles, new_ids=new_ids)
+        vehicle_changes = vehicles.join(st.select("id_vehiculo"), "id_vehiculo", "left_semi")
+    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles, new_ids=new_ids,
+                          line_changes=line_changes, line_removals=line_removals, total_changes=total_changes,
+                          vehicle_changes=vehicle_changes)

@@ -27,7 +27,7 @@ from motorledger.operators import line_feed as LF
 from motorledger.operators.lines import distinct_lines
 from motorledger.schema import FEEDS, MONEY, SALE_TOTAL, SUM_MONEY, TABLES
 from motorledger.sources.tables import Tables, checkpoint_root, new_output_dir
-from motorledger.streaming.state import Changelog, VersionedState
+from motorledger.streaming.state import Changelog, VersionedState, compose, since_snapshot
 
 LATE_LIMIT = dt.timedelta(days=10)  # requests and changes arrive at most this late
 LATE_FLAG = dt.timedelta(hours=1)  # a request received later than this counts as late
@@ -175,44 +175,28 @@ def stream_client_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     reqs = arriving(spark, stream_dir or tables_dir, "solicitud_cliente", glob, max_files).dropDuplicates(["id_solicitud"])
     base = t["cliente"].select(*C.CLIENT_COLUMNS)
 
-    def current() -> tuple[DataFrame, int, int]:
-        """(client table, next-id base, micro-batches since the last snapshot)."""
-        history = state.history()
-        if not history:
-            return base, base.agg(F.max("id_cliente")).first()[0] or 0, 0
-        snaps = [i for i, (_, _, tag) in enumerate(history) if tag == "foto"]
-        start = snaps[-1] if snaps else -1
-        clients = state.read(history[start][1], "foto") if start >= 0 else base
-        deltas = history[start + 1:]
-        if deltas:
-            events = None
-            for batch, path, _ in deltas:
-                ch = state.read(path, "cambios").withColumn("_borrado", F.lit(False))
-                gone = state.read(path, "borrados").select("id_cliente").withColumn("_borrado", F.lit(True))
-                part = ch.unionByName(gone, allowMissingColumns=True).withColumn("_batch", F.lit(batch))
-                events = part if events is None else events.unionByName(part)
-            last = events.groupBy("id_cliente").agg(
-                F.max(F.struct("_batch", "_borrado", *C.CLIENT_COLUMNS[1:])).alias("_e"))
-            clients = clients.join(last.select("id_cliente"), "id_cliente", "left_anti").unionByName(
-                last.where(~F.col("_e._borrado")).select("id_cliente", *[F.col("_e." + c).alias(c) for c in C.CLIENT_COLUMNS[1:]]))
-        counter = state.read(history[-1][1], "contador").first()[0]
-        return clients, counter, len(deltas)
+    def current() -> tuple[DataFrame, int]:
+        """(client table, next-id base) after the committed micro-batches."""
+        last = state.latest()
+        if last is None:
+            return base, base.agg(F.max("id_cliente")).first()[0] or 0
+        return compose(state, base, "id_cliente", "cliente"), state.read(last, "contador").first()[0]
 
     def handle(df: DataFrame, b: int) -> None:
         if state.committed(b):
             return
-        clients, counter, since_snapshot = current()
+        clients, counter = current()
         res = C.apply_client_feed(clients, df, t["venta"], t["turno"], t["reparacion"], next_id_base=counter)
         changed = res.changed_ids
         tables = {
-            "cambios": res.clients.join(changed, "id_cliente", "left_semi"),
-            "borrados": changed.join(res.clients.select("id_cliente"), "id_cliente", "left_anti"),
+            "cliente_cambios": res.clients.join(changed, "id_cliente", "left_semi"),
+            "cliente_borrados": changed.join(res.clients.select("id_cliente"), "id_cliente", "left_anti"),
             "contador": spark.createDataFrame([(counter + res.inserted.count(),)], "contador bigint"),
             "solicitudes": res.log,
         }
         tag = "cambios"
-        if since_snapshot + 1 >= snapshot_every:
-            tables["foto"] = res.clients
+        if since_snapshot(state) + 1 >= snapshot_every:
+            tables["cliente"] = res.clients
             tag = "foto"
         state.write(b, tables, tag)
 
@@ -236,40 +220,50 @@ def _ready_lotes(held: DataFrame, clock, final: bool) -> DataFrame:
     return first_seen.where(F.col("lote") < not_ready).select("lote")
 
 
+LINE_STATE_KEYS = {
+    "detalle_venta": "id_detalle", "venta": "id_venta", "vehiculo": "id_vehiculo",
+    "reparacion_repuesto": "id_detalle", "reparacion": "id_reparacion",
+}
+
+
 def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        glob: str | None = None, max_files: int = 1, stream_dir: str | None = None) -> DataFrame:
+                        glob: str | None = None, max_files: int = 1, stream_dir: str | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """The sale-line and repair-line change feed applied as it arrives: a statement waits
     until all its changes can have arrived, then statements apply in lote order with the
-    rules of the batch jobs. Returns every sale's and repair's total after the feed."""
+    rules of the batch jobs. Returns every sale's and repair's total after the feed.
+
+    Each committed micro-batch stores only the lines, totals and vehicle states it changed
+    (and the lines it removed); every `snapshot_every` micro-batches the full tables are
+    stored as a snapshot."""
     out = _out(spark, "stream_line_changes", out_dir)
     t = Tables(spark, tables_dir)
     state = VersionedState(spark, os.path.join(out, "estado"))
     changes = arriving(spark, stream_dir or tables_dir, "cambio_linea", glob, max_files).dropDuplicates(["id_cambio"])
     feed_cols = [f.name for f in FEEDS["cambio_linea"].fields]
-
-    def initial():
-        sale_lines = t["detalle_venta"].select("id_detalle", "id_venta", "id_vehiculo", "cantidad", "precio_unit")
-        repair_lines = distinct_lines(t["reparacion_repuesto"]).select(
-            "id_detalle", "id_reparacion", "id_repuesto", "cantidad", "precio_unit")
-        return {
-            "detalle_venta": sale_lines,
-            "venta": t["venta"].select("id_venta", "total"),
-            "vehiculo": t["vehiculo"],
-            "reparacion_repuesto": repair_lines,
-            "reparacion": t["reparacion"].select("id_reparacion", "total"),
-            "contadores": spark.createDataFrame([(
-                sale_lines.agg(F.max("id_detalle")).first()[0] or 0,
-                repair_lines.agg(F.max("id_detalle")).first()[0] or 0,
+    base = {
+        "detalle_venta": t["detalle_venta"].select("id_detalle", "id_venta", "id_vehiculo", "cantidad", "precio_unit"),
+        "venta": t["venta"].select("id_venta", "total"),
+        "vehiculo": t["vehiculo"],
+        "reparacion_repuesto": distinct_lines(t["reparacion_repuesto"]).select(
+            "id_detalle", "id_reparacion", "id_repuesto", "cantidad", "precio_unit"),
+        "reparacion": t["reparacion"].select("id_reparacion", "total"),
+    }
+
+    def load() -> dict[str, DataFrame]:
+        cur = {n: compose(state, base[n], k, n) for n, k in LINE_STATE_KEYS.items()}
+        last = state.latest()
+        if last is None:
+            cur["contadores"] = spark.createDataFrame([(
+                base["detalle_venta"].agg(F.max("id_detalle")).first()[0] or 0,
+                base["reparacion_repuesto"].agg(F.max("id_detalle")).first()[0] or 0,
                 None,
-            )], "venta bigint, reparacion bigint, reloj timestamp_ntz"),
-            "pendientes": spark.createDataFrame([], FEEDS["cambio_linea"]),
-        }
-
-    def load(prev: str | None) -> dict[str, DataFrame]:
-        if prev is None:
-            return initial()
-        names = ["detalle_venta", "venta", "vehiculo", "reparacion_repuesto", "reparacion", "contadores", "pendientes"]
-        return {n: state.read(prev, n) for n in names}
+            )], "venta bigint, reparacion bigint, reloj timestamp_ntz")
+            cur["pendientes"] = spark.createDataFrame([], FEEDS["cambio_linea"])
+        else:
+            cur["contadores"] = state.read(last, "contadores")
+            cur["pendientes"] = state.read(last, "pendientes")
+        return cur
 
     def apply(cur: dict[str, DataFrame], fresh: DataFrame, final: bool):
         counters = cur["contadores"].first()
@@ -285,36 +279,50 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
                                   cur["vehiculo"], next_line_base=counters["venta"])
         repair = LF.apply_line_feed(LF.REPAIRS, now, cur["reparacion_repuesto"], cur["reparacion"], t["repuesto"], MONEY,
                                     next_line_base=counters["reparacion"])
-        return {
-            "detalle_venta": sale.lines,
-            "venta": sale.totals,
-            "vehiculo": sale.vehicles,
-            "reparacion_repuesto": repair.lines,
-            "reparacion": repair.totals,
+        full = {
+            "detalle_venta": sale.lines, "venta": sale.totals, "vehiculo": sale.vehicles,
+            "reparacion_repuesto": repair.lines, "reparacion": repair.totals,
+        }
+        changed = {
+            "detalle_venta": (sale.line_changes, sale.line_removals),
+            "venta": (sale.total_changes, None),
+            "vehiculo": (sale.vehicle_changes, None),
+            "reparacion_repuesto": (repair.line_changes, repair.line_removals),
+            "reparacion": (repair.total_changes, None),
+        }
+        tables = {
             "contadores": spark.createDataFrame(
                 [(counters["venta"] + sale.new_ids.count(), counters["reparacion"] + repair.new_ids.count(), clock)],
                 "venta bigint, reparacion bigint, reloj timestamp_ntz"),
             "pendientes": keep,
             "sentencias": sale.statements.unionByName(repair.statements),
-        }, (sale, repair)
+        }
+        for name, (rows, removed) in changed.items():
+            key = LINE_STATE_KEYS[name]
+            tables[name + "_cambios"] = rows
+            tables[name + "_borrados"] = removed if removed is not None else spark.createDataFrame([], f"{key} bigint")
+        return tables, full, (sale, repair)
 
     def handle(df: DataFrame, b: int) -> None:
         if state.committed(b):
             return
-        cur = load(state.latest())
-        tables, results = apply(cur, df, final=False)
-        state.write(b, tables)
+        tables, full, results = apply(load(), df, final=False)
+        tag = "cambios"
+        if since_snapshot(state) + 1 >= snapshot_every:
+            tables.update(full)
+            tag = "foto"
+        state.write(b, tables, tag)
         for r in results:
             r.release()
 
     _run(changes, handle, out)
     # End of the available input: the statements still held are applied to a result folder
     # of this run only; the committed state keeps holding them for a later restart.
-    cur = load(state.latest())
+    cur = load()
     if not cur["pendientes"].isEmpty():
-        flushed, results = apply(cur, spark.createDataFrame([], FEEDS["cambio_linea"]), final=True)
+        _, full, results = apply(cur, spark.createDataFrame([], FEEDS["cambio_linea"]), final=True)
         closing = VersionedState(spark, os.path.join(out, "cierres"))
-        version = closing.write(0, flushed)
+        version = closing.write(0, {"venta": full["venta"], "reparacion": full["reparacion"]})
         for r in results:
             r.release()
         cur = {n: closing.read(version, n) for n in ("venta", "reparacion")}

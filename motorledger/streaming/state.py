@@ -106,3 +106,33 @@ class VersionedState:
         schemas = json.loads(self.spark.read.parquet(os.path.join(version, "_esquemas")).first()[0])
         schema = T.StructType.fromJson(json.loads(schemas[name]))
         return self.spark.read.schema(schema).parquet(os.path.join(version, name))
+
+
+def compose(state: VersionedState, base: DataFrame, key: str, name: str) -> DataFrame:
+    """Current rows of a keyed table kept as changes: the latest snapshot (or `base`) with
+    every later committed version's `<name>_cambios` rows and `<name>_borrados` keys applied,
+    the newest version winning per key."""
+    history = state.history()
+    snaps = [i for i, (_, path, tag) in enumerate(history) if tag == "foto" and state.has(path, name)]
+    start = snaps[-1] if snaps else -1
+    current = state.read(history[start][1], name) if start >= 0 else base
+    cols = base.columns
+    others = [c for c in cols if c != key]
+    events = None
+    for batch, path, _ in history[start + 1:]:
+        changed = state.read(path, name + "_cambios").select(*cols).withColumn("_borrado", F.lit(False))
+        gone = state.read(path, name + "_borrados").select(key).withColumn("_borrado", F.lit(True))
+        part = changed.unionByName(gone, allowMissingColumns=True).withColumn("_batch", F.lit(batch))
+        events = part if events is None else events.unionByName(part)
+    if events is None:
+        return current.select(*cols)
+    last = events.groupBy(key).agg(F.max(F.struct("_batch", "_borrado", *others)).alias("_e"))
+    kept = current.select(*cols).join(last.select(key), key, "left_anti")
+    return kept.unionByName(last.where(~F.col("_e._borrado")).select(key, *[F.col("_e." + c).alias(c) for c in others]))
+
+
+def since_snapshot(state: VersionedState) -> int:
+    """Committed versions after the latest snapshot."""
+    history = state.history()
+    snaps = [i for i, (_, _, tag) in enumerate(history) if tag == "foto"]
+    return len(history) - (snaps[-1] + 1 if snaps else 0)

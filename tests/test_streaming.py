@@ -88,8 +88,9 @@ def test_stream_client_requests(spark, d, snapshot_every):
     assert_same_rows(got, want, "stream_client_requests")
 
 
-def test_stream_line_changes(spark, d):
-    got = run_with_restart(spark, S.stream_line_changes, d, "cambio_linea", parts=3)
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_stream_line_changes(spark, d, snapshot_every):
+    got = run_with_restart(spark, S.stream_line_changes, d, "cambio_linea", parts=3, snapshot_every=snapshot_every)
     ch = rows(os.path.join(d, "cambio_linea.parquet"))
     sale_lines = {r["id_detalle"]: {"parent": r["id_venta"], "item": r["id_vehiculo"], "qty": r["cantidad"], "price": r["precio_unit"]}
                   for r in rows(os.path.join(d, "detalle_venta.parquet"))}
