@@ -95,7 +95,11 @@ def apply_quality_rules(docs: DataFrame, text_col: str, trusted: Column) -> Data
     total = F.aggregate("_grams", F.lit(0.0), lambda a, gram: a + F.get(ratios, gram))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     scored = counted.withColumns({"base_failed": failed, "mean_log_ratio": total / F.greatest(F.size("_grams"), F.lit(1))})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("mean_log_ratio") >= LEAST_RATIO)).drop("_words", "_grams")
+    # A row number is never negative, but as it is no pure function of the row, a later filter on
+    # the verdict stays above this projection; pushed below, it would repeat all the work per word.
+    numbered = F.monotonically_increasing_id() >= 0
+    verdict = ~F.col("base_failed") & (F.col("mean_log_ratio") >= LEAST_RATIO) & numbered
+    return scored.withColumn("kept", verdict).drop("_words", "_grams")
 
 
 def with_trusted(docs: DataFrame, labels: DataFrame, id_col: str, quality_col: str, most: int = TRUSTED) -> DataFrame:
