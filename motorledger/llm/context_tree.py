@@ -77,7 +77,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 bit decisions of a byte, highest bit first, per row of 256 counts."""
-    levels = [counts.reshape(len(counts), -1, 2, 128 >> level).sum(axis=3) for level in range(8)]
+    levels = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
     return tuple(np.concatenate([level[:, :, bit] for level in levels], axis=1) for bit in (0, 1))
 
 
