@@ -132,13 +132,15 @@ def apply_client_feed(
     turno: DataFrame,
     reparacion: DataFrame,
     next_id_base: int | None = None,
+    trim_updates: bool = False,
 ) -> ClientFeedResult:
     """Apply a client request feed to a client table in (recibido_en, id_solicitud) order.
 
     `next_id_base` is the id after which new clients are numbered; by default the highest
-    existing id.
+    existing id. Updates through the view name clients by exact DNI, or with trailing spaces
+    removed from both sides if `trim_updates` is set. The three tables that may refer to clients
+    are read only if the feed deletes any.
     """
-    spark = cliente.sparkSession
     req = pin(prepare_requests(requests))
     if next_id_base is None:
         next_id_base = cliente.agg(F.max("id_cliente")).first()[0] or 0
@@ -168,6 +170,8 @@ def apply_client_feed(
 
     # Referenced ids that matter: reached clients and any id a new client could get.
     refs = referenced_client_ids(venta, turno, reparacion)
+    if req.where(F.col("kind").isin("del_id", "del_dni")).isEmpty():
+        refs = originals.select("id_cliente").limit(0)
     refs = pin(
         refs.join(originals.select("id_cliente"), "id_cliente", "left_semi").unionByName(
             refs.where(F.col("id_cliente") > F.lit(next_id_base))
@@ -190,30 +194,26 @@ def apply_client_feed(
 
     def with_deaths(m: DataFrame) -> DataFrame:
         free = m.where(~F.col("ref"))
-        # First delete by id after birth.
-        d_id = (
-            free.select("id_cliente", "birth")
-            .join(del_id.select("id_cliente", F.col("ord").alias("t")), "id_cliente")
-            .where(_born_before(F.col("birth"), F.col("t")))
-            .groupBy("id_cliente", "birth")
-            .agg(F.min("t").alias("d_id"))
-        )
+        # Deletes by id.
+        by_id = free.select("id_cliente", "birth").join(del_id.select("id_cliente", F.col("ord").alias("t")), "id_cliente")
         # Deletes by DNI that no referenced member born earlier blocks.
         held = m.where(F.col("ref")).select(rtrim_key("dni").alias("r"), F.col("birth").alias("rb"))
         blocked = del_dni.join(held, "r").where(_born_before(F.col("rb"), F.col("ord"))).select("id_solicitud")
         open_dni = del_dni.join(blocked, "id_solicitud", "left_anti")
-        d_dni = (
+        by_dni = (
             free.select("id_cliente", "birth", rtrim_key("dni").alias("r"))
             .join(open_dni.select("r", F.col("ord").alias("t")), "r")
-            .where(_born_before(F.col("birth"), F.col("t")))
-            .groupBy("id_cliente", "birth")
-            .agg(F.min("t").alias("d_dni"))
+            .select("id_cliente", "birth", "t")
         )
-        deaths = d_id.join(d_dni, ["id_cliente", "birth"], "full").select(
-            "id_cliente", "birth", F.least("d_id", "d_dni").alias("death")
+        # A client dies once: at the first delete of either kind after its birth. Member ids are
+        # unique: existing ids and the new ones above them.
+        deaths = (
+            by_id.unionByName(by_dni)
+            .where(_born_before(F.col("birth"), F.col("t")))
+            .groupBy("id_cliente")
+            .agg(F.min("t").alias("death"))
         )
-        # Member ids are unique: existing ids and the new ones above them.
-        return m.join(deaths.drop("birth"), "id_cliente", "left")
+        return m.join(deaths, "id_cliente", "left")
 
     def accepted_given(members: DataFrame) -> DataFrame:
         live = members.select(norm("dni").alias("k"), F.col("birth").alias("mb"), F.col("death").alias("md"))
@@ -229,7 +229,7 @@ def apply_client_feed(
         accepted = nxt
         members = pin(members_for(accepted))
 
-    return _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins)
+    return _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins, trim_updates)
 
 
 def _same_ids(a: DataFrame, b: DataFrame) -> bool:
@@ -239,7 +239,7 @@ def _same_ids(a: DataFrame, b: DataFrame) -> bool:
     return diff.isEmpty()
 
 
-def _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins) -> ClientFeedResult:
+def _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins, trim_updates) -> ClientFeedResult:
     alive_now = _alive_at(F.col("birth"), F.col("death"), F.col("ord"))
     m_small = members.select("id_cliente", "dni", "birth", "death", "ref")
 
@@ -249,12 +249,13 @@ def _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins) -> Cli
         .join(m_small, "id_cliente")
         .where(alive_now)
     )
+    named = rtrim_key("dni") if trim_updates else F.col("dni")
     hit_dni = (
         mod_dni.where("ok").select(
-            "id_solicitud", "ord", rtrim_key("dni").alias("r"),
+            "id_solicitud", "ord", named.alias("r"),
             *[F.col(x) for x in VIEW_COLUMNS], *[_has(x).alias("_has_" + x) for x in VIEW_COLUMNS],
         )
-        .join(m_small.withColumn("r", rtrim_key("dni")).drop("dni"), "r")
+        .join(m_small.withColumn("r", named).drop("dni"), "r")
         .where(alive_now)
     )
     sets = hit_id.select(

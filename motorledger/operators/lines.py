@@ -20,8 +20,9 @@ def with_subtotal(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Repair part lines delivered twice are one line: drop rows repeated whole."""
-    return lines.distinct()
+    """Repair part lines delivered twice are one line: drop rows repeated whole. Dealt by repair,
+    so that a later sum per repair needs no second shuffle."""
+    return lines.repartition("id_reparacion").distinct()
 
 
 def line_sums(lines: DataFrame, parent_key: str) -> DataFrame:

@@ -17,14 +17,16 @@ from motorledger.sources import generate as G
 from motorledger.sources.tables import Tables, new_output_dir, write_parquet
 
 
-def _run(spark: SparkSession, tables_dir: str, via: str | None, op: str | None, job: str, out_dir: str | None):
+def _run(
+    spark: SparkSession, tables_dir: str, via: str | None, op: str | None, job: str, out_dir: str | None, trim_updates: bool = False
+):
     t = Tables(spark, tables_dir)
     req = t["solicitud_cliente"]
     if via is not None:
         req = req.where(F.col("via") == via)
     if op is not None:
         req = req.where(F.col("operacion") == op)
-    res = C.apply_client_feed(t["cliente"], req, t["venta"], t["turno"], t["reparacion"])
+    res = C.apply_client_feed(t["cliente"], req, t["venta"], t["turno"], t["reparacion"], trim_updates=trim_updates)
     out = out_dir or new_output_dir(spark, job)
     clients = write_parquet(res.clients, os.path.join(out, "cliente"))
     log = write_parquet(res.log, os.path.join(out, "solicitudes"))
@@ -58,7 +60,7 @@ def update_client_contacts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def update_clients_via_view(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Updates through the view by DNI: only the columns given change."""
-    res, clients, _, _ = _run(spark, tables_dir, "vista", "modificar", "update_clients_via_view", out_dir)
+    res, clients, _, _ = _run(spark, tables_dir, "vista", "modificar", "update_clients_via_view", out_dir, trim_updates=True)
     touched = res.touched.select("id_cliente")
     return clients.join(touched, "id_cliente", "left_semi").select("id_cliente", "nombre", "apellido", "email")
 

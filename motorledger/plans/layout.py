@@ -23,23 +23,18 @@ from motorledger.sources.tables import Tables, new_output_dir, read_table, write
 VEHICLE_SPLIT = "estado_norm"
 
 
-def _partitions(spark: SparkSession, df: DataFrame) -> int:
-    """Output files follow the input's size: as many as its scan splits (each at most
-    spark.sql.files.maxPartitionBytes), so files stay near the split size at any scale."""
-    return max(1, df.rdd.getNumPartitions())
-
-
 def write_table(df: DataFrame, name: str, path: str) -> None:
     """Store one table laid out for its declared access paths."""
-    spark = df.sparkSession
     spec = TABLES[name]
-    n = _partitions(spark, df)
+    # Ranges end with the key, so one hot day, supplier or brand can fill several files; without a
+    # given number, adaptive execution sizes the output.
+    order = [*spec.sort_by, spec.key]
     if name == "vehiculo":
-        split = df.withColumn(VEHICLE_SPLIT, norm("estado"))
-        split.repartition(n, VEHICLE_SPLIT, "id_marca").sortWithinPartitions(VEHICLE_SPLIT, *spec.sort_by).write.mode(
-            "errorifexists").partitionBy(VEHICLE_SPLIT).parquet(path)
+        order = [VEHICLE_SPLIT, *order]
+        split = df.withColumn(VEHICLE_SPLIT, norm("estado")).repartitionByRange(*order)
+        split.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy(VEHICLE_SPLIT).parquet(path)
     elif spec.sort_by:
-        df.repartitionByRange(n, *spec.sort_by).sortWithinPartitions(*spec.sort_by).write.mode("errorifexists").parquet(path)
+        df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
 
@@ -86,12 +81,11 @@ def client_view_rows(cliente: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_view_copies(view: DataFrame, out: str) -> None:
-    spark = view.sparkSession
-    n = _partitions(spark, view)
-    view.repartitionByRange(n, "dni").sortWithinPartitions("dni").write.mode("errorifexists").parquet(
+    by_dni, by_name = ("dni", "id_cliente"), ("_ap", "_no", "id_cliente")
+    view.repartitionByRange(*by_dni).sortWithinPartitions(*by_dni).write.mode("errorifexists").parquet(
         os.path.join(out, BY_DNI))
     named = view.withColumn("_ap", norm("apellido")).withColumn("_no", norm("nombre"))
-    named.repartitionByRange(n, "_ap", "_no").sortWithinPartitions("_ap", "_no").write.mode("errorifexists").parquet(
+    named.repartitionByRange(*by_name).sortWithinPartitions(*by_name).write.mode("errorifexists").parquet(
         os.path.join(out, BY_NAME))
 
 
@@ -130,16 +124,16 @@ WHERE dni NOT IN (SELECT dni FROM cliente WHERE dni IS NOT NULL GROUP BY dni HAV
 """
 
 
-def refresh_view(view: DataFrame, new_clients: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """The stored view after client changes, rewriting only rows of touched clients.
+def refresh_view(view: DataFrame, old_clients: DataFrame, new_clients: DataFrame, touched_ids: DataFrame) -> DataFrame:
+    """The stored view after client changes, deriving anew only rows of touched clients.
 
     A touched client's row is dropped and, if it still exists, taken again from the new
     client table. DNI groups a touched client joins or leaves are re-checked, so the view
     stays unique by DNI: rows whose DNI becomes shared leave it, rows whose DNI stops being
-    shared come back.
+    shared come back. The old DNIs come from the client table, as the view leaves shared ones out.
     """
     ids = touched_ids.select("id_cliente").distinct()
-    old_dnis = view.join(ids, "id_cliente", "left_semi").select("dni")
+    old_dnis = old_clients.join(ids, "id_cliente", "left_semi").select("dni")
     new_dnis = new_clients.join(ids, "id_cliente", "left_semi").select("dni")
     dnis = old_dnis.unionByName(new_dnis).where(F.col("dni").isNotNull()).distinct()
     # Every client of an affected DNI group is re-derived from the new table.
@@ -161,7 +155,7 @@ def refresh_client_view(spark: SparkSession, tables_dir: str, out_dir: str | Non
     res = C.apply_client_feed(t["cliente"], t["solicitud_cliente"], t["venta"], t["turno"], t["reparacion"])
     new_clients = write_parquet(res.clients, os.path.join(out, "cliente"))
     touched = C.touched_client_ids(res)
-    refreshed = refresh_view(stored, new_clients, touched)
+    refreshed = refresh_view(stored, t["cliente"], new_clients, touched)
     after = os.path.join(out, "despues")
     _write_view_copies(refreshed, after)
     return read_view_copy(spark, after, BY_DNI)

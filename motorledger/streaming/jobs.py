@@ -214,7 +214,7 @@ def _ready_lotes(held: DataFrame, clock, final: bool) -> DataFrame:
     if clock is None:
         return first_seen.where(F.lit(False)).select("lote")
     cutoff = clock - LATE_LIMIT
-    not_ready = first_seen.where(F.col("_first") > ts_lit(cutoff)).agg(F.min("lote")).first()[0]
+    not_ready = first_seen.where(F.col("_first") >= ts_lit(cutoff)).agg(F.min("lote")).first()[0]
     if not_ready is None:
         return first_seen.select("lote")
     return first_seen.where(F.col("lote") < not_ready).select("lote")

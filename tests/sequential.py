@@ -30,7 +30,7 @@ def nm(s):
     return None if s is None else s.rstrip(" ").lower()
 
 
-def replay_clients(clients: list[dict], requests: list[dict], referenced: set[int]):
+def replay_clients(clients: list[dict], requests: list[dict], referenced: set[int], trim_updates: bool = False):
     """Apply client requests one by one. Returns (clients by id, log by id_solicitud)."""
     state = {c["id_cliente"]: dict(c) for c in clients}
     next_id = max(state) if state else 0
@@ -80,7 +80,8 @@ def replay_clients(clients: list[dict], requests: list[dict], referenced: set[in
             if bad or not fits(["nombre", "apellido", "email"]):
                 log[r["id_solicitud"]] = {"filas": 0, "ok": False}
                 continue
-            hits = [i for i, c in state.items() if rt(c["dni"]) == rt(r["dni"]) and r["dni"] is not None]
+            named = rt if trim_updates else str
+            hits = [i for i, c in state.items() if r["dni"] is not None and c["dni"] is not None and named(c["dni"]) == named(r["dni"])]
             for i in hits:
                 for c in ("nombre", "apellido", "email"):
                     if c in campos:

@@ -61,7 +61,7 @@ def test_update_client_contacts(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_update_clients_via_view(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    state, _, touched = replay_clients(*_inputs(d, "vista", "modificar"))
+    state, _, touched = replay_clients(*_inputs(d, "vista", "modificar"), trim_updates=True)
     want = [(i, state[i]["nombre"], state[i]["apellido"], state[i]["email"]) for i in touched]
     assert_same_rows(P.update_clients_via_view(spark, d).collect(), want, "update_clients_via_view")
 
