@@ -222,6 +222,20 @@ def part_usage(reparacion_repuesto: DataFrame, repuesto: DataFrame) -> DataFrame
     )
 
 
+def supplier_parts_by_month(reparacion_repuesto: DataFrame, reparacion: DataFrame, repuesto: DataFrame) -> DataFrame:
+    """Parts used per month of the repair's start and supplier. Lines are summed per repair day's
+    month and part first, so a part on a large share of all lines is folded before the catalog join."""
+    from motorledger.functions.columns import subtotal
+
+    month = F.trunc("fecha_inicio", "month").alias("mes")
+    started = reparacion.select("id_reparacion", month)
+    by_part = distinct_lines(reparacion_repuesto).join(started, "id_reparacion", "left").groupBy("mes", "id_repuesto").agg(
+        F.sum("cantidad").cast("bigint").alias("u"), F.sum(subtotal()).alias("i"))
+    owned = by_part.join(repuesto.select("id_repuesto", "id_proveedor"), "id_repuesto", "left")
+    return owned.groupBy("mes", "id_proveedor").agg(
+        F.count("id_repuesto").alias("repuestos"), F.sum("u").alias("unidades"), F.sum("i").cast("decimal(38,2)").alias("importe"))
+
+
 def seller_sales_summary(venta: DataFrame, detalle_venta: DataFrame) -> DataFrame:
     sums = line_sums(detalle_venta, "id_venta")
     return (

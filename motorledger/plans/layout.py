@@ -161,6 +161,21 @@ def refresh_client_view(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_view_copy(spark, after, BY_DNI)
 
 
+def client_view_by_surname(spark: SparkSession, tables_dir: str, apellido: str = "Alando", out_dir: str | None = None) -> DataFrame:
+    """Store the client view and find clients by surname in its copy ordered by surname and name;
+    case and trailing spaces do not matter. Clients that share their DNI are not in the view."""
+    out = out_dir or new_output_dir(spark, "client_view_by_surname")
+    view, _ = client_view_rows(Tables(spark, tables_dir)["cliente"])
+    _write_view_copies(view, out)
+    return lookup_by_surname(spark, out, apellido)
+
+
+CLIENT_VIEW_BY_SURNAME_SQL = """
+SELECT id_cliente, dni, nombre, apellido FROM cliente WHERE lower(rtrim(apellido, ' ')) = 'alando'
+AND (dni IS NULL OR dni NOT IN (SELECT dni FROM cliente WHERE dni IS NOT NULL GROUP BY dni HAVING count(*) > 1))
+"""
+
+
 def client_lookup_paths(spark: SparkSession, tables_dir: str, dni: str = "20000123", out_dir: str | None = None) -> DataFrame:
     """The same DNI lookup through the stored client view and through the client table,
     side by side (camino 'vista' or 'tabla'), to compare the two access paths."""

@@ -245,6 +245,20 @@ FROM reparacion r LEFT JOIN {_REPAIR_SUMS} s USING (id_reparacion) GROUP BY 1
 """
 
 
+def supplier_parts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spare parts used in repairs per month and supplier: parts, units and amount."""
+    t = Tables(spark, tables_dir)
+    return R.supplier_parts_by_month(t["reparacion_repuesto"], t["reparacion"], t["repuesto"])
+
+
+SUPPLIER_PARTS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', r.fecha_inicio) AS DATE) AS mes, p.id_proveedor, count(DISTINCT l.id_repuesto) AS repuestos,
+  CAST(sum(l.cantidad) AS BIGINT) AS unidades, CAST(sum(l.cantidad * l.precio_unit) AS DECIMAL(38,2)) AS importe
+FROM (SELECT DISTINCT * FROM reparacion_repuesto) l LEFT JOIN reparacion r USING (id_reparacion) LEFT JOIN repuesto p USING (id_repuesto)
+GROUP BY ALL
+"""
+
+
 def part_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Use of each spare part across repair lines."""
     t = Tables(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from motorledger.plans import integrity as IP
+from motorledger.plans import layout
 from motorledger.plans import reports as RP
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -28,6 +29,8 @@ CASES = [
     (RP.client_activity_summary, RP.CLIENT_ACTIVITY_SUMMARY_SQL),
     (RP.vehicle_service_history, RP.VEHICLE_SERVICE_HISTORY_SQL),
     (RP.part_usage, RP.PART_USAGE_SQL),
+    (RP.supplier_parts_by_month, RP.SUPPLIER_PARTS_BY_MONTH_SQL),
+    (layout.client_view_by_surname, layout.CLIENT_VIEW_BY_SURNAME_SQL),
     (RP.seller_sales_summary, RP.SELLER_SALES_SUMMARY_SQL),
     (RP.mechanic_workload, RP.MECHANIC_WORKLOAD_SQL),
     (RP.monthly_sales, RP.MONTHLY_SALES_SQL),
