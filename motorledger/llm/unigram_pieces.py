@@ -77,7 +77,7 @@ class UnigramModel:
         self.trie = DoubleArrayTrie({file.id_to_piece(i).encode(): i for i in plain})
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = np.array([raw.get(i, file.id_to_piece(i).replace(MARKER, " ").encode()) for i in ids], dtype=object)
-        self._words = Memo(self._word, 150_000)
+        self._words = Memo(self._word, 300_000)
 
     def _word(self, word: str) -> tuple[bytes, float]:
         ids, score = self.segment(word)
