@@ -24,6 +24,7 @@ from motorledger.llm.common import Memo, read_corpus, text_or_empty, tokenizer_f
 
 MARKER = "▁"
 WORDS = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+").findall
+ROWS = 250
 ENCODED = "struct<piece_ids:array<int>,n_pieces:long,log_score:double,round_trip:boolean>"
 
 
@@ -77,7 +78,8 @@ class UnigramModel:
         self.trie = DoubleArrayTrie({file.id_to_piece(i).encode(): i for i in plain})
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = np.array([raw.get(i, file.id_to_piece(i).replace(MARKER, " ").encode()) for i in ids], dtype=object)
-        self._words = Memo(self._word, 300_000)
+        self._words = Memo(self._word, 150_000)
+        self._plain = Memo(lambda word: self._word(MARKER + word), 150_000)
 
     def _word(self, word: str) -> tuple[bytes, float]:
         ids, score = self.segment(word)
@@ -112,7 +114,10 @@ class UnigramModel:
     def encode(self, text: str) -> tuple[np.ndarray, float]:
         if not text:
             return np.empty(0, "<i4"), 0.0
-        parts = [self._words[w] for w in WORDS(MARKER + text.replace(" ", MARKER))]
+        if "  " in text or text[0] == " " or MARKER in text:  # markers in a row belong together
+            parts = [self._words[w] for w in WORDS(MARKER + text.replace(" ", MARKER))]
+        else:
+            parts = [self._plain[w] for w in text.split(" ")]
         return np.frombuffer(b"".join(p for p, _ in parts), "<i4"), math.fsum(s for _, s in parts)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -133,12 +138,14 @@ def encode_pieces(docs: DataFrame, text_col: str, path: str) -> DataFrame:
     @F.pandas_udf(ENCODED)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = worker_model(path)
-        for texts in batches:
-            found = [model.encode(t) for t in texts]
-            yield pd.DataFrame({
-                "piece_ids": [ids for ids, _ in found], "n_pieces": [len(ids) for ids, _ in found], "log_score": [s for _, s in found],
-                "round_trip": [model.decode(ids) == t for (ids, _), t in zip(found, texts, strict=True)],
-            })
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):  # a batch's ids take many times its text's room
+                texts = batch.iloc[at:at + ROWS]
+                found = [model.encode(t) for t in texts]
+                yield pd.DataFrame({
+                    "piece_ids": [ids for ids, _ in found], "n_pieces": [len(ids) for ids, _ in found], "log_score": [s for _, s in found],
+                    "round_trip": [model.decode(ids) == t for (ids, _), t in zip(found, texts, strict=True)],
+                })
 
     made = ("piece_ids", "n_pieces", "log_score", "round_trip")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in made]
