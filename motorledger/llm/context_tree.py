@@ -1,9 +1,9 @@
 """Log probabilities of texts under a context-tree weighting model, beside a word-count model.
 
-The model predicts each byte bit by bit from the bytes before it. Every context of up to three
+The model predicts each byte bit by bit from the bytes before it. Every context of up to six
 bytes has, for each bit decision, a Krichevsky-Trofimov estimate; weighting mixes the estimates
 of all depths in proportion to how well each depth would have coded the training text. Counts
-come from all training texts. Contexts with at least 1/32768 of the training bytes get a node
+come from all training texts. Contexts with at least 1/65536 of the training bytes get a node
 of their own, which bounds the tree; the others of a parent share one node.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.common import LOWER, UPPER, fold_of, pin, read_corpus, text_or_empty
 
-DEPTH = 3
-NODE_SHARE = 2.0**-15
+DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 7
+NODE_SHARE = 2.0**-16
 #: Words with this share of all tokens, 100,000 at most, are looked up without a shuffle.
 WORD_SHARE = 1e-5
 END = ""  # the token that ends every text; no word is empty
@@ -27,17 +27,13 @@ SLICE = 1 << 21
 SCORED = "struct<bytes:long,score:double,n_tokens:long,n_known:long,logs:double,rare:array<string>>"
 
 
-def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the texts: the three bytes before it as a number (zeros before the start)
-    and the byte; and where each text begins."""
-    joined = np.frombuffer(b"".join(b"\0\0\0" + t for t in texts), np.uint8).astype(np.uint32)
+def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in one array, each after DEPTH zero bytes; the positions of their own bytes; and
+    where each text begins among those."""
+    joined = np.frombuffer(b"".join(bytes(DEPTH) + t for t in texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    real = np.ones(len(joined), bool)
-    starts = np.concatenate(([0], np.cumsum(sizes + 3)[:-1]))
-    for pad in range(3):
-        real[starts + pad] = False
-    before = (joined[:-3] << 16) | (joined[1:-2] << 8) | joined[2:-1]
-    return before[real[3:]], joined[3:][real[3:]], np.concatenate(([0], np.cumsum(sizes)))
+    own = np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
+    return joined, own, np.concatenate(([0], np.cumsum(sizes)))
 
 
 def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -58,12 +54,15 @@ def lowered(texts: pd.Series) -> list[bytes]:
 
 
 def count_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(gram, n): how often each run of three bytes and the next occurs in a batch."""
+    """(gram, n): how often each run of DEPTH bytes and the next occurs in a batch."""
     for batch in batches:
         for texts in slices(lowered(batch["text"])):
-            before, byte, _ = contexts(texts)
-            grams, n = np.unique((before << 8) | byte, return_counts=True)
-            yield pd.DataFrame({"gram": grams.astype(np.int64), "n": n})
+            joined, own, _ = laid_out(texts)
+            runs = np.zeros(len(joined), np.int64)
+            for back in range(DEPTH + 1):
+                runs[back:] |= joined[:len(joined) - back].astype(np.int64) << 8 * back
+            grams, n = np.unique(runs[own], return_counts=True)
+            yield pd.DataFrame({"gram": grams, "n": n})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -82,13 +81,22 @@ def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def coded(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of the counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - 2 * log_gamma(np.array([0.5])) - log_gamma(zeros + ones + 1.0)
+    """Log of the Krichevsky-Trofimov probability of the counts; most decisions were never met."""
+    logs, met = np.zeros(zeros.shape), zeros + ones > 0
+    zeros, ones = zeros[met], ones[met]
+    logs[met] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    return logs
+
+
+def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The Krichevsky-Trofimov probability that the next bit is one."""
+    return ((ones + 0.5) / (zeros + ones + 1.0)).astype(np.float32)
 
 
 class ContextTree:
-    """Predictions for every context as one table: `row_of` maps three bytes to a row of `logs`,
-    the base-10 log probabilities of the next byte."""
+    """Predictions for every context. `logs` has a row per node, the base-10 log probabilities of
+    the next byte. `deeper` leads from a node and the byte before its context to the longer
+    context's node; its last row means that there is none."""
 
     def __init__(self, levels: list[dict[int, np.ndarray]]):
         """levels[d]: counts of the next byte for the contexts of d bytes that have a node."""
@@ -99,28 +107,30 @@ class ContextTree:
         for d in range(DEPTH, -1, -1):
             bits = bit_counts(counts[d])
             code = coded(*bits)
-            own.insert(0, (bits[1] + 0.5) / (bits[0] + bits[1] + 1.0))
+            own.insert(0, estimate(*bits))
             if d == DEPTH:
                 weighted = code
             else:
                 left = counts[d].copy()
                 np.subtract.at(left, parent[d + 1], counts[d + 1])
                 left_bits = bit_counts(left)
-                rest.insert(0, (left_bits[1] + 0.5) / (left_bits[0] + left_bits[1] + 1.0))
+                rest.insert(0, estimate(*left_bits))
                 split = coded(*left_bits)
                 np.add.at(split, parent[d + 1], below)
                 weighted = np.log(0.5) + np.logaddexp(code, split)
-                stop.insert(0, np.exp(np.log(0.5) + code - weighted))
+                stop.insert(0, np.exp(np.log(0.5) + code - weighted).astype(np.float32))
             below = weighted
-        mixed, open_, tables, self.nodes = np.zeros((1, 255)), np.ones((1, 255)), [], []
+        first = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
+        self.logs = np.zeros((first[-1], 256), np.float32)
+        self.deeper = np.full((first[-1] + 1, 256), first[-1], np.int32)
+        mixed, open_ = np.zeros((1, 255)), np.ones((1, 255))
         for d in range(DEPTH):
             mixed, open_ = mixed + open_ * stop[d] * own[d], open_ * (1 - stop[d])
-            tables.append(mixed + open_ * rest[d])
-            self.nodes.append(np.array(keys[d], np.int64))
+            self.logs[first[d]:first[d + 1]] = self._bytes(mixed + open_ * rest[d])
+            oldest = np.array(keys[d + 1], np.int64) >> 8 * d
+            self.deeper[first[d] + parent[d + 1], oldest] = first[d + 1] + np.arange(len(oldest))
             mixed, open_ = mixed[parent[d + 1]], open_[parent[d + 1]]
-        tables.append(mixed + open_ * own[DEPTH])
-        self.nodes.append(np.array(keys[DEPTH], np.int64))
-        self.logs = self._bytes(np.concatenate(tables)).astype(np.float32)
+        self.logs[first[DEPTH]:] = self._bytes(mixed + open_ * own[DEPTH])
 
     @staticmethod
     def _bytes(one: np.ndarray) -> np.ndarray:
@@ -131,23 +141,20 @@ class ContextTree:
             logs += np.log10(np.where(byte >> (7 - level) & 1, p, 1 - p))
         return logs
 
-    def row_of(self) -> np.ndarray:
-        rows, first = np.zeros((256, 256, 256), np.int32), 0
-        for depth, nodes in enumerate(self.nodes):
-            at = first + np.arange(len(nodes), dtype=np.int32)
-            if depth == 1:
-                rows[:, :, nodes] = at
-            elif depth == 2:
-                rows[:, nodes >> 8, nodes & 255] = at
-            elif depth == 3:
-                rows.reshape(-1)[nodes] = at
-            first += len(nodes)
-        return rows.reshape(-1)
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """The log10 probability of each text."""
+        joined, own, ends = laid_out(texts)
+        node = best = np.zeros(len(own), np.int32)
+        for back in range(1, DEPTH + 1):
+            node = self.deeper[node, joined[own - back]]
+            best = np.where(node < len(self.logs), node, best)
+        sums = np.concatenate(([0.0], np.cumsum(self.logs[best, joined[own]], dtype=np.float64)))
+        return np.diff(sums[ends])
 
 
 def fit_context_tree(texts: DataFrame) -> ContextTree:
     """A tree from all rows of `texts` (one column, text, without nulls). The driver receives only
-    the counts of contexts that have a node: 32,768 a depth at most."""
+    the counts of contexts that have a node: 65,536 a depth at most."""
     grams = texts.select("text").mapInPandas(count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams = pin(grams)
     total = grams.agg(F.sum("n")).first()[0] or 0
@@ -188,13 +195,10 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out_col: str)
     @F.pandas_udf(SCORED)
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tree, frequent = shared.value
-        row_of, table = tree.row_of(), tree.logs.reshape(-1)
         for batch in batches:
             out = []
             for texts in slices(lowered(batch)):
-                before, byte, ends = contexts(texts)
-                sums = np.concatenate(([0.0], np.cumsum(table[(row_of[before].astype(np.int64) << 8) | byte], dtype=np.float64)))
-                for text, score in zip(texts, np.diff(sums[ends]), strict=True):
+                for text, score in zip(texts, tree.score(texts), strict=True):
                     words = [*text.split(), b""]
                     known = [frequent[w] for w in words if w in frequent]
                     rare = [w.decode("utf-8", "replace") for w in words if w not in frequent] if len(known) < len(words) else []

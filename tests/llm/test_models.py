@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from motorledger.llm.context_tree import ContextTree, score_texts
+from motorledger.llm.context_tree import DEPTH, ContextTree, document_likelihoods, score_texts
 from motorledger.llm.cotraining import document_quality_views, score_quality
 from motorledger.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
 from motorledger.llm.vantage_points import nearest
@@ -49,16 +49,23 @@ def test_search_equals_brute_force(spark):
 
 def test_context_tree_probabilities():
     rng = np.random.default_rng(1)
-    deep = {k: rng.integers(0, 9, 256).astype(float) for k in (0x616263, 0x626263, 0x646566)}
-    levels = [{}, {}, {}, deep]
-    for d in (2, 1, 0):
+    levels = [{} for _ in range(DEPTH)] + [{int.from_bytes(c): rng.integers(0, 9, 256).astype(float) for c in (b"abcdef", b"bbcdef", b"uvwxyz")}]
+    for d in reversed(range(DEPTH)):
         for k, n in levels[d + 1].items():
             short = k & ((1 << 8 * d) - 1)
             levels[d][short] = levels[d].get(short, 0) + n
     tree = ContextTree(levels)
     assert np.allclose((10.0**tree.logs).sum(axis=1), 1, atol=1e-4)
-    rows = tree.row_of()
-    assert len({rows[0x616263], rows[0x626263], rows[0x7A6263], rows[0x7A7A63], rows[0]}) == 5
+    after = [c + b"!" for c in (b"abcdef", b"bbcdef", b"cbcdef", b"ef", b"f", b"")]
+    last = [a - b for a, b in zip(tree.score(after), tree.score([c[:-1] for c in after]), strict=True)]
+    nodes = [sum(map(len, levels[:d])) + sorted(levels[d]).index(k) for d, k in ((6, int.from_bytes(b"abcdef")), (6, int.from_bytes(b"bbcdef")), (5, int.from_bytes(b"bcdef")), (2, int.from_bytes(b"ef")), (1, ord("f")), (0, 0))]
+    assert np.allclose(last, tree.logs[nodes, ord("!")], atol=1e-5)
+
+
+def test_context_tree_beats_word_counts_on_held_out_documents(spark, sf001):
+    docs = document_likelihoods(spark, sf001).where("held_out AND n_tokens > 1")
+    score, base = docs.agg(F.avg("score"), F.avg("base_score")).first()
+    assert base < score < 0
 
 
 def test_word_model_and_code_length(odd_docs, no_docs):
