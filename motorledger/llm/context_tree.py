@@ -99,31 +99,35 @@ class ContextTree:
     context's node; its last row means that there is none."""
 
     def __init__(self, levels: list[dict[int, np.ndarray]]):
-        """levels[d]: counts of the next byte for the contexts of d bytes that have a node."""
+        """levels[d]: counts of the next byte for the contexts of d bytes that have a node. The list
+        is emptied on the way, as the counts are the largest part."""
         keys = [sorted(level) for level in levels]
-        counts = [np.stack([level[k] for k in ks]) if ks else np.zeros((0, 256)) for level, ks in zip(levels, keys, strict=True)]
         parent = [np.searchsorted(keys[d - 1], np.array(keys[d], np.int64) & ((1 << 8 * (d - 1)) - 1)) if d else None for d in range(DEPTH + 1)]
-        below, stop, rest, own = None, [], [], []
+        below, longer, stop, rest, own = None, None, [], [], []
         for d in range(DEPTH, -1, -1):
-            bits = bit_counts(counts[d])
+            level = levels.pop()
+            counts = np.stack([level[k] for k in keys[d]]) if level else np.zeros((0, 256))
+            del level
+            bits = bit_counts(counts)
             code = coded(*bits)
             own.insert(0, estimate(*bits))
             if d == DEPTH:
                 weighted = code
             else:
-                left = counts[d].copy()
-                np.subtract.at(left, parent[d + 1], counts[d + 1])
+                left = counts.copy()
+                np.subtract.at(left, parent[d + 1], longer)
                 left_bits = bit_counts(left)
                 rest.insert(0, estimate(*left_bits))
                 split = coded(*left_bits)
                 np.add.at(split, parent[d + 1], below)
                 weighted = np.log(0.5) + np.logaddexp(code, split)
                 stop.insert(0, np.exp(np.log(0.5) + code - weighted).astype(np.float32))
-            below = weighted
+            below, longer = weighted, counts
+        del bits, code, below, longer, counts, left, left_bits, split, weighted
         first = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
         self.logs = np.zeros((first[-1], 256), np.float32)
         self.deeper = np.full((first[-1] + 1, 256), first[-1], np.int32)
-        mixed, open_ = np.zeros((1, 255)), np.ones((1, 255))
+        mixed, open_ = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
         for d in range(DEPTH):
             mixed, open_ = mixed + open_ * stop[d] * own[d], open_ * (1 - stop[d])
             self.logs[first[d]:first[d + 1]] = self._bytes(mixed + open_ * rest[d])
@@ -135,7 +139,7 @@ class ContextTree:
     @staticmethod
     def _bytes(one: np.ndarray) -> np.ndarray:
         """Log probabilities of the 256 bytes from those of a one at each bit decision."""
-        byte, logs = np.arange(256), np.zeros((len(one), 256))
+        byte, logs = np.arange(256), np.zeros((len(one), 256), np.float32)
         for level in range(8):
             p = one[:, (1 << level) - 1 + (byte >> (8 - level))]
             logs += np.log10(np.where(byte >> (7 - level) & 1, p, 1 - p))
@@ -152,22 +156,24 @@ class ContextTree:
         return np.diff(sums[ends])
 
 
+def next_counts(grams: DataFrame, depth: int, least: float) -> dict[int, np.ndarray]:
+    """How often each byte follows the contexts of `depth` bytes that occur `least` times or more;
+    the empty context is always there."""
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
+    nexts = grams.groupBy(context, F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
+    rows = nexts.groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.shiftleft("n", 8) + F.col("byte")).alias("packed"))
+    frequent = rows.where(F.col("all") >= least).select("context", "packed").toArrow().to_pandas()
+    counts = {c: np.bincount(n & 255, n >> 8, 256) for c, n in frequent.itertuples(index=False)}
+    return counts or ({} if depth else {0: np.zeros(256)})
+
+
 def fit_context_tree(texts: DataFrame) -> ContextTree:
     """A tree from all rows of `texts` (one column, text, without nulls). The driver receives only
     the counts of contexts that have a node: 65,536 a depth at most."""
     grams = texts.select("text").mapInPandas(count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     grams = pin(grams)
     total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        nexts = grams.groupBy(context, F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-        rows = nexts.groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("byte", "n")).alias("nexts"))
-        levels.append({})
-        for context_, _, found in rows.where(F.col("all") >= max(1.0, total * NODE_SHARE)).collect():
-            levels[depth][context_] = np.bincount([b for b, _ in found], [n for _, n in found], 256)
-    levels[0].setdefault(0, np.zeros(256))
-    return ContextTree(levels)
+    return ContextTree([next_counts(grams, depth, max(1.0, total * NODE_SHARE)) for depth in range(DEPTH + 1)])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

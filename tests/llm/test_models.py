@@ -54,7 +54,7 @@ def test_context_tree_probabilities():
         for k, n in levels[d + 1].items():
             short = k & ((1 << 8 * d) - 1)
             levels[d][short] = levels[d].get(short, 0) + n
-    tree = ContextTree(levels)
+    tree = ContextTree(list(levels))
     assert np.allclose((10.0**tree.logs).sum(axis=1), 1, atol=1e-4)
     after = [c + b"!" for c in (b"abcdef", b"bbcdef", b"cbcdef", b"ef", b"f", b"")]
     last = [a - b for a, b in zip(tree.score(after), tree.score([c[:-1] for c in after]), strict=True)]
