@@ -62,7 +62,7 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row per token sequence: at most 2048 tokens, each document ended by id 1."""
+    """One row per token sequence with its ids: at most 2048, each document ended by id 1."""
     return pack_documents(docs.select("doc_id", "text"), "text", tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
@@ -76,8 +76,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the documents table and returns the packed sequences."""
+    """Applies all stages to the documents table and returns the packed sequences, stored apart by
+    bucket: each folder holds sequences of one length, ready to be batched."""
     docs = read_corpus(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, tables_dir), new_output_dir(spark, f"corpus-{name}"))
+        by = ["bucket"] if stage is packing else None
+        docs = write_parquet(stage(spark, docs, tables_dir), new_output_dir(spark, f"corpus-{name}"), by)
     return docs

@@ -16,3 +16,5 @@ def test_run(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     assert 0.5 * documents < packed.select("doc_id").distinct().count() < documents
+    assert packed.where("size(ids) != length OR length != power(2, bucket)").count() == 0
+    assert all("/bucket=" in f for f in packed.inputFiles())

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from motorledger.llm.common import tokenizer_file
-from motorledger.llm.packing import binary_pieces, pack_documents
+from motorledger.llm.packing import binary_pieces, cut_texts, pack_documents, piece_rows, with_checksums
 from motorledger.llm.token_counts import count_tokens
 from motorledger.llm.unigram_pieces import UnigramModel, encode_pieces
 
@@ -29,7 +29,9 @@ def test_counts_equal_the_library(odd_docs):
 def test_pieces_cover_every_id_once(odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     library, texts = Tokenizer.from_file(path), {r.doc_id: r.text or "" for r in odd_docs.where("doc_id IS NOT NULL").collect()}
-    rows = pack_documents(odd_docs.dropDuplicates(["doc_id"]).where("doc_id IS NOT NULL"), "text", path, end_id=1).collect()
+    docs = odd_docs.dropDuplicates(["doc_id"]).where("doc_id IS NOT NULL")
+    rows = pack_documents(docs, "text", path, end_id=1).collect()
+    sums = {(r.doc_id, r.start): r.ids_crc32 for r in piece_rows(docs, "text", with_checksums(cut_texts("text", path, end_id=1)), "ids_crc32").collect()}
     assert len({r.sequence_id for r in rows}) == len(rows) and all(r.offset == 0 for r in rows)
     for doc_id, text in texts.items():
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4")
@@ -37,7 +39,8 @@ def test_pieces_cover_every_id_once(odd_docs):
         assert sum(r.length for r in mine) == len(ids) == mine[0].doc_tokens, text[:40]
         for r in mine:
             assert r.length & (r.length - 1) == 0 and r.length <= 2048
-            assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
+            assert r.ids == ids[r.start:r.start + r.length].tolist() and 2**r.bucket == r.length
+            assert sums[doc_id, r.start] == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
 
 
 def test_binary_pieces():
