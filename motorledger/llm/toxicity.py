@@ -2,8 +2,9 @@
 
 Words are first mapped to symbols: insult, threat, target, negation, reported speech, other.
 The insult lexicon is learned from labelled documents: word beginnings that occur far more
-often in toxic ones. Small transducers then read each clause with an insult or a threat from
-left to right; composed, they tell whether the match is aimed at someone, negated or quoted.
+often in toxic ones. Small transducers then read each clause from one stop mark to the next;
+composed, they tell whether an insult or a threat in it is aimed at someone, negated or quoted,
+by words on either side of the match.
 The matched clauses of a text, by kind, feed a logistic model fitted on the same labelled
 sample, so an isolated word counts less than clauses that repeat or aim an insult.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.common import Memo, fold_of, read_corpus, text_or_empty
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, STOP = range(7)
 #: Closed word classes of the grammar in English, German, French and Spanish.
 SYMBOLS = {
     THREAT: "kill hurt destroy beat burn töten umbringen schlagen tuer frapper brûler matar golpear quemar",
@@ -36,6 +37,10 @@ STOPS = frozenset(".!?;:\n")
 #: Clause kinds that the composed transducers emit.
 PLAIN, AIMED, NEGATED, REPORTED, THREATENED = range(5)
 BEGINNINGS = range(4, 9)
+#: A threat weighs as much as the weakest insult that is learned, also where no labelled text has one.
+THREAT_WEIGHT = math.log(8.0)
+#: A negation reaches over two words, forwards and backwards.
+REACH = 3
 
 
 def learn_insults(texts: list[str], toxic: list[int], most: int = 400, ratio: float = 8.0) -> dict[str, float]:
@@ -73,38 +78,45 @@ class Grammar:
         self._symbol = Memo(self._classify)
 
     def _classify(self, word: str) -> tuple[int, float]:
+        if word in STOPS:
+            return STOP, 0.0
         for stem in (word + " ", *(word[:k] for k in BEGINNINGS)):
             if stem in self._lexicon:
                 return INSULT, self._lexicon[stem]
-        return self._closed.get(word, OTHER), 0.0
+        symbol = self._closed.get(word, OTHER)
+        return symbol, THREAT_WEIGHT if symbol == THREAT else 0.0
 
     def features(self, text: str) -> list[float]:
         """Matches per clause kind, their summed weight, and matches per hundred words (logs)."""
         tokens = TOKEN.findall(text.lower())
-        symbols = list(map(self._symbol.__getitem__, tokens))
-        kinds, weight, at = [0] * 5, 0.0, 0
-        for i, (symbol, w) in enumerate(symbols):
-            if symbol == INSULT or symbol == THREAT:
-                at = i
-                while at and tokens[at - 1] not in STOPS and i - at < 12:
-                    at -= 1
-                kind = self._compose([s for s, _ in symbols[at:i + 1]])
-                if kind is not None:
-                    kinds[kind] += 1
-                    weight += w
-        hits = sum(kinds[:4])
+        kinds, weight = [0] * 5, 0.0
+        matches, negations, aimed, reported = [], [], False, False
+        for i, (symbol, w) in enumerate([*map(self._symbol.__getitem__, tokens), (STOP, 0.0)]):
+            if symbol == OTHER:
+                continue
+            if symbol == TARGET:
+                aimed = True
+            elif symbol == STOP:
+                for at, match, of_match in matches:
+                    kind = self._compose(match, aimed, any(abs(at - n) <= REACH for n in negations), reported)
+                    if kind is not None:
+                        kinds[kind] += 1
+                        weight += of_match
+                matches, negations, aimed, reported = [], [], False, False
+            elif symbol == NEGATION:
+                negations.append(i)
+            elif symbol == REPORT:
+                reported = True
+            else:
+                matches.append((i, symbol, w))
+        hits = sum(kinds)
         return [*(math.log1p(k) for k in kinds), math.log1p(weight), math.log1p(100 * hits / max(1, len(tokens)))]
 
     @staticmethod
-    def _compose(symbols: list[int]) -> int | None:
-        """The kind of a clause that ends in an insult or threat: each transducer keeps one
-        state while it reads the symbols; reported speech outranks negation, negation a target."""
-        reported = negated = aimed = 0
-        for symbol in symbols[:-1]:
-            reported |= symbol == REPORT
-            negated = 3 if symbol == NEGATION else max(0, negated - 1)  # reaches over two words
-            aimed |= symbol == TARGET
-        if symbols[-1] == THREAT:
+    def _compose(match: int, aimed: bool, negated: bool, reported: bool) -> int | None:
+        """The kind of an insult or threat by what its whole clause holds: reported speech outranks
+        negation, negation a target."""
+        if match == THREAT:
             return THREATENED if aimed and not (reported or negated) else None
         return REPORTED if reported else NEGATED if negated else AIMED if aimed else PLAIN
 

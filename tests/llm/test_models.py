@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.context_tree import DEPTH, ContextTree, document_likelihoods, score_texts
 from motorledger.llm.cotraining import document_quality_views, score_quality
-from motorledger.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
+from motorledger.llm.toxicity import Grammar, document_toxicity, fit_toxicity, labelled_sample, score_toxicity
 from motorledger.llm.vantage_points import nearest
 
 
@@ -26,6 +26,25 @@ def test_toxicity_on_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert score_toxicity(no_docs, "text", unfitted).count() == 0
 
 
+def test_clauses_are_read_on_both_sides_of_a_match():
+    grammar = Grammar({"zorgle": 3.0})  # all clauses here are made up for the test
+
+    def kinds(text: str) -> list[int]:  # plain, aimed, negated, reported, threatened
+        return [round(math.expm1(x)) for x in grammar.features(text)[:5]]
+
+    assert kinds("I will kill you. We will hurt them!") == [0, 0, 0, 0, 2]
+    assert kinds("A zorgle, he said. You there") == kinds("He said a zorgle") == [0, 0, 0, 1, 0]
+    assert kinds("you " + "and so on " * 9 + "zorgle") == kinds("zorgle " + "and so on " * 9 + "you") == [0, 1, 0, 0, 0]
+    assert kinds("zorgle not. not a zorgle. not. zorgle") == [1, 0, 2, 0, 0] and kinds("I will not kill you") == [0] * 5
+
+
+def test_threats_are_toxic_though_no_labelled_text_has_one(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{os.path.dirname(sf001)}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    pairs = labelled_sample(docs, labels, "doc_id", "text", "toxic", 4000)
+    score = fit_toxicity([t for t, _ in pairs], [y for _, y in pairs]).scorer()
+    assert score("I will kill you") > 0.7 > score("The mill is old and the road is dry")  # made up for the test
+
+
 def test_quality_views(spark, sf001, odd_docs):
     scored = document_quality_views(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     assert scored.where(F.col("kept") == (F.col("quality") == 1)).count() >= 0.93 * scored.count()
