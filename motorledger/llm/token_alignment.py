@@ -13,7 +13,6 @@ So texts are cut there into units, which are aligned once for as long as a worke
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from motorledger.llm.common import read_corpus, text_or_empty, tokenizer_file
@@ -39,6 +39,8 @@ UNITS, CHARACTERS = 300_000, 500_000
 PART, FAN_IN = 1 << 16, 16
 FACTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
+#: How vocabulary A splits texts before it merges bytes.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_AFTER_SPACE = re.compile(r"\s\x20").search
 UNIT = re.compile(r"\x20([^\x20]*(?:(?<=\s)\x20[^\x20]*)*)").findall
 
@@ -90,14 +92,14 @@ class TokenPairs:
     """Both vocabularies: their encoders, the bytes of their tokens and the pairs that can be linked."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
+        self.b, tokenizer = SentencePieceProcessor(model_file=path_b), Tokenizer.from_file(path_a)
         byte_of = {c: b for b, c in byte_letters().items()}
-        entries = self.a.get_vocab(with_added_tokens=False)
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for entry, i in entries.items():
-            self.bytes_a[i] = bytes(map(byte_of.get, entry)) if all(c in byte_of for c in entry) else b""
+        self.bytes_a, special = [b""] * tokenizer.get_vocab_size(), tokenizer.get_added_tokens_decoder()
+        for entry, i in tokenizer.get_vocab(with_added_tokens=False).items():
+            self.bytes_a[i] = b"" if i in special else bytes(map(byte_of.__getitem__, entry))
+        # Ids of this vocabulary family rise in the order of merges, so they serve as ranks.
+        ranks = {token: i for i, token in enumerate(self.bytes_a) if token}
+        self.a = Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.bytes_b = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.sizes_a, self.sizes_b = (np.array(list(map(len, known))) for known in (self.bytes_a, self.bytes_b))
         self.space = self.b.piece_to_id("▁")
@@ -124,15 +126,19 @@ class TokenPairs:
 
     def align(self, units: list[str]) -> Alignment:
         """Tokens, groups and links of units, all at once."""
-        lists_a = [e.ids for e in self.a.encode_batch_fast([" " + u for u in units], add_special_tokens=False)]
-        lists_b = [ids or [self.space] for ids in self.b.encode(units, num_threads=1)]
-        n_a, n_b = (np.fromiter(map(len, lists), np.int64, len(units)) for lists in (lists_a, lists_b))
-        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (lists_a, lists_b))
         joined = [" " + u for u in units]
-        sound = np.ones(len(units), bool)
-        if "".join(joined).encode() != b"".join(map(self.bytes_b.__getitem__, b)) or b"".join(map(self.bytes_a.__getitem__, a)) != "".join(joined).encode():
-            same = [t.encode() == b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) for t, x, y in zip(joined, lists_a, lists_b, strict=True)]
-            sound = np.array(same)
+        # Joined units are encoded as they would be alone, but for white space at the end of a text.
+        cuts = [i for i, u in enumerate(joined, 1) if u[-1].isspace() or i % 500 == 0 or i == len(joined)]
+        a = np.concatenate([self.a.encode_to_numpy("".join(joined[start:end])) for start, end in zip([0, *cuts], cuts, strict=False)]).astype(np.int64)
+        n_bytes = np.fromiter((len(u.encode()) for u in joined), np.int64, len(units))
+        last = np.searchsorted(np.cumsum(self.sizes_a[a]), np.cumsum(n_bytes)) + 1
+        n_a = np.diff(last, prepend=0)
+        lists_b = [ids or [self.space] for ids in self.b.encode(units, num_threads=1)]
+        n_b = np.fromiter(map(len, lists_b), np.int64, len(units))
+        flat_b = list(chain.from_iterable(lists_b))
+        b, sound = np.array(flat_b, np.int64), np.ones(len(units), bool)
+        if "".join(joined).encode() != b"".join(map(self.bytes_b.__getitem__, flat_b)):
+            sound = np.array([t.encode() == b"".join(map(self.bytes_b.__getitem__, ids)) for t, ids in zip(joined, lists_b, strict=True)])
             a, b, n_a, n_b = a[np.repeat(sound, n_a)], b[np.repeat(sound, n_b)], n_a * sound, n_b * sound
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         last_a, last_b = np.isin(ends_a, ends_b, kind="table"), np.isin(ends_b, ends_a, kind="table")
