@@ -19,6 +19,7 @@ from motorledger.functions.columns import norm, ts_lit
 from motorledger.operators import integrity as I
 from motorledger.operators.ids import consecutive_ids
 from motorledger.schema import TABLES
+from motorledger.sources.tables import pin
 
 # Declared defaults of omitted columns; every other omitted column is NULL.
 DEFAULTS = {
@@ -74,6 +75,30 @@ def append_rows(
     return current.unionByName(batch), batch
 
 
+def append_batches(
+    tables: Mapping[str, DataFrame], name: str, rows: DataFrame, batch: list[str], as_of: dt.datetime, order_by: list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Append many small batches in one job, each accepted or refused whole.
+
+    Rows with equal values in the `batch` columns (never NULL) are one insert. Returns (new table,
+    inserted rows, refused batches with `motivo`: the columns and rules they break). New keys follow
+    the highest stored one in `order_by`, a total order of all rows; refused rows use none. Only for
+    tables without unique columns, where no batch can stand in another's way."""
+    spec, current = TABLES[name], tables[name]
+    if spec.unique:
+        raise ValueError(f"{name} has unique columns: append its batches one after the other")
+    base = current.agg(F.max(spec.key)).first()[0] or 0
+    numbered = pin(consecutive_ids(rows, order_by, spec.key, start=base))
+    broken = _batch_violations(tables, name, apply_defaults(numbered, name, as_of), as_of)
+    reason = F.concat_ws(" ", "columna", "regla")
+    refused = pin(
+        numbered.select(F.col(spec.key).alias("id_fila"), *batch).join(broken, "id_fila")
+        .groupBy(*batch).agg(F.concat_ws(", ", F.array_sort(F.collect_set(reason))).alias("motivo")))
+    accepted = numbered.drop(spec.key).join(refused, batch, "left_anti")
+    inserted = pin(apply_defaults(consecutive_ids(accepted, order_by, spec.key, start=base), name, as_of))
+    return current.unionByName(inserted), inserted, refused
+
+
 def _batch_violations(tables: Mapping[str, DataFrame], name: str, batch: DataFrame, as_of: dt.datetime) -> DataFrame:
     spec = TABLES[name]
     key = spec.key
@@ -98,7 +123,7 @@ def _batch_violations(tables: Mapping[str, DataFrame], name: str, batch: DataFra
         parts += [tag(b.join(held, "_u", "left_semi"), I.UNIQUE, c), tag(b.join(dup, "_u", "left_semi"), I.UNIQUE, c)]
     # References.
     for fk in spec.foreign_keys:
-        parent = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct()
+        parent = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
         orphans = batch.where(F.col(fk.column).isNotNull()).join(parent, fk.column, "left_anti")
         parts.append(tag(orphans, I.FOREIGN_KEY, fk.column))
     for column, allowed in spec.literal_refs:

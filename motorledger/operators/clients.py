@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.functions.columns import DNI_PATTERN, norm, rtrim_key
+from motorledger.operators.asof import last_before
 from motorledger.operators.ids import consecutive_ids
 from motorledger.operators.reports import referenced_client_ids
 from motorledger.schema import CLIENT_LIMITS
@@ -36,6 +37,7 @@ from motorledger.sources.tables import pin
 CLIENT_COLUMNS = ["id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion"]
 CONTACT_COLUMNS = ["telefono", "email", "direccion"]  # written by the contact-update procedure
 VIEW_COLUMNS = ["nombre", "apellido", "email"]  # writable through the view besides dni
+EDITABLE = ["nombre", "apellido", *CONTACT_COLUMNS]
 
 
 def _has(c: str) -> Column:
@@ -70,7 +72,8 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
     """Drop repeated deliveries and classify each request.
 
     kind: ins (insert), mod_id / del_id (procedure, by id_cliente), mod_dni / del_dni (view,
-    by DNI). ok: the request passes the checks that do not depend on other requests.
+    by DNI). falla: the first rule broken whatever other requests do: 'nulo' (a name would become
+    NULL), 'dni' (badly formed) or 'largo' (a value beyond its limit). ok: there is none.
     """
     r = requests.dropDuplicates(["id_solicitud"]).withColumn("ord", _ord())
     proc = F.col("via") == "procedimiento"
@@ -82,26 +85,18 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
         .when((op == "eliminar") & proc, "del_id")
         .when(op == "eliminar", "del_dni")
     )
-    view_insert = F.col("via") == "vista"
-    ins_ok = (
-        F.coalesce(_given("dni").rlike(DNI_PATTERN), F.lit(False))
-        & _given("nombre").isNotNull()
-        & _given("apellido").isNotNull()
-        & _fits(["dni", "nombre", "apellido", "email"])
-        & (view_insert | _fits(["telefono", "direccion"]))
+    k, written_by_view = F.col("kind"), F.col("via") == "vista"
+    lost_name = F.when(k == "ins", _given("nombre").isNull() | _given("apellido").isNull()).when(
+        k == "mod_dni", (_has("nombre") & F.col("nombre").isNull()) | (_has("apellido") & F.col("apellido").isNull()))
+    bad_dni = (k == "ins") & ~F.coalesce(_given("dni").rlike(DNI_PATTERN), F.lit(False))
+    fits = (
+        F.when(k == "ins", _fits(["dni", "nombre", "apellido", "email"]) & (written_by_view | _fits(["telefono", "direccion"])))
+        .when(k == "mod_id", _fits(CONTACT_COLUMNS))
+        .when(k == "mod_dni", _fits(VIEW_COLUMNS))
+        .otherwise(True)
     )
-    mod_dni_ok = (
-        ~(_has("nombre") & F.col("nombre").isNull())
-        & ~(_has("apellido") & F.col("apellido").isNull())
-        & _fits(VIEW_COLUMNS)
-    )
-    ok = (
-        F.when(F.col("kind") == "ins", ins_ok)
-        .when(F.col("kind") == "mod_id", _fits(CONTACT_COLUMNS))
-        .when(F.col("kind") == "mod_dni", mod_dni_ok)
-        .otherwise(F.lit(True))
-    )
-    return r.withColumn("kind", kind).withColumn("ok", ok).where(F.col("kind").isNotNull())
+    fault = F.when(lost_name, "nulo").when(bad_dni, "dni").when(~fits, "largo")
+    return r.withColumn("kind", kind).withColumn("falla", fault).withColumn("ok", F.col("falla").isNull()).where(F.col("kind").isNotNull())
 
 
 def _inserted_values() -> list[Column]:
@@ -120,6 +115,8 @@ def _inserted_values() -> list[Column]:
 class ClientFeedResult:
     clients: DataFrame  # the resulting client table
     log: DataFrame  # per request: id_solicitud, kind, aplicada, motivo, id_insertado, filas
+    members: DataFrame  # clients the feed can reach and accepted inserts: first values, birth, death
+    edits: DataFrame  # applied modifications: id_cliente, ord and the values set
     touched: DataFrame  # per surviving client touched by an applied modification: its final row
     inserted: DataFrame  # accepted inserts: id_solicitud, id_cliente
     changed_ids: DataFrame  # id_cliente of every client an applied request inserted, changed or deleted
@@ -132,14 +129,12 @@ def apply_client_feed(
     turno: DataFrame,
     reparacion: DataFrame,
     next_id_base: int | None = None,
-    trim_updates: bool = False,
 ) -> ClientFeedResult:
     """Apply a client request feed to a client table in (recibido_en, id_solicitud) order.
 
     `next_id_base` is the id after which new clients are numbered; by default the highest
-    existing id. Updates through the view name clients by exact DNI, or with trailing spaces
-    removed from both sides if `trim_updates` is set. The three tables that may refer to clients
-    are read only if the feed deletes any.
+    existing id. DNIs match without their trailing spaces. The three tables that may refer to
+    clients are read only if the feed deletes any.
     """
     req = pin(prepare_requests(requests))
     if next_id_base is None:
@@ -149,8 +144,6 @@ def apply_client_feed(
     ins_ok = ins.where("ok").select("id_solicitud", "ord", F.col("dni").alias("k"), *_inserted_values())
     del_id = req.where(F.col("kind") == "del_id").select("id_solicitud", "ord", "id_cliente")
     del_dni = req.where(F.col("kind") == "del_dni").select("id_solicitud", "ord", rtrim_key("dni").alias("r"))
-    mod_id = req.where(F.col("kind") == "mod_id")
-    mod_dni = req.where(F.col("kind") == "mod_dni")
 
     # Existing clients the feed can reach: by id, by normalized DNI (inserts) or by DNI (view).
     by_id = req.where(F.col("id_cliente").isNotNull() & F.col("kind").isin("mod_id", "del_id")).select(
@@ -229,7 +222,7 @@ def apply_client_feed(
         accepted = nxt
         members = pin(members_for(accepted))
 
-    return _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins, trim_updates)
+    return _finish(c, req, members)
 
 
 def _same_ids(a: DataFrame, b: DataFrame) -> bool:
@@ -239,112 +232,87 @@ def _same_ids(a: DataFrame, b: DataFrame) -> bool:
     return diff.isEmpty()
 
 
-def _finish(c, req, members, del_id, del_dni, mod_id, mod_dni, refs, ins, trim_updates) -> ClientFeedResult:
-    alive_now = _alive_at(F.col("birth"), F.col("death"), F.col("ord"))
-    m_small = members.select("id_cliente", "dni", "birth", "death", "ref")
+def _edit(c: str) -> Column:
+    """What a modification sets a column to, as a struct (v); NULL if it leaves the column alone."""
+    contact, view = F.lit(c in CONTACT_COLUMNS), F.lit(c in VIEW_COLUMNS)
+    sets = F.when(F.col("kind") == "mod_id", contact).otherwise(view & _has(c))
+    return F.when(sets, F.struct(_given(c).alias("v"))).alias(c)
 
-    # Modifications that reach a live member.
-    hit_id = (
-        mod_id.where("ok").select("id_solicitud", "ord", *[_given(x).alias(x) for x in CONTACT_COLUMNS], "id_cliente")
-        .join(m_small, "id_cliente")
-        .where(alive_now)
-    )
-    named = rtrim_key("dni") if trim_updates else F.col("dni")
-    hit_dni = (
-        mod_dni.where("ok").select(
-            "id_solicitud", "ord", named.alias("r"),
-            *[F.col(x) for x in VIEW_COLUMNS], *[_has(x).alias("_has_" + x) for x in VIEW_COLUMNS],
-        )
-        .join(m_small.withColumn("r", named).drop("dni"), "r")
-        .where(alive_now)
-    )
-    sets = hit_id.select(
-        "id_cliente", "ord",
-        F.explode(F.array(*[F.struct(F.lit(x).alias("col"), F.col(x).alias("v")) for x in CONTACT_COLUMNS])).alias("s"),
-    ).unionByName(
-        hit_dni.select(
-            "id_cliente", "ord",
-            F.explode(F.array_compact(F.array(*[
-                F.when(F.col("_has_" + x), F.struct(F.lit(x).alias("col"), F.col(x).alias("v"))) for x in VIEW_COLUMNS
-            ]))).alias("s"),
-        )
-    )
+
+def _finish(c: DataFrame, req: DataFrame, members: DataFrame) -> ClientFeedResult:
+    # Who each modification and delete finds just before it takes effect.
+    lives = members.select("id_cliente", rtrim_key("dni").alias("r"), "birth", "death", "ref")
+    by_id = req.where(F.col("kind").isin("mod_id", "del_id")).select("id_solicitud", "ord", "id_cliente").join(lives.drop("r"), "id_cliente")
+    by_dni = req.where(F.col("kind").isin("mod_dni", "del_dni")).select("id_solicitud", "ord", rtrim_key("dni").alias("r")).join(lives, "r")
+    present = _born_before(F.col("birth"), F.col("ord")) & (F.col("death").isNull() | (F.col("death") >= F.col("ord")))
+    found = pin(by_id.unionByName(by_dni.drop("r")).where(present).select("id_solicitud", "id_cliente", "ref"))
+
+    mods = req.where(F.col("kind").isin("mod_id", "mod_dni") & F.col("ok")).select("id_solicitud", "ord", *map(_edit, EDITABLE))
+    edits = found.drop("ref").join(mods, "id_solicitud").drop("id_solicitud")
     # Last applied value per (client, column); partial aggregation folds a hot client.
-    overlay = sets.groupBy("id_cliente").agg(*[
-        F.max(F.when(F.col("s.col") == x, F.struct(F.col("ord").alias("o"), F.col("s.v").alias("v")))).alias("_" + x)
-        for x in ["nombre", "apellido"] + CONTACT_COLUMNS
-    ])
-
-    def overlaid(df: DataFrame) -> DataFrame:
-        j = df.join(overlay, "id_cliente", "left")
-        cols = [F.col("id_cliente"), F.col("dni")]
-        for x in ["nombre", "apellido", "telefono", "email", "direccion"]:
-            cols.append(F.when(F.col("_" + x).isNotNull(), F.col("_" + x + ".v")).otherwise(F.col(x)).alias(x))
-        return j.select(*cols)
-
-    dead = members.where(F.col("death").isNotNull() & ~F.col("nuevo")).select("id_cliente")
-    kept = c.join(dead, "id_cliente", "left_anti")
-    new_alive = members.where(F.col("nuevo") & F.col("death").isNull()).select(*CLIENT_COLUMNS)
-    clients = overlaid(kept.unionByName(new_alive))
+    last = edits.groupBy("id_cliente").agg(*[
+        F.max(F.when(F.col(x).isNotNull(), F.struct("ord", F.col(x + ".v").alias("v")))).alias("_" + x) for x in EDITABLE])
 
-    touched_ids = hit_id.select("id_cliente").unionByName(hit_dni.select("id_cliente")).distinct()
+    dead = members.where(F.col("death").isNotNull())
+    kept = c.join(dead.where(~F.col("nuevo")).select("id_cliente"), "id_cliente", "left_anti")
+    new_alive = members.where(F.col("nuevo") & F.col("death").isNull()).select(*CLIENT_COLUMNS)
+    clients = kept.unionByName(new_alive).join(last, "id_cliente", "left").select("id_cliente", "dni", *[
+        F.when(F.col("_" + x).isNotNull(), F.col(f"_{x}.v")).otherwise(F.col(x)).alias(x) for x in EDITABLE])
+    touched_ids = edits.select("id_cliente").distinct()
     touched = clients.join(touched_ids, "id_cliente", "left_semi")
 
-    # Request log.
     inserted = members.where(F.col("nuevo")).select(F.col("_origen").alias("id_solicitud"), "id_cliente")
-    ins_log = ins.select("id_solicitud", "kind", "ok").join(inserted, "id_solicitud", "left").select(
-        "id_solicitud", "kind", F.col("id_cliente").isNotNull().alias("aplicada"),
-        F.when(~F.col("ok"), "invalida").when(F.col("id_cliente").isNull(), "dni_duplicado").alias("motivo"),
-        F.col("id_cliente").alias("id_insertado"), F.col("id_cliente").isNotNull().cast("int").alias("filas"),
-    )
-    del_id_log = (
-        del_id.join(m_small.select("id_cliente", "birth", "death", "ref"), "id_cliente", "left")
-        .withColumn("_alive", F.coalesce(_alive_at(F.col("birth"), F.col("death"), F.col("ord")) & F.col("ref").isNotNull(), F.lit(False)))
-        .groupBy("id_solicitud")
-        .agg(
-            F.max((F.col("_alive") & F.col("ref")).cast("int")).alias("_blk"),
-            F.sum((F.col("death") == F.col("ord")).cast("int")).alias("_del"),
-        )
-        .select(
-            "id_solicitud", F.lit("del_id").alias("kind"), (F.col("_blk") == 0).alias("aplicada"),
-            F.when(F.col("_blk") == 1, "referenciado").alias("motivo"), F.lit(None).cast("bigint").alias("id_insertado"),
-            F.coalesce(F.col("_del"), F.lit(0)).cast("int").alias("filas"),
-        )
+    counts = found.groupBy("id_solicitud").agg(F.count("*").cast("int").alias("n"), F.max("ref").alias("held"))
+    ins, delete = F.col("kind") == "ins", F.col("kind").isin("del_id", "del_dni")
+    reason = (
+        F.when(~ins & F.col("n").isNull(), "inexistente")
+        .when(~F.col("ok"), F.col("falla"))
+        .when(ins & F.col("id_insertado").isNull(), "duplicado")
+        .when(delete & F.col("held"), "referenciado")
     )
-    m_r = m_small.withColumn("r", rtrim_key("dni"))
-    del_dni_log = (
-        del_dni.join(m_r.select("r", "birth", "death", "ref"), "r", "left")
-        .withColumn("_alive", F.coalesce(_alive_at(F.col("birth"), F.col("death"), F.col("ord")) & F.col("ref").isNotNull(), F.lit(False)))
-        .groupBy("id_solicitud")
-        .agg(
-            F.max((F.col("_alive") & F.col("ref")).cast("int")).alias("_blk"),
-            F.sum(F.coalesce((F.col("death") == F.col("ord")).cast("int"), F.lit(0))).alias("_del"),
-        )
-        .select(
-            "id_solicitud", F.lit("del_dni").alias("kind"), (F.col("_blk") == 0).alias("aplicada"),
-            F.when(F.col("_blk") == 1, "referenciado").alias("motivo"), F.lit(None).cast("bigint").alias("id_insertado"),
-            F.col("_del").cast("int").alias("filas"),
-        )
-    )
-    hits = hit_id.select("id_solicitud").unionByName(hit_dni.select("id_solicitud")).groupBy("id_solicitud").agg(
-        F.count(F.lit(1)).alias("_n"))
-    mod_log = (
-        mod_id.select("id_solicitud", "kind", "ok").unionByName(mod_dni.select("id_solicitud", "kind", "ok"))
-        .join(hits, "id_solicitud", "left")
-        .select(
-            "id_solicitud", "kind", F.col("ok").alias("aplicada"), F.when(~F.col("ok"), "invalida").alias("motivo"),
-            F.lit(None).cast("bigint").alias("id_insertado"),
-            F.when(F.col("ok"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("filas"),
-        )
+    log = (
+        req.select("id_solicitud", "kind", "ok", "falla").join(counts, "id_solicitud", "left")
+        .join(inserted.withColumnRenamed("id_cliente", "id_insertado"), "id_solicitud", "left")
+        .withColumn("motivo", reason)
+        .select("id_solicitud", "kind", F.col("motivo").isNull().alias("aplicada"), "motivo", "id_insertado",
+                F.when(F.col("motivo").isNotNull(), 0).when(ins, 1).otherwise(F.col("n")).alias("filas"))
     )
-    log = ins_log.unionByName(del_id_log).unionByName(del_dni_log).unionByName(mod_log)
-    changed_ids = (
-        inserted.select("id_cliente")
-        .unionByName(members.where(F.col("death").isNotNull()).select("id_cliente"))
-        .unionByName(touched_ids)
-        .distinct()
+    changed_ids = inserted.select("id_cliente").unionByName(dead.select("id_cliente")).unionByName(touched_ids).distinct()
+    return ClientFeedResult(clients, log, members, edits, touched, inserted, changed_ids)
+
+
+def versions(cliente: DataFrame, result: ClientFeedResult) -> DataFrame:
+    """Every version of every client with its period of validity (desde, hasta).
+
+    A client's first version is its stored row or its insertion; each applied modification that
+    changes a value starts the next. The values before a modification are looked up in buckets of
+    days, and versions are numbered along one range-partitioned order, so one client with a
+    large share of all requests is spread over many tasks."""
+    members = result.members
+    values = [*EDITABLE, "dni"]
+    births = members.select("id_cliente", F.col("birth").alias("ord"), *[F.struct(F.col(x).alias("v")).alias(x) for x in values])
+    edits = result.edits.withColumn("dni", F.lit(None).cast(births.schema["dni"].dataType))
+    events = births.withColumn("_first", F.lit(True)).unionByName(edits.withColumn("_first", F.lit(False)))
+    day = F.coalesce(F.datediff(F.col("ord.t"), F.lit("1970-01-01").cast("date")), F.lit(-100_000))
+    seen = last_before(events.withColumn("_day", day), "id_cliente", ["ord"], "_day", values, width=7)
+    changed = F.lit(False)
+    for x in EDITABLE:
+        changed = changed | (F.col(x).isNotNull() & ~F.col(x + ".v").eqNullSafe(F.col(f"l_{x}.v")))
+    started = seen.where(F.col("_first") | changed).select("id_cliente", "ord", *[F.coalesce(x, "l_" + x).getField("v").alias(x) for x in values])
+
+    numbered = pin(consecutive_ids(started, ["id_cliente", "ord"], "_g"))
+    firsts = numbered.groupBy("id_cliente").agg(F.min("_g").alias("_first"))
+    nexts = numbered.select("id_cliente", (F.col("_g") - 1).alias("_g"), F.col("ord").alias("_next"))
+    reached = (
+        numbered.join(firsts, "id_cliente").join(nexts, ["_g", "id_cliente"], "left")
+        .join(members.where("death IS NOT NULL").select("id_cliente", "death"), "id_cliente", "left")
+        .select("id_cliente", (F.col("_g") - F.col("_first") + 1).alias("version"), F.col("ord.t").alias("desde"),
+                F.coalesce("_next", "death").getField("t").alias("hasta"), *CLIENT_COLUMNS[1:])
     )
-    return ClientFeedResult(clients=clients, log=log, touched=touched, inserted=inserted, changed_ids=changed_ids)
+    never = F.lit(None).cast("timestamp_ntz")
+    others = cliente.select(*CLIENT_COLUMNS).join(members.select("id_cliente"), "id_cliente", "left_anti").select(
+        "id_cliente", F.lit(1).cast("bigint").alias("version"), never.alias("desde"), never.alias("hasta"), *CLIENT_COLUMNS[1:])
+    return reached.unionByName(others)
 
 
 def touched_client_ids(result: ClientFeedResult) -> DataFrame:

@@ -17,16 +17,14 @@ from motorledger.sources import generate as G
 from motorledger.sources.tables import Tables, new_output_dir, write_parquet
 
 
-def _run(
-    spark: SparkSession, tables_dir: str, via: str | None, op: str | None, job: str, out_dir: str | None, trim_updates: bool = False
-):
+def _run(spark: SparkSession, tables_dir: str, via: str | None, op: str | None, job: str, out_dir: str | None):
     t = Tables(spark, tables_dir)
     req = t["solicitud_cliente"]
     if via is not None:
         req = req.where(F.col("via") == via)
     if op is not None:
         req = req.where(F.col("operacion") == op)
-    res = C.apply_client_feed(t["cliente"], req, t["venta"], t["turno"], t["reparacion"], trim_updates=trim_updates)
+    res = C.apply_client_feed(t["cliente"], req, t["venta"], t["turno"], t["reparacion"])
     out = out_dir or new_output_dir(spark, job)
     clients = write_parquet(res.clients, os.path.join(out, "cliente"))
     log = write_parquet(res.log, os.path.join(out, "solicitudes"))
@@ -39,6 +37,21 @@ def apply_client_requests(spark: SparkSession, tables_dir: str, out_dir: str | N
     return clients
 
 
+def client_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of every client request: whether it applied, the first rule that stopped it, the
+    new client's id and how many clients it inserted, found to change, or deleted."""
+    _, _, log, _ = _run(spark, tables_dir, None, None, "client_request_log", out_dir)
+    return log.select("id_solicitud", "aplicada", "motivo", "id_insertado", F.col("filas").cast("bigint").alias("filas_afectadas"))
+
+
+def client_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The history of every client: one row per version with its period of validity, for questions
+    such as which address a client had on a given day."""
+    t = Tables(spark, tables_dir)
+    res = C.apply_client_feed(t["cliente"], t["solicitud_cliente"], t["venta"], t["turno"], t["reparacion"])
+    return write_parquet(C.versions(t["cliente"], res), os.path.join(out_dir or new_output_dir(spark, "client_versions"), "versiones"))
+
+
 def insert_clients(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert-client procedure calls: the new id of each request, NULL when refused."""
     _, _, log, _ = _run(spark, tables_dir, "procedimiento", "insertar", "insert_clients", out_dir)
@@ -60,7 +73,7 @@ def update_client_contacts(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def update_clients_via_view(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Updates through the view by DNI: only the columns given change."""
-    res, clients, _, _ = _run(spark, tables_dir, "vista", "modificar", "update_clients_via_view", out_dir, trim_updates=True)
+    res, clients, _, _ = _run(spark, tables_dir, "vista", "modificar", "update_clients_via_view", out_dir)
     touched = res.touched.select("id_cliente")
     return clients.join(touched, "id_cliente", "left_semi").select("id_cliente", "nombre", "apellido", "email")
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.columns import norm, rtrim_key
 from motorledger.operators import clients as C
-from motorledger.operators.reports import CLIENT_VIEW_COLUMNS
+from motorledger.operators.reports import CLIENT_VIEW_COLUMNS, client_by_dni
 from motorledger.schema import STORED_TABLES, TABLES
-from motorledger.sources.tables import Tables, new_output_dir, read_table, write_parquet
+from motorledger.sources.tables import Tables, new_output_dir, pin, read_table, write_parquet
 
 VEHICLE_SPLIT = "estado_norm"
 
@@ -67,6 +67,36 @@ STORE_TABLES_BY_ACCESS_PATH_SQL = " UNION ALL ".join(
 )
 
 
+def search_stock(vehicles: DataFrame, marca: DataFrame, brand: str, model: str | None, first_year: int, last_year: int) -> DataFrame:
+    """Available vehicles of a brand, with the brand's name. The few matching brands are looked up first,
+    so that their ids and the years reach the scan; vehicles stored by `write_table` are also read from
+    the folder of available ones only."""
+    brands = marca.where(norm("nombre") == brand.rstrip(" ").lower()).select("id_marca", F.col("nombre").alias("marca"))
+    ids = [r.id_marca for r in brands.select("id_marca").distinct().collect()]  # one brand name: a handful of ids
+    status = F.col(VEHICLE_SPLIT) if VEHICLE_SPLIT in vehicles.columns else norm("estado")
+    found = vehicles.where((status == "disponible") & F.col("id_marca").isin(ids) & F.col("anio").between(first_year, last_year))
+    if model is not None:
+        found = found.where(norm("modelo") == model.rstrip(" ").lower())
+    return found.join(F.broadcast(brands), "id_marca").select("id_vehiculo", "marca", "modelo", "anio", "kilometraje", "precio")
+
+
+def available_vehicles(
+    spark: SparkSession, tables_dir: str, marca: str = "Corvana", modelo: str | None = None, anio_desde: int = 2015, anio_hasta: int = 2025,
+    stored_dir: str | None = None,
+) -> DataFrame:
+    """The stock search of the sales desk: available vehicles of a brand, of one model if named, within a
+    range of model years. `stored_dir` names a vehicle table stored by `write_table` to search instead."""
+    t = Tables(spark, tables_dir)
+    stored = stored_dir and spark.read.schema(TABLES["vehiculo"].struct.add(VEHICLE_SPLIT, "string")).parquet(stored_dir)
+    return search_stock(stored or t["vehiculo"], t["marca"], marca, modelo, anio_desde, anio_hasta)
+
+
+AVAILABLE_VEHICLES_SQL = """
+SELECT id_vehiculo, m.nombre AS marca, modelo, anio, kilometraje, precio FROM vehiculo JOIN marca m USING (id_marca)
+WHERE lower(rtrim(estado, ' ')) = 'disponible' AND lower(rtrim(m.nombre, ' ')) = 'corvana' AND anio BETWEEN 2015 AND 2025
+"""
+
+
 # ---- the stored basic client view ----------------------------------------------------------
 
 BY_DNI, BY_NAME = "por_dni", "por_apellido"
@@ -80,31 +110,49 @@ def client_view_rows(cliente: DataFrame) -> tuple[DataFrame, DataFrame]:
         *CLIENT_VIEW_COLUMNS)
 
 
-def _write_view_copies(view: DataFrame, out: str) -> None:
-    by_dni, by_name = ("dni", "id_cliente"), ("_ap", "_no", "id_cliente")
-    view.repartitionByRange(*by_dni).sortWithinPartitions(*by_dni).write.mode("errorifexists").parquet(
-        os.path.join(out, BY_DNI))
-    named = view.withColumn("_ap", norm("apellido")).withColumn("_no", norm("nombre"))
-    named.repartitionByRange(*by_name).sortWithinPartitions(*by_name).write.mode("errorifexists").parquet(
-        os.path.join(out, BY_NAME))
+#: Each copy's own sort keys, stored beside the row so that lookups reach the scan.
+VIEW_KEYS = {BY_DNI: {"_dni": rtrim_key, "id_cliente": None}, BY_NAME: {"_ap": norm, "_no": norm, "id_cliente": None}}
+KEY_SOURCE = {"_dni": "dni", "_ap": "apellido", "_no": "nombre"}
+STORED, CHANGES = "base", "cambios"
+
+
+def _write_copies(rows: DataFrame, out: str, part: str) -> None:
+    for copy, keys in VIEW_KEYS.items():
+        keyed = rows.withColumns({k: key(KEY_SOURCE[k]) for k, key in keys.items() if key})
+        keyed.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("append").parquet(os.path.join(out, copy, part))
+
+
+def write_view(view: DataFrame, out: str) -> None:
+    """Store the view in a new folder: both copies in full, with no changes yet."""
+    _write_copies(view, out, STORED)
+    _write_copies(view.limit(0).withColumns({"refresco": F.lit(0).cast("bigint"), "vigente": F.lit(True)}), out, CHANGES)
+
+
+def _view_rows(spark: SparkSession, out: str, copy: str, condition: Column | None = None) -> DataFrame:
+    """The current rows of one copy, optionally those that meet a condition on its stored keys: stored
+    rows that no refresh has changed, and each changed client's newest row."""
+    condition = F.lit(True) if condition is None else condition
+    keys = [k for k, key in VIEW_KEYS[copy].items() if key]
+    changes = spark.read.parquet(os.path.join(out, copy, CHANGES))
+    values = [c for c in (*CLIENT_VIEW_COLUMNS, *keys) if c != "id_cliente"]
+    newest = changes.groupBy("id_cliente").agg(F.max(F.struct("refresco", "vigente", *values)).alias("r"))
+    stored = spark.read.parquet(os.path.join(out, copy, STORED)).where(condition).join(newest.select("id_cliente"), "id_cliente", "left_anti")
+    return stored.select("id_cliente", *values).unionByName(
+        newest.where("r.vigente").select("id_cliente", *[F.col("r." + c).alias(c) for c in values]).where(condition))
 
 
 def read_view_copy(spark: SparkSession, out: str, copy: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out, copy))
-    return df.select(*CLIENT_VIEW_COLUMNS)
+    return _view_rows(spark, out, copy).select(*CLIENT_VIEW_COLUMNS)
 
 
 def lookup_by_dni(spark: SparkSession, out: str, dni: str) -> DataFrame:
-    """Point lookup on the DNI-ordered copy; the equality reaches the Parquet scan."""
-    return spark.read.parquet(os.path.join(out, BY_DNI)).where(F.col("dni") == dni).select(
-        "id_cliente", "nombre", "apellido", "email")
+    """Point lookup on the DNI-ordered copy, trailing spaces ignored; the equality reaches the scan."""
+    return _view_rows(spark, out, BY_DNI, F.col("_dni") == dni.rstrip(" ")).select("id_cliente", "nombre", "apellido", "email")
 
 
 def lookup_by_surname(spark: SparkSession, out: str, apellido: str) -> DataFrame:
     """Surname lookup on the name-ordered copy by its stored normalized key."""
-    key = apellido.rstrip(" ").lower()
-    return spark.read.parquet(os.path.join(out, BY_NAME)).where(F.col("_ap") == key).select(
-        "id_cliente", "dni", "nombre", "apellido")
+    return _view_rows(spark, out, BY_NAME, F.col("_ap") == apellido.rstrip(" ").lower()).select("id_cliente", "dni", "nombre", "apellido")
 
 
 def materialize_client_view(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +162,7 @@ def materialize_client_view(spark: SparkSession, tables_dir: str, out_dir: str |
     view, left_out = client_view_rows(cliente)
     out = out_dir or new_output_dir(spark, "materialize_client_view")
     write_parquet(left_out, os.path.join(out, "excluidos"))
-    _write_view_copies(view, out)
+    write_view(view, out)
     return read_view_copy(spark, out, BY_DNI)
 
 
@@ -124,41 +172,44 @@ WHERE dni NOT IN (SELECT dni FROM cliente WHERE dni IS NOT NULL GROUP BY dni HAV
 """
 
 
-def refresh_view(view: DataFrame, old_clients: DataFrame, new_clients: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """The stored view after client changes, deriving anew only rows of touched clients.
+def view_changes(view: DataFrame, old_clients: DataFrame, new_clients: DataFrame, touched_ids: DataFrame) -> DataFrame:
+    """What client changes do to the stored view: (id_cliente, vigente, dni, nombre, apellido, email) for
+    every row that is new, different or gone (vigente false).
 
-    A touched client's row is dropped and, if it still exists, taken again from the new
-    client table. DNI groups a touched client joins or leaves are re-checked, so the view
-    stays unique by DNI: rows whose DNI becomes shared leave it, rows whose DNI stops being
-    shared come back. The old DNIs come from the client table, as the view leaves shared ones out.
-    """
+    Besides touched clients, those who share an old or new DNI with one are looked at: a DNI that
+    becomes shared leaves the view, one that stops being shared comes back. Rows that stay as they
+    are do not appear."""
     ids = touched_ids.select("id_cliente").distinct()
-    old_dnis = old_clients.join(ids, "id_cliente", "left_semi").select("dni")
-    new_dnis = new_clients.join(ids, "id_cliente", "left_semi").select("dni")
-    dnis = old_dnis.unionByName(new_dnis).where(F.col("dni").isNotNull()).distinct()
-    # Every client of an affected DNI group is re-derived from the new table.
-    group_rows = new_clients.join(dnis, "dni", "left_semi").select(*CLIENT_VIEW_COLUMNS)
-    group_ok, _ = client_view_rows(group_rows)
-    redo = ids.unionByName(group_rows.select("id_cliente")).distinct()
-    touched_new = new_clients.join(ids, "id_cliente", "left_semi").where(F.col("dni").isNull()).select(*CLIENT_VIEW_COLUMNS)
-    return view.join(redo, "id_cliente", "left_anti").unionByName(group_ok).unionByName(touched_new)
+    dnis = old_clients.select("id_cliente", "dni").unionByName(new_clients.select("id_cliente", "dni")).join(
+        ids, "id_cliente", "left_semi").select("dni").where("dni IS NOT NULL").distinct()
+    group = new_clients.join(dnis, "dni", "left_semi").select(*CLIENT_VIEW_COLUMNS)
+    unnamed = new_clients.where("dni IS NULL").join(ids, "id_cliente", "left_semi").select(*CLIENT_VIEW_COLUMNS)
+    now = client_view_rows(group)[0].unionByName(unnamed)
+    reached = ids.unionByName(group.select("id_cliente")).distinct()
+    values = [c for c in CLIENT_VIEW_COLUMNS if c != "id_cliente"]
+    before = view.join(reached, "id_cliente", "left_semi").select("id_cliente", F.struct(*values).alias("old"))
+    both = before.join(now.select("id_cliente", F.struct(*values).alias("new")), "id_cliente", "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "id_cliente", F.col("new").isNotNull().alias("vigente"), *[F.col("new." + c).alias(c) for c in values])
 
 
 def refresh_client_view(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Materialize the view, apply the client request feed, and rewrite only the rows of
-    the clients the applied requests touched; returns the refreshed view."""
+    """Materialize the view, apply the client request feed, and write to both stored copies only the
+    rows that this changed; returns the view as read back."""
     t = Tables(spark, tables_dir)
     out = out_dir or new_output_dir(spark, "refresh_client_view")
-    view, _ = client_view_rows(t["cliente"])
-    _write_view_copies(view, os.path.join(out, "antes"))
-    stored = read_view_copy(spark, os.path.join(out, "antes"), BY_DNI)
+    stored = os.path.join(out, "vista")
+    write_view(client_view_rows(t["cliente"])[0], stored)
     res = C.apply_client_feed(t["cliente"], t["solicitud_cliente"], t["venta"], t["turno"], t["reparacion"])
     new_clients = write_parquet(res.clients, os.path.join(out, "cliente"))
-    touched = C.touched_client_ids(res)
-    refreshed = refresh_view(stored, t["cliente"], new_clients, touched)
-    after = os.path.join(out, "despues")
-    _write_view_copies(refreshed, after)
-    return read_view_copy(spark, after, BY_DNI)
+    changes = pin(view_changes(read_view_copy(spark, stored, BY_DNI), t["cliente"], new_clients, res.changed_ids))
+    add_view_changes(changes, stored, 1)
+    return read_view_copy(spark, stored, BY_DNI)
+
+
+def add_view_changes(changes: DataFrame, out: str, refresh: int) -> None:
+    """Add the rows of one refresh to both copies; a higher `refresh` number replaces lower ones."""
+    _write_copies(changes.withColumn("refresco", F.lit(refresh).cast("bigint")), out, CHANGES)
 
 
 def client_view_by_surname(spark: SparkSession, tables_dir: str, apellido: str = "Alando", out_dir: str | None = None) -> DataFrame:
@@ -166,7 +217,7 @@ def client_view_by_surname(spark: SparkSession, tables_dir: str, apellido: str =
     case and trailing spaces do not matter. Clients that share their DNI are not in the view."""
     out = out_dir or new_output_dir(spark, "client_view_by_surname")
     view, _ = client_view_rows(Tables(spark, tables_dir)["cliente"])
-    _write_view_copies(view, out)
+    write_view(view, out)
     return lookup_by_surname(spark, out, apellido)
 
 
@@ -181,9 +232,7 @@ def client_lookup_paths(spark: SparkSession, tables_dir: str, dni: str = "200001
     side by side (camino 'vista' or 'tabla'), to compare the two access paths."""
     out = out_dir or new_output_dir(spark, "client_lookup_paths")
     view, _ = client_view_rows(Tables(spark, tables_dir)["cliente"])
-    _write_view_copies(view, out)
-    from motorledger.operators.reports import client_by_dni as by_dni
-
-    via_view = lookup_by_dni(spark, out, dni.rstrip(" ")).select(F.lit("vista").alias("camino"), "*")
-    via_table = by_dni(Tables(spark, tables_dir)["cliente"], dni).select(F.lit("tabla").alias("camino"), "*")
+    write_view(view, out)
+    via_view = lookup_by_dni(spark, out, dni).select(F.lit("vista").alias("camino"), "*")
+    via_table = client_by_dni(Tables(spark, tables_dir)["cliente"], dni).select(F.lit("tabla").alias("camino"), "*")
     return via_view.unionByName(via_table)

@@ -30,82 +30,66 @@ def nm(s):
     return None if s is None else s.rstrip(" ").lower()
 
 
-def replay_clients(clients: list[dict], requests: list[dict], referenced: set[int], trim_updates: bool = False):
-    """Apply client requests one by one. Returns (clients by id, log by id_solicitud)."""
+def replay_clients(clients: list[dict], requests: list[dict], referenced: set[int]):
+    """Apply client requests one by one.
+
+    Returns (clients by id, log by id_solicitud, ids of modified clients, versions by id); a
+    version is [desde, hasta, client]."""
     state = {c["id_cliente"]: dict(c) for c in clients}
+    versions = {i: [[None, None, dict(c)]] for i, c in state.items()}
     next_id = max(state) if state else 0
-    seen, reqs = set(), []
-    for r in requests:
-        if r["id_solicitud"] not in seen:
-            seen.add(r["id_solicitud"])
-            reqs.append(r)
-    reqs.sort(key=lambda r: (r["recibido_en"], r["id_solicitud"]))
+    unique = {r["id_solicitud"]: r for r in reversed(requests)}.values()
     log, touched = {}, set()
-    for r in reqs:
-        campos = r["campos"] or []
-
-        def given(c):
-            return r[c] if c in campos else None
-
-        def fits(cols):
-            return all(given(c) is None or len(given(c)) <= LIMITS[c] for c in cols)
+    for r in sorted(unique, key=lambda r: (r["recibido_en"], r["id_solicitud"])):
+        campos, op, proc = r["campos"] or [], r["operacion"], r["via"] == "procedimiento"
+        given = {c: r[c] if c in campos else None for c in LIMITS}
+        entry = log[r["id_solicitud"]] = {"id_insertado": None, "filas": 0, "motivo": None, "id_cliente": r["id_cliente"]}
+        if op == "insertar":
+            sets = given if proc else given | {"telefono": None, "direccion": None}
+        elif proc:
+            sets = {c: given[c] for c in ("telefono", "email", "direccion")}
+        else:
+            sets = {c: r[c] for c in ("nombre", "apellido", "email") if c in campos}
+        if proc:
+            hits = [r["id_cliente"]] if r["id_cliente"] in state else []
+        else:
+            hits = [i for i, c in state.items() if r["dni"] is not None and rt(c["dni"]) == rt(r["dni"])]
 
-        op, proc = r["operacion"], r["via"] == "procedimiento"
+        if op != "insertar" and not hits:
+            entry["motivo"] = "inexistente"
+        elif op == "eliminar":
+            entry["motivo"] = "referenciado" if any(i in referenced for i in hits) else None
+        elif any(c in sets and sets[c] is None for c in ("nombre", "apellido")):
+            entry["motivo"] = "nulo"
+        elif op == "insertar" and re.fullmatch("[0-9]{7,9}", sets["dni"] or "") is None:
+            entry["motivo"] = "dni"
+        elif any(v is not None and len(v) > LIMITS[c] for c, v in sets.items()):
+            entry["motivo"] = "largo"
+        elif op == "insertar" and any(nm(c["dni"]) == nm(sets["dni"]) for c in state.values()):
+            entry["motivo"] = "duplicado"
+        entry["bloqueada"] = entry["motivo"] == "referenciado"
+        if entry["motivo"]:
+            continue
+
+        at = r["recibido_en"]
+        entry["filas"] = 1 if op == "insertar" else len(hits)
         if op == "insertar":
-            vals = {c: given(c) for c in ("dni", "nombre", "apellido", "email")}
-            vals["telefono"] = given("telefono") if proc else None
-            vals["direccion"] = given("direccion") if proc else None
-            ok = (vals["dni"] is not None and re.fullmatch(r"[0-9]{7,9}", vals["dni"]) is not None
-                  and vals["nombre"] is not None and vals["apellido"] is not None
-                  and all(vals[c] is None or len(vals[c]) <= LIMITS[c] for c in vals))
-            dup = ok and any(nm(c["dni"]) == nm(vals["dni"]) for c in state.values())
-            if ok and not dup:
-                next_id += 1
-                state[next_id] = {"id_cliente": next_id, **vals}
-                log[r["id_solicitud"]] = {"id_insertado": next_id, "filas": 1}
-            else:
-                log[r["id_solicitud"]] = {"id_insertado": None, "filas": 0}
-        elif op == "modificar" and proc:
-            if not fits(["telefono", "email", "direccion"]):
-                log[r["id_solicitud"]] = {"filas": 0, "ok": False}
-                continue
-            cid = r["id_cliente"]
-            if cid in state:
-                for c in ("telefono", "email", "direccion"):
-                    state[cid][c] = given(c)
-                touched.add(cid)
-            log[r["id_solicitud"]] = {"filas": int(cid in state), "ok": True}
-        elif op == "modificar":
-            bad = ("nombre" in campos and r["nombre"] is None) or ("apellido" in campos and r["apellido"] is None)
-            if bad or not fits(["nombre", "apellido", "email"]):
-                log[r["id_solicitud"]] = {"filas": 0, "ok": False}
-                continue
-            named = rt if trim_updates else str
-            hits = [i for i, c in state.items() if r["dni"] is not None and c["dni"] is not None and named(c["dni"]) == named(r["dni"])]
+            next_id += 1
+            entry["id_insertado"] = next_id
+            state[next_id] = {"id_cliente": next_id, **sets}
+            versions[next_id] = [[at, None, dict(state[next_id])]]
+        elif op == "eliminar":
+            for i in hits:
+                versions[i][-1][1] = at
+                del state[i]
+        else:
             for i in hits:
-                for c in ("nombre", "apellido", "email"):
-                    if c in campos:
-                        state[i][c] = r[c]
                 touched.add(i)
-            log[r["id_solicitud"]] = {"filas": len(hits), "ok": True}
-        elif op == "eliminar" and proc:
-            cid = r["id_cliente"]
-            if cid in state and cid in referenced:
-                log[r["id_solicitud"]] = {"filas": 0, "bloqueada": True, "id_cliente": cid}
-            elif cid in state:
-                del state[cid]
-                log[r["id_solicitud"]] = {"filas": 1, "bloqueada": False, "id_cliente": cid}
-            else:
-                log[r["id_solicitud"]] = {"filas": 0, "bloqueada": False, "id_cliente": cid}
-        elif op == "eliminar":
-            hits = [i for i, c in state.items() if r["dni"] is not None and rt(c["dni"]) == rt(r["dni"])]
-            if any(i in referenced for i in hits):
-                log[r["id_solicitud"]] = {"filas": 0}
-            else:
-                for i in hits:
-                    del state[i]
-                log[r["id_solicitud"]] = {"filas": len(hits)}
-    return state, log, touched
+                if any(state[i][c] != v for c, v in sets.items()):
+                    state[i].update(sets)
+                    versions[i][-1][1] = at
+                    versions[i].append([at, None, dict(state[i])])
+    return state, log, touched, versions
 
 
 def money(x) -> Decimal:

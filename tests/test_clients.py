@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 from tests.sequential import replay_clients, rows
 
 DATASETS = ["sf0.01", "odd"]
+COLUMNS = ("dni", "nombre", "apellido", "telefono", "email", "direccion")
 
 
 def _inputs(d, via=None, op=None):
@@ -29,15 +30,33 @@ def _inputs(d, via=None, op=None):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_apply_client_requests(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    state, _, _ = replay_clients(*_inputs(d))
+    state, _, _, _ = replay_clients(*_inputs(d))
     want = [tuple(c[k] for k in ("id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion")) for c in state.values()]
     assert_same_rows(P.apply_client_requests(spark, d).collect(), want, "apply_client_requests")
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_client_request_log(spark, dataset):
+    d = os.path.join(data_root(), dataset)
+    _, log, _, _ = replay_clients(*_inputs(d))
+    want = [(k, v["motivo"] is None, v["motivo"], v["id_insertado"], v["filas"]) for k, v in log.items()]
+    assert_same_rows(P.client_request_log(spark, d).collect(), want, "client_request_log")
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_client_versions(spark, dataset):
+    d = os.path.join(data_root(), dataset)
+    state, _, _, versions = replay_clients(*_inputs(d))
+    found = P.client_versions(spark, d)
+    want = [(i, n, since, until, *(c[k] for k in COLUMNS)) for i, all_ in versions.items() for n, (since, until, c) in enumerate(all_, 1)]
+    assert_same_rows(found.collect(), want, "client_versions")
+    assert {r.id_cliente for r in found.where("hasta IS NULL").collect()} == set(state)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_insert_clients(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    _, log, _ = replay_clients(*_inputs(d, "procedimiento", "insertar"))
+    _, log, _, _ = replay_clients(*_inputs(d, "procedimiento", "insertar"))
     want = [(k, v["id_insertado"]) for k, v in log.items()]
     assert_same_rows(P.insert_clients(spark, d).collect(), want, "insert_clients")
 
@@ -45,7 +64,7 @@ def test_insert_clients(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_insert_clients_via_view(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    _, log, _ = replay_clients(*_inputs(d, "vista", "insertar"))
+    _, log, _, _ = replay_clients(*_inputs(d, "vista", "insertar"))
     want = [(k, v["id_insertado"]) for k, v in log.items()]
     assert_same_rows(P.insert_clients_via_view(spark, d).collect(), want, "insert_clients_via_view")
 
@@ -53,7 +72,7 @@ def test_insert_clients_via_view(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_update_client_contacts(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    state, _, touched = replay_clients(*_inputs(d, "procedimiento", "modificar"))
+    state, _, touched, _ = replay_clients(*_inputs(d, "procedimiento", "modificar"))
     want = [(i, state[i]["telefono"], state[i]["email"], state[i]["direccion"]) for i in touched]
     assert_same_rows(P.update_client_contacts(spark, d).collect(), want, "update_client_contacts")
 
@@ -61,7 +80,7 @@ def test_update_client_contacts(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_update_clients_via_view(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    state, _, touched = replay_clients(*_inputs(d, "vista", "modificar"), trim_updates=True)
+    state, _, touched, _ = replay_clients(*_inputs(d, "vista", "modificar"))
     want = [(i, state[i]["nombre"], state[i]["apellido"], state[i]["email"]) for i in touched]
     assert_same_rows(P.update_clients_via_view(spark, d).collect(), want, "update_clients_via_view")
 
@@ -69,7 +88,7 @@ def test_update_clients_via_view(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_delete_clients(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    _, log, _ = replay_clients(*_inputs(d, "procedimiento", "eliminar"))
+    _, log, _, _ = replay_clients(*_inputs(d, "procedimiento", "eliminar"))
     want = [(k, v["id_cliente"], v["filas"], v["bloqueada"]) for k, v in log.items()]
     assert_same_rows(P.delete_clients(spark, d).collect(), want, "delete_clients")
 
@@ -77,7 +96,7 @@ def test_delete_clients(spark, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_delete_clients_via_view(spark, dataset):
     d = os.path.join(data_root(), dataset)
-    _, log, _ = replay_clients(*_inputs(d, "vista", "eliminar"))
+    _, log, _, _ = replay_clients(*_inputs(d, "vista", "eliminar"))
     want = [(k, v["filas"]) for k, v in log.items()]
     assert_same_rows(P.delete_clients_via_view(spark, d).collect(), want, "delete_clients_via_view")
 
@@ -114,6 +133,6 @@ def test_insert_client_batch(spark, sf001):
         "telefono": "15" + str(i).zfill(8), "email": f"cliente{i}@mail.com", "direccion": f"Calle {i}",
         "campos": ["dni", "nombre", "apellido", "telefono", "email", "direccion"],
     } for i in range(1, 5001)]
-    _, log, _ = replay_clients(clients, reqs, refs)
+    _, log, _, _ = replay_clients(clients, reqs, refs)
     want = [(k, v["id_insertado"]) for k, v in log.items()]
     assert_same_rows(P.insert_client_batch(spark, sf001).collect(), want, "insert_client_batch")

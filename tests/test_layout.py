@@ -59,7 +59,7 @@ def test_view_lookups_push_filters(spark, sf001):
     L.materialize_client_view(spark, sf001, out_dir=out)
     q = L.lookup_by_dni(spark, out, "20000123")
     plan = q._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "EqualTo(dni" in plan
+    assert "PushedFilters" in plan and "EqualTo(_dni" in plan
     q2 = L.lookup_by_surname(spark, out, "Alando ")
     assert "EqualTo(_ap" in q2._jdf.queryExecution().executedPlan().toString()
     want = duckdb_rows(sf001, "SELECT id_cliente, dni, nombre, apellido FROM cliente WHERE lower(rtrim(apellido, ' ')) = 'alando' "
@@ -73,7 +73,7 @@ def test_refresh_client_view(spark, dataset):
     clients = rows(os.path.join(d, "cliente.parquet"))
     reqs = rows(os.path.join(d, "solicitud_cliente.parquet"))
     refs = {r[0] for r in duckdb_rows(d, "SELECT id_cliente FROM venta UNION SELECT id_cliente FROM turno UNION SELECT id_cliente FROM reparacion")}
-    state, _, _ = replay_clients(clients, reqs, refs)
+    state, _, _, _ = replay_clients(clients, reqs, refs)
     counts = Counter(c["dni"] for c in state.values())
     want = [(c["id_cliente"], c["dni"], c["nombre"], c["apellido"], c["email"]) for c in state.values()
             if c["dni"] is None or counts[c["dni"]] == 1]
@@ -89,11 +89,22 @@ def test_stock_jobs_write_and_match(spark, dataset):
     assert_same_rows(S.release_vehicles(spark, d).collect(), duckdb_rows(d, R.RELEASE_VEHICLES_SQL), "release")
 
 
-def test_client_lookup_paths_agree(spark, sf001):
-    rows_ = L.client_lookup_paths(spark, sf001, dni="20000123").collect()
-    view = sorted(tuple(r)[1:] for r in rows_ if r.camino == "vista")
-    table = sorted(tuple(r)[1:] for r in rows_ if r.camino == "tabla")
-    want = duckdb_rows(sf001, "SELECT id_cliente, nombre, apellido, email FROM cliente WHERE rtrim(dni, ' ') = '20000123' "
-                              "AND dni NOT IN (SELECT dni FROM cliente GROUP BY dni HAVING count(*) > 1)")
-    assert_same_rows(view, want, "view path")
-    assert set(view) <= set(table)
+@pytest.mark.parametrize("dni", ["20000123", "20000123  "])
+def test_client_lookup_paths_agree(spark, sf001, dni):
+    rows_ = L.client_lookup_paths(spark, sf001, dni=dni).collect()
+    view, table = (sorted(tuple(r)[1:] for r in rows_ if r.camino == path) for path in ("vista", "tabla"))
+    assert view == table and len(view) == 1
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_available_vehicles(spark, tmp_path, dataset):
+    d, stored = os.path.join(data_root(), dataset), str(tmp_path / "vehiculo")
+    L.write_table(read_table(spark, d, "vehiculo"), "vehiculo", stored)
+    want = duckdb_rows(d, L.AVAILABLE_VEHICLES_SQL)
+    assert_same_rows(L.available_vehicles(spark, d).collect(), want, "tables")
+    found = L.available_vehicles(spark, d, stored_dir=stored)
+    assert_same_rows(found.collect(), want, "stored copy")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "(estado_norm#" in plan.split("PartitionFilters")[1] and "id_marca" in plan.split("PushedFilters")[1]
+    model = want[0][2]
+    assert_same_rows(L.available_vehicles(spark, d, modelo=model.upper() + " ").collect(), [w for w in want if w[2].strip().lower() == model.strip().lower()], "model")

@@ -83,7 +83,7 @@ def test_stream_requests_per_day(spark, d):
 def test_stream_client_requests(spark, d, snapshot_every):
     got = run_with_restart(spark, S.stream_client_requests, d, "solicitud_cliente", parts=3, snapshot_every=snapshot_every)
     refs = {r[0] for r in duckdb_rows(d, "SELECT id_cliente FROM venta UNION SELECT id_cliente FROM turno UNION SELECT id_cliente FROM reparacion")}
-    state, _, _ = replay_clients(rows(os.path.join(d, "cliente.parquet")), rows(os.path.join(d, "solicitud_cliente.parquet")), refs)
+    state, _, _, _ = replay_clients(rows(os.path.join(d, "cliente.parquet")), rows(os.path.join(d, "solicitud_cliente.parquet")), refs)
     want = [tuple(c[k] for k in ("id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion")) for c in state.values()]
     assert_same_rows(got, want, "stream_client_requests")
 
