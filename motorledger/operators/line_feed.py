@@ -31,6 +31,9 @@ from motorledger.sources.tables import RoundCache, pin
 
 OP_RANK = {"alta": 0, "modificacion": 1, "baja": 2}
 VALUE_COLUMNS = ["parent", "item", "qty", "price"]
+# Why a statement is refused; the first one that holds for any of its lines is reported.
+REASONS = ("vehiculo", "repetida", "valor", "referencia")
+SOLD_VEHICLE, TWICE, BAD_VALUE, BAD_REFERENCE = 1, 2, 3, 4
 END = 2 ** 62  # a lote after every real one, for "after the whole feed" lookups
 
 
@@ -63,7 +66,7 @@ def _valid(spec: LineFeedSpec, qty: Column, price: Column) -> Column:
 class LineFeedResult:
     totals: DataFrame  # every parent: key and final stored total
     lines: DataFrame  # the new line table
-    statements: DataFrame  # lote, operacion, aceptada, motivo
+    statements: DataFrame  # destino, lote, operacion, aceptada, motivo, lineas
     vehicles: DataFrame | None  # the new vehicle table (sales only)
     new_ids: DataFrame | None = None  # ids given to inserted lines (column line)
     line_changes: DataFrame | None = None  # lines inserted or changed, final values
@@ -113,36 +116,11 @@ def apply_line_feed(
         .where(F.col("so.op").isNotNull())
     )
     base_max = next_line_base if next_line_base is not None else (lines.agg(F.max("id_detalle")).first()[0] or 0)
-    parent_ids = parents.select(F.col(pk).alias("parent")).where(F.col("parent").isNotNull()).distinct()
-    item_ids = items.select(F.col(ik).alias("item")).where(F.col("item").isNotNull()).distinct()
 
     def exists(df: DataFrame, col: str, ids: DataFrame, name: str) -> DataFrame:
         hit = ids.withColumnRenamed(ids.columns[0], col).withColumn(name, F.lit(True))
         return df.join(hit, col, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
-    # Static checks of inserts: quantity, price and existing parent and item.
-    alta = ch.where(F.col("operacion") == "alta")
-    alta = exists(exists(alta, "parent", parent_ids, "_p_ok"), "item", item_ids, "_i_ok")
-    alta = pin(alta.withColumn("line_ok", _valid(spec, F.col("qty"), F.col("price")) & F.col("_p_ok") & F.col("_i_ok")))
-    mods = ch.where((F.col("operacion") == "modificacion") & F.col("line").isNotNull())
-    bajas = ch.where((F.col("operacion") == "baja") & F.col("line").isNotNull()).select("so", "line")
-
-    stmt_static = (
-        ch.groupBy("lote", "operacion", "so")
-        .agg(
-            F.count(F.col("line")).alias("_named"),
-            F.countDistinct("line").alias("_named_distinct"),
-        )
-        .join(alta.groupBy("so").agg(F.min(F.col("line_ok").cast("int")).alias("_alta_ok")), "so", "left")
-        .select(
-            "lote", "operacion", "so",
-            F.when(F.col("operacion") == "alta", F.col("_alta_ok") == 1)
-            .when(F.col("operacion") == "modificacion", F.col("_named") == F.col("_named_distinct"))
-            .otherwise(F.lit(True)).alias("static_ok"),
-        )
-    )
-    stmt_static = pin(stmt_static)
-
     # Existing lines the feed names; everything else is untouched until the final sums.
     named_ids = ch.where(F.col("line").isNotNull()).select(F.col("line").alias("id_detalle")).distinct()
     base_lines = lines.select(
@@ -152,6 +130,25 @@ def apply_line_feed(
     rel = pin(base_lines.join(named_ids, "id_detalle", "left_semi").select(
         F.col("id_detalle").alias("line"), *VALUE_COLUMNS))
 
+    # Which parents and items exist is looked up once, for those that the feed or its lines name.
+    def known(table: DataFrame, key: str, column: str) -> DataFrame:
+        named = ch.select(column).unionByName(rel.select(column)).distinct()
+        return pin(table.select(F.col(key).alias(column)).join(named, column, "left_semi").distinct())
+
+    parent_ids, item_ids = known(parents, pk, "parent"), known(items, ik, "item")
+
+    def faults(df: DataFrame) -> DataFrame:
+        """(so, fault) for every line of `df` with a bad value or reference."""
+        seen = exists(exists(df, "parent", parent_ids, "_p_ok"), "item", item_ids, "_i_ok")
+        fault = F.when(~_valid(spec, F.col("qty"), F.col("price")), BAD_VALUE).when(~(F.col("_p_ok") & F.col("_i_ok")), BAD_REFERENCE)
+        return seen.select("so", fault.alias("fault")).where("fault IS NOT NULL")
+
+    alta = pin(ch.where(F.col("operacion") == "alta"))
+    alta_faults = pin(faults(alta))
+    mods = ch.where((F.col("operacion") == "modificacion") & F.col("line").isNotNull())
+    bajas = ch.where((F.col("operacion") == "baja") & F.col("line").isNotNull()).select("so", "line")
+    stmts = pin(ch.select("lote", "operacion", "so").distinct())
+
     initial_states = None
     if spec.guard_vehicles:
         touched_items = alta.select("item").unionByName(rel.select("item")).unionByName(
@@ -207,7 +204,7 @@ def apply_line_feed(
             *[F.coalesce(F.col("l_e_" + c), F.col(c)).alias(c) for c in VALUE_COLUMNS],
         )
         current = cache.hold(current)
-        return new, all_lines, applied, current
+        return new, all_lines, applied, current, mod_live
 
     def vehicle_states(accepted, new, current, queries: DataFrame) -> DataFrame:
         """State of each queried vehicle (item, so, qid) just before its statement."""
@@ -231,24 +228,21 @@ def apply_line_feed(
 
     def acceptance(accepted: DataFrame, cache: RoundCache):
         derived = derive(accepted, cache)
-        new, all_lines, applied, current = derived
-        # Modifications: the result of each named live line must be a valid line.
+        new, all_lines, applied, current, mod_live = derived
+        # Modifications: no live line twice, and the result of each must be a valid line.
+        twice = mod_live.groupBy("so", "line").count().where("count > 1").select("so", F.lit(TWICE).alias("fault"))
         q = mods.join(current.where(F.col("qid") >= 0).select(F.col("qid").alias("cid"), *[F.col(c).alias("c_" + c) for c in VALUE_COLUMNS]), "cid")
-        res = q.select("so", *[F.coalesce(F.col(c), F.col("c_" + c)).alias(c) for c in VALUE_COLUMNS])
-        res = exists(exists(res, "parent", parent_ids, "_p_ok"), "item", item_ids, "_i_ok")
-        mod_bad = res.where(~(_valid(spec, F.col("qty"), F.col("price")) & F.col("_p_ok") & F.col("_i_ok"))).select("so").distinct()
-        bad = mod_bad
+        results = q.select("so", *[F.coalesce(F.col(c), F.col("c_" + c)).alias(c) for c in VALUE_COLUMNS])
+        found = alta_faults.unionByName(faults(results)).unionByName(twice)
         if spec.guard_vehicles:
-            qv = alta.where("line_ok").select("item", "so", F.col("cid").alias("qid"))
-            st = vehicle_states(accepted, new, current, qv)
-            alta_bad = st.where(norm("estado").isin("vendido", "baja")).select("so").distinct()
-            bad = bad.unionByName(alta_bad).distinct()
-        return stmt_static.join(bad.withColumn("_bad", F.lit(True)), "so", "left").select(
-            "lote", "operacion", "so", (F.col("static_ok") & F.col("_bad").isNull()).alias("accepted"),
-            F.when(~F.col("static_ok"), "invalida").when(F.col("_bad").isNotNull(), "rechazada_por_estado").alias("motivo"),
-        ), derived
-
-    accepted = pin(stmt_static.select("lote", "operacion", "so", F.col("static_ok").alias("accepted"), F.lit(None).cast("string").alias("motivo")))
+            st = vehicle_states(accepted, new, current, alta.where("item IS NOT NULL").select("item", "so", F.col("cid").alias("qid")))
+            found = found.unionByName(st.where(norm("estado").isin("vendido", "baja")).select("so", F.lit(SOLD_VEHICLE).alias("fault")))
+        first = found.groupBy("so").agg(F.min("fault").alias("fault"))
+        reason = F.when(F.col("fault").isNotNull(), F.element_at(F.array(*map(F.lit, REASONS)), F.col("fault")))
+        return stmts.join(first, "so", "left").select("lote", "operacion", "so", F.col("fault").isNull().alias("accepted"), reason.alias("motivo")), derived
+
+    refused = alta_faults.select("so").distinct().withColumn("_bad", F.lit(True))
+    accepted = pin(stmts.join(refused, "so", "left").select("lote", "operacion", "so", F.col("_bad").isNull().alias("accepted")))
     previous = RoundCache()
     while True:
         cache = RoundCache()
@@ -263,7 +257,7 @@ def apply_line_feed(
             # The round that confirmed the answer derived everything from that same answer.
             break
 
-    new, all_lines, applied, current = derived
+    new, all_lines, applied, current, _ = derived
     numbered = None
     if provisional:
         numbered = consecutive_ids(new.select("cid", "lote"), ["lote", "cid"], "_id", start=base_max).select(
@@ -312,7 +306,11 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
         F.when(F.col("_t"), F.coalesce(F.col("_s"), F.lit(0))).otherwise(F.col("total")).cast(total_type).alias("total"),
     )
     total_changes = totals.join(flagged.select(pk), pk, "left_semi")
-    statements = accepted.select("lote", "operacion", F.col("accepted").alias("aceptada"), "motivo")
+    # Lines that each accepted statement inserted, updated or removed.
+    affected = new.select("so", "line").unionByName(applied.select("so", "line")).unionByName(
+        all_lines.where("death IS NOT NULL").select(F.col("death").alias("so"), "line")).groupBy("so").agg(F.count("*").alias("lineas"))
+    statements = accepted.join(affected, "so", "left").select(
+        F.lit(spec.destino).alias("destino"), "lote", "operacion", F.col("accepted").alias("aceptada"), "motivo", F.coalesce("lineas", F.lit(0)).alias("lineas"))
     vehicles = None
     vehicle_changes = None
     if vehicle_states is not None:

@@ -49,3 +49,14 @@ def apply_repair_line_changes(spark: SparkSession, tables_dir: str, out_dir: str
     """Repair part-line statements with repair-total upkeep; returns every repair's total."""
     res = repair_line_feed(Tables(spark, tables_dir))
     return _store(spark, res, "apply_repair_line_changes", {"lines": "reparacion_repuesto", "totals": "reparacion_totales"}, out_dir)
+
+
+def line_statement_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What became of every sale-line and repair-line statement: whether it was accepted, the first
+    reason against it, and how many lines it inserted, updated or removed."""
+    t, out = Tables(spark, tables_dir), out_dir or new_output_dir(spark, "line_statement_log")
+    results = [sale_line_feed(t), repair_line_feed(t)]
+    log = write_parquet(results[0].statements.unionByName(results[1].statements), os.path.join(out, "sentencias"))
+    for res in results:
+        res.release()
+    return log

@@ -10,13 +10,14 @@ current result.
 
 Built-in stateful operators do the incremental work where they can (running aggregations,
 de-duplication); the two change feeds apply each micro-batch with the same set-based
-engines as the batch jobs, on the state the previous micro-batch committed.
+engines as the batch jobs, on the state that earlier micro-batches left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from motorledger.operators import line_feed as LF
 from motorledger.operators.lines import distinct_lines
 from motorledger.schema import FEEDS, MONEY, SALE_TOTAL, SUM_MONEY, TABLES
 from motorledger.sources.tables import Tables, checkpoint_root, new_output_dir
-from motorledger.streaming.state import Changelog, VersionedState, compose, since_snapshot
+from motorledger.streaming.state import Changelog
 
 LATE_LIMIT = dt.timedelta(days=10)  # requests and changes arrive at most this late
 LATE_FLAG = dt.timedelta(hours=1)  # a request received later than this counts as late
@@ -157,51 +158,32 @@ def stream_vehicle_status(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # ---- change feeds ----------------------------------------------------------------------------
 
-SNAPSHOT_EVERY = 20  # micro-batches between full snapshots of the client table
-
-
 def stream_client_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           glob: str | None = None, max_files: int = 1, stream_dir: str | None = None,
-                           snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                           glob: str | None = None, max_files: int = 1, stream_dir: str | None = None) -> DataFrame:
     """The client request feed applied micro-batch by micro-batch, in arrival order, with the
     rules of the batch job; returns the client table after the available feed.
 
-    Repeated deliveries are dropped by the stream's own de-duplication state. Each committed
-    micro-batch stores only the clients it inserted or changed and the ids it deleted; every
-    `snapshot_every` micro-batches a full snapshot bounds how many changes a read combines."""
+    Repeated deliveries are dropped by the stream's own de-duplication state. Each micro-batch
+    stores the clients it inserted or changed and the ids it deleted; the client table is the
+    given one with each client's newest change."""
     out = _out(spark, "stream_client_requests", out_dir)
     t = Tables(spark, tables_dir)
-    state = VersionedState(spark, os.path.join(out, "estado"))
+    clients, ids, requests = (Changelog(spark, os.path.join(out, name)) for name in ("cliente", "contador", "solicitudes"))
     reqs = arriving(spark, stream_dir or tables_dir, "solicitud_cliente", glob, max_files).dropDuplicates(["id_solicitud"])
     base = t["cliente"].select(*C.CLIENT_COLUMNS)
 
-    def current() -> tuple[DataFrame, int]:
-        """(client table, next-id base) after the committed micro-batches."""
-        last = state.latest()
-        if last is None:
-            return base, base.agg(F.max("id_cliente")).first()[0] or 0
-        return compose(state, base, "id_cliente", "cliente"), state.read(last, "contador").first()[0]
-
     def handle(df: DataFrame, b: int) -> None:
-        if state.committed(b):
-            return
-        clients, counter = current()
-        res = C.apply_client_feed(clients, df, t["venta"], t["turno"], t["reparacion"], next_id_base=counter)
-        changed = res.changed_ids
-        tables = {
-            "cliente_cambios": res.clients.join(changed, "id_cliente", "left_semi"),
-            "cliente_borrados": changed.join(res.clients.select("id_cliente"), "id_cliente", "left_anti"),
-            "contador": spark.createDataFrame([(counter + res.inserted.count(),)], "contador bigint"),
-            "solicitudes": res.log,
-        }
-        tag = "cambios"
-        if since_snapshot(state) + 1 >= snapshot_every:
-            tables["cliente"] = res.clients
-            tag = "foto"
-        state.write(b, tables, tag)
+        given = ids.read(before=b)
+        top = given.agg(F.max("id_cliente")).first()[0] if given is not None else None
+        top = top or base.agg(F.max("id_cliente")).first()[0] or 0
+        res = C.apply_client_feed(clients.over(base, "id_cliente", before=b), df, t["venta"], t["turno"], t["reparacion"], next_id_base=top)
+        gone = res.changed_ids.join(res.clients.select("id_cliente"), "id_cliente", "left_anti")
+        clients.append_changes(res.clients.join(res.changed_ids, "id_cliente", "left_semi"), gone, b)
+        ids.append(res.inserted.agg(F.max("id_cliente").alias("id_cliente")).where("id_cliente IS NOT NULL"), b)
+        requests.append(res.log, b)
 
     _run(reqs, handle, out)
-    return current()[0].select(*C.CLIENT_COLUMNS)
+    return clients.over(base, "id_cliente")
 
 
 def _ready_lotes(held: DataFrame, clock, final: bool) -> DataFrame:
@@ -224,21 +206,20 @@ LINE_STATE_KEYS = {
     "detalle_venta": "id_detalle", "venta": "id_venta", "vehiculo": "id_vehiculo",
     "reparacion_repuesto": "id_detalle", "reparacion": "id_reparacion",
 }
+COUNTERS = "venta bigint, reparacion bigint, reloj timestamp_ntz"
 
 
 def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        glob: str | None = None, max_files: int = 1, stream_dir: str | None = None,
-                        snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                        glob: str | None = None, max_files: int = 1, stream_dir: str | None = None) -> DataFrame:
     """The sale-line and repair-line change feed applied as it arrives: a statement waits
     until all its changes can have arrived, then statements apply in lote order with the
     rules of the batch jobs. Returns every sale's and repair's total after the feed.
 
-    Each committed micro-batch stores only the lines, totals and vehicle states it changed
-    (and the lines it removed); every `snapshot_every` micro-batches the full tables are
-    stored as a snapshot."""
+    Each micro-batch stores the lines, totals and vehicle states it changed and its statements.
+    Statements still held when the available input ends are applied too, and stored in a folder
+    of that run (`cierres`): the stream goes on holding them, as more of their changes may come."""
     out = _out(spark, "stream_line_changes", out_dir)
     t = Tables(spark, tables_dir)
-    state = VersionedState(spark, os.path.join(out, "estado"))
     changes = arriving(spark, stream_dir or tables_dir, "cambio_linea", glob, max_files).dropDuplicates(["id_cambio"])
     feed_cols = [f.name for f in FEEDS["cambio_linea"].fields]
     base = {
@@ -250,83 +231,51 @@ def stream_line_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "reparacion": t["reparacion"].select("id_reparacion", "total"),
     }
 
-    def load() -> dict[str, DataFrame]:
-        cur = {n: compose(state, base[n], k, n) for n, k in LINE_STATE_KEYS.items()}
-        last = state.latest()
+    def logs(root: str) -> dict[str, Changelog]:
+        return {n: Changelog(spark, os.path.join(root, n)) for n in (*LINE_STATE_KEYS, "contadores", "pendientes", "sentencias")}
+
+    state = logs(os.path.join(out, "estado"))
+
+    def apply(fresh: DataFrame, before: int | None, target: dict[str, Changelog], batch: int) -> None:
+        """Apply what is complete (with no `before`: all that is held) and store the changes in `target`."""
+        cur = {n: state[n].over(base[n], k, before) for n, k in LINE_STATE_KEYS.items()}
+        known = state["contadores"].read(before)
+        last = known.orderBy(F.desc("_batch")).first() if known is not None else None
+        held = state["pendientes"].read(before)
         if last is None:
-            cur["contadores"] = spark.createDataFrame([(
-                base["detalle_venta"].agg(F.max("id_detalle")).first()[0] or 0,
-                base["reparacion_repuesto"].agg(F.max("id_detalle")).first()[0] or 0,
-                None,
-            )], "venta bigint, reparacion bigint, reloj timestamp_ntz")
-            cur["pendientes"] = spark.createDataFrame([], FEEDS["cambio_linea"])
+            tops = [base[n].agg(F.max("id_detalle")).first()[0] or 0 for n in ("detalle_venta", "reparacion_repuesto")]
+            clock = None
         else:
-            cur["contadores"] = state.read(last, "contadores")
-            cur["pendientes"] = state.read(last, "pendientes")
-        return cur
-
-    def apply(cur: dict[str, DataFrame], fresh: DataFrame, final: bool):
-        counters = cur["contadores"].first()
-        clock = counters["reloj"]
-        batch_clock = fresh.agg(F.max("recibido_en")).first()[0]
-        if batch_clock is not None and (clock is None or batch_clock > clock):
-            clock = batch_clock
-        held = cur["pendientes"].unionByName(fresh.select(*feed_cols))
-        ready = _ready_lotes(held, clock, final)
-        now = held.join(ready, "lote", "left_semi")
-        keep = held.join(ready, "lote", "left_anti")
+            tops, clock = [last["venta"], last["reparacion"]], last["reloj"]
+        arrived = fresh.agg(F.max("recibido_en")).first()[0]
+        clock = max((c for c in (clock, arrived) if c is not None), default=None)
+        waiting = fresh.select(*feed_cols)
+        if held is not None and last is not None:
+            waiting = waiting.unionByName(held.where(F.col("_batch") == last["_batch"]).dropDuplicates(["id_cambio"]).select(*feed_cols))
+        ready = _ready_lotes(waiting, clock, final=before is None)
+        now = waiting.join(ready, "lote", "left_semi")
         sale = LF.apply_line_feed(LF.SALES, now, cur["detalle_venta"], cur["venta"], t["vehiculo"], SALE_TOTAL,
-                                  cur["vehiculo"], next_line_base=counters["venta"])
+                                  cur["vehiculo"], next_line_base=tops[0])
         repair = LF.apply_line_feed(LF.REPAIRS, now, cur["reparacion_repuesto"], cur["reparacion"], t["repuesto"], MONEY,
-                                    next_line_base=counters["reparacion"])
-        full = {
-            "detalle_venta": sale.lines, "venta": sale.totals, "vehiculo": sale.vehicles,
-            "reparacion_repuesto": repair.lines, "reparacion": repair.totals,
-        }
-        changed = {
-            "detalle_venta": (sale.line_changes, sale.line_removals),
-            "venta": (sale.total_changes, None),
-            "vehiculo": (sale.vehicle_changes, None),
-            "reparacion_repuesto": (repair.line_changes, repair.line_removals),
-            "reparacion": (repair.total_changes, None),
-        }
-        tables = {
-            "contadores": spark.createDataFrame(
-                [(counters["venta"] + sale.new_ids.count(), counters["reparacion"] + repair.new_ids.count(), clock)],
-                "venta bigint, reparacion bigint, reloj timestamp_ntz"),
-            "pendientes": keep,
-            "sentencias": sale.statements.unionByName(repair.statements),
-        }
-        for name, (rows, removed) in changed.items():
-            key = LINE_STATE_KEYS[name]
-            tables[name + "_cambios"] = rows
-            tables[name + "_borrados"] = removed if removed is not None else spark.createDataFrame([], f"{key} bigint")
-        return tables, full, (sale, repair)
-
-    def handle(df: DataFrame, b: int) -> None:
-        if state.committed(b):
-            return
-        tables, full, results = apply(load(), df, final=False)
-        tag = "cambios"
-        if since_snapshot(state) + 1 >= snapshot_every:
-            tables.update(full)
-            tag = "foto"
-        state.write(b, tables, tag)
-        for r in results:
+                                    next_line_base=tops[1])
+        target["detalle_venta"].append_changes(sale.line_changes, sale.line_removals, batch)
+        target["venta"].append_changes(sale.total_changes, None, batch)
+        target["vehiculo"].append_changes(sale.vehicle_changes, None, batch)
+        target["reparacion_repuesto"].append_changes(repair.line_changes, repair.line_removals, batch)
+        target["reparacion"].append_changes(repair.total_changes, None, batch)
+        target["sentencias"].append(sale.statements.unionByName(repair.statements), batch)
+        target["pendientes"].append(waiting.join(ready, "lote", "left_anti"), batch)
+        counters = (tops[0] + sale.new_ids.count(), tops[1] + repair.new_ids.count(), clock)
+        target["contadores"].append(spark.createDataFrame([counters], COUNTERS), batch)
+        for r in (sale, repair):
             r.release()
 
-    _run(changes, handle, out)
-    # End of the available input: the statements still held are applied to a result folder
-    # of this run only; the committed state keeps holding them for a later restart.
-    cur = load()
-    if not cur["pendientes"].isEmpty():
-        _, full, results = apply(cur, spark.createDataFrame([], FEEDS["cambio_linea"]), final=True)
-        closing = VersionedState(spark, os.path.join(out, "cierres"))
-        version = closing.write(0, {"venta": full["venta"], "reparacion": full["reparacion"]})
-        for r in results:
-            r.release()
-        cur = {n: closing.read(version, n) for n in ("venta", "reparacion")}
-    return cur["venta"].select(F.lit("venta").alias("destino"), F.col("id_venta").alias("id"),
-                               F.col("total").cast(SALE_TOTAL).alias("total")).unionByName(
-        cur["reparacion"].select(F.lit("reparacion").alias("destino"), F.col("id_reparacion").alias("id"),
-                                 F.col("total").cast(SALE_TOTAL).alias("total")))
+    _run(changes, lambda df, b: apply(df, b, state, b), out)
+    closing = logs(os.path.join(out, "cierres", uuid.uuid4().hex))
+    apply(spark.createDataFrame([], FEEDS["cambio_linea"]), None, closing, 0)
+    totals = []
+    for name in ("venta", "reparacion"):
+        key = LINE_STATE_KEYS[name]
+        stored = closing[name].over(state[name].over(base[name], key), key)
+        totals.append(stored.select(F.lit(name).alias("destino"), F.col(key).alias("id"), F.col("total").cast(SALE_TOTAL).alias("total")))
+    return totals[0].unionByName(totals[1])

@@ -1,24 +1,14 @@
-"""Durable, restart-safe outputs for streaming jobs.
+"""What streaming jobs keep between micro-batches: plain Parquet, partitioned by micro-batch.
 
-Structured Streaming keeps source progress and operator state in the query checkpoint. What
-a micro-batch writes must be safe when the same batch runs again after a failure, so writes
-never replace anything:
-
-* A changelog appends each batch's rows tagged with the batch id; readers keep one copy per
-  (batch, key), so a replayed batch adds nothing.
-* Versioned state writes each batch's full result to a new folder and then records a commit
-  row naming it; a batch already committed is skipped, and readers take the newest commit.
+Structured Streaming keeps source progress and operator state in the query checkpoint, and runs
+a micro-batch again if it failed. So a batch only ever reads what earlier batches wrote, and
+adds rows under its own number: a repeated batch adds the same rows again, which readers fold.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,27 +18,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Changelog:
-    """Append-only rows tagged with the micro-batch that produced them."""
+    """Rows tagged with the micro-batch that wrote them. Reads may be limited to batches before one."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.root)
+        # An empty batch leaves a folder without files, which could not be read back.
+        if not df.isEmpty():
+            df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("_batch").parquet(self.root)
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None) -> DataFrame | None:
         if not path_exists(self.spark, self.root):
             return None
-        return self.spark.read.parquet(self.root)
+        rows = self.spark.read.parquet(self.root).withColumn("_batch", F.col("_batch").cast("bigint"))
+        return rows if before is None else rows.where(F.col("_batch") < before)
 
-    def latest(self, keys: list[str]) -> DataFrame | None:
-        """The newest row per key."""
-        df = self.read()
+    def latest(self, keys: list[str], before: int | None = None) -> DataFrame | None:
+        """The newest row per key, by one aggregation."""
+        df = self.read(before)
         if df is None:
             return None
-        w = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
-        return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_batch")
+        others = [c for c in df.columns if c not in (*keys, "_batch")]
+        newest = df.groupBy(*keys).agg(F.max(F.struct("_batch", *others)).alias("_r"))
+        return newest.select(*keys, *[F.col("_r." + c).alias(c) for c in others])
 
     def once_per_batch(self, keys: list[str]) -> DataFrame | None:
         """Every batch's rows once, even if a batch was appended twice."""
@@ -57,82 +51,17 @@ class Changelog:
             return None
         return df.dropDuplicates(["_batch", *keys]).drop("_batch")
 
-
-class VersionedState:
-    """Whole-state versions, one per committed micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.commits = os.path.join(root, "commits")
-
-    def history(self) -> list[tuple[int, str, str | None]]:
-        """Committed versions, oldest first: (batch, folder, tag)."""
-        if not path_exists(self.spark, self.commits):
-            return []
-        rows = (
-            self.spark.read.schema("batch bigint, path string, tag string").option("recursiveFileLookup", "true")
-            .parquet(self.commits).dropDuplicates(["batch"]).collect()
-        )
-        return sorted((r.batch, r.path, r.tag) for r in rows)
-
-    def _commits(self) -> list[tuple[int, str]]:
-        return [(b, p) for b, p, _ in self.history()]
-
-    def committed(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._commits())
-
-    def latest(self) -> str | None:
-        commits = self._commits()
-        return commits[-1][1] if commits else None
-
-    def write(self, batch_id: int, tables: dict[str, DataFrame], tag: str | None = None) -> str:
-        path = os.path.join(self.root, "v", f"{batch_id}-{uuid.uuid4().hex}")
-        schemas = {}
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(os.path.join(path, name))
-            schemas[name] = df.schema.json()
-        # Schemas travel with the version, so empty tables read back with their columns.
-        self.spark.createDataFrame([(json.dumps(schemas),)], "esquemas string").coalesce(1).write.mode(
-            "errorifexists").parquet(os.path.join(path, "_esquemas"))
-        marker = self.spark.createDataFrame([(batch_id, path, tag)], "batch bigint, path string, tag string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(os.path.join(self.commits, f"{batch_id}-{uuid.uuid4().hex}"))
-        return path
-
-    def has(self, version: str, name: str) -> bool:
-        return path_exists(self.spark, os.path.join(version, name))
-
-    def read(self, version: str, name: str) -> DataFrame:
-        schemas = json.loads(self.spark.read.parquet(os.path.join(version, "_esquemas")).first()[0])
-        schema = T.StructType.fromJson(json.loads(schemas[name]))
-        return self.spark.read.schema(schema).parquet(os.path.join(version, name))
-
-
-def compose(state: VersionedState, base: DataFrame, key: str, name: str) -> DataFrame:
-    """Current rows of a keyed table kept as changes: the latest snapshot (or `base`) with
-    every later committed version's `<name>_cambios` rows and `<name>_borrados` keys applied,
-    the newest version winning per key."""
-    history = state.history()
-    snaps = [i for i, (_, path, tag) in enumerate(history) if tag == "foto" and state.has(path, name)]
-    start = snaps[-1] if snaps else -1
-    current = state.read(history[start][1], name) if start >= 0 else base
-    cols = base.columns
-    others = [c for c in cols if c != key]
-    events = None
-    for batch, path, _ in history[start + 1:]:
-        changed = state.read(path, name + "_cambios").select(*cols).withColumn("_borrado", F.lit(False))
-        gone = state.read(path, name + "_borrados").select(key).withColumn("_borrado", F.lit(True))
-        part = changed.unionByName(gone, allowMissingColumns=True).withColumn("_batch", F.lit(batch))
-        events = part if events is None else events.unionByName(part)
-    if events is None:
-        return current.select(*cols)
-    last = events.groupBy(key).agg(F.max(F.struct("_batch", "_borrado", *others)).alias("_e"))
-    kept = current.select(*cols).join(last.select(key), key, "left_anti")
-    return kept.unionByName(last.where(~F.col("_e._borrado")).select(key, *[F.col("_e." + c).alias(c) for c in others]))
-
-
-def since_snapshot(state: VersionedState) -> int:
-    """Committed versions after the latest snapshot."""
-    history = state.history()
-    snaps = [i for i, (_, _, tag) in enumerate(history) if tag == "foto"]
-    return len(history) - (snaps[-1] + 1 if snaps else 0)
+    def append_changes(self, changed: DataFrame, removed: DataFrame | None, batch_id: int) -> None:
+        """Record new and changed rows, and the keys (the only column of `removed`) that went."""
+        rows = changed.withColumn("_borrado", F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.withColumn("_borrado", F.lit(True)), allowMissingColumns=True)
+        self.append(rows, batch_id)
+
+    def over(self, base: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """`base` with the recorded changes applied, the newest per key."""
+        newest = self.latest([key], before)
+        if newest is None:
+            return base
+        kept = base.join(newest.select(key), key, "left_anti").select(*base.columns)
+        return kept.unionByName(newest.where("NOT _borrado").select(*base.columns))

@@ -96,14 +96,16 @@ def money(x) -> Decimal:
     return Decimal(x).quantize(Decimal("0.01"))
 
 
-OP_ORDER = {"alta": 0, "modificacion": 1, "baja": 2}
+OP_NAMES = ("alta", "modificacion", "baja")
+OP_ORDER = {name: i for i, name in enumerate(OP_NAMES)}
 
 
 def replay_lines(destino, lines, parents, items, changes, vehicles=None):
     """Apply line change statements one by one.
 
     lines: {id: {parent, item, qty, price}}; parents: {id: total}; items: set of ids;
-    vehicles: {id: estado} for sales (None for repairs). Returns (totals, lines, vehicles).
+    vehicles: {id: estado} for sales (None for repairs). Returns (totals, lines, vehicles,
+    {(destino, lote, operacion): (accepted, reason, lines affected)}).
     """
     sale = destino == "venta"
     lc, pc, ic = ("id_detalle_venta", "id_venta", "id_vehiculo") if sale else (
@@ -126,49 +128,55 @@ def replay_lines(destino, lines, parents, items, changes, vehicles=None):
             return False
         return (q == 1 and p > 0) if sale else (q > 0 and p >= 0)
 
+    def fault(line):
+        if not valid(line["qty"], line["price"]):
+            return "valor"
+        return None if line["parent"] in parents and line["item"] in items else "referencia"
+
+    log = {}
     for key in sorted(stmts):
         group = sorted(stmts[key], key=lambda c: c["id_cambio"])
-        op = key[1]
+        op, faults, affected = key[1], set(), 0
         if op == 0:
-            ok = all(valid(c["cantidad"], c["precio_unit"]) and c[pc] in parents and c[ic] in items for c in group)
-            if ok and sale:
-                ok = all(nm(vehicles[c[ic]]) not in ("vendido", "baja") for c in group)
-            if ok:
-                for c in group:
+            made = [{"parent": c[pc], "item": c[ic], "qty": c["cantidad"], "price": c["precio_unit"]} for c in group]
+            faults = {fault(line) for line in made}
+            if sale and any(nm(vehicles.get(line["item"])) in ("vendido", "baja") for line in made):
+                faults.add("vehiculo")
+            if faults == {None}:
+                for line in made:
                     next_id += 1
-                    lines[next_id] = {"parent": c[pc], "item": c[ic], "qty": c["cantidad"], "price": c["precio_unit"]}
-                    touched.add(c[pc])
+                    lines[next_id] = line
+                    touched.add(line["parent"])
                     if sale:
-                        vehicles[c[ic]] = "vendido"
+                        vehicles[line["item"]] = "vendido"
+                affected = len(made)
         elif op == 1:
-            named = [c[lc] for c in group if c[lc] is not None]
-            if len(named) != len(set(named)):
-                continue
+            live = [c for c in group if c[lc] in lines]
             results = {}
-            for c in group:
-                if c[lc] is None or c[lc] not in lines:
-                    continue
-                old = lines[c[lc]]
-                new = dict(old)
-                for col, name in (("parent", pc), ("item", ic), ("qty", "cantidad"), ("price", "precio_unit")):
-                    if c[name] is not None:
-                        new[col] = c[name]
-                results[c[lc]] = (old, new)
-            if all(valid(n["qty"], n["price"]) and n["parent"] in parents and n["item"] in items for _, n in results.values()):
-                for lid, (old, new) in results.items():
-                    touched.add(old["parent"])
-                    touched.add(new["parent"])
+            for c in live:
+                given = {"parent": c[pc], "item": c[ic], "qty": c["cantidad"], "price": c["precio_unit"]}
+                results[c[lc]] = lines[c[lc]] | {k: v for k, v in given.items() if v is not None}
+                faults.add(fault(results[c[lc]]))
+            if len(results) < len(live):
+                faults.add("repetida")
+            if faults <= {None}:
+                for lid, new in results.items():
+                    touched |= {lines[lid]["parent"], new["parent"]}
                     lines[lid] = new
+                affected = len(results)
         else:
             for c in group:
-                if c[lc] is not None and c[lc] in lines:
+                if c[lc] in lines:
                     gone = lines.pop(c[lc])
+                    affected += 1
                     touched.add(gone["parent"])
                     if sale and gone["item"] in vehicles and nm(vehicles[gone["item"]]) == "vendido":
                         vehicles[gone["item"]] = "disponible"
+        reason = next((r for r in ("vehiculo", "repetida", "valor", "referencia") if r in faults), None)
+        log[(destino, key[0], OP_NAMES[op])] = (reason is None, reason, affected)
     sums = {}
     for v in lines.values():
         if v["qty"] is not None and v["price"] is not None:
             sums[v["parent"]] = sums.get(v["parent"], Decimal(0)) + v["qty"] * v["price"]
     totals = {p: (sums.get(p, Decimal(0)) if p in touched else t) for p, t in parents.items()}
-    return totals, lines, vehicles
+    return totals, lines, vehicles, log

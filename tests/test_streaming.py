@@ -79,28 +79,26 @@ def test_stream_requests_per_day(spark, d):
     assert_same_rows(got, want, "stream_requests_per_day")
 
 
-@pytest.mark.parametrize("snapshot_every", [20, 2])
-def test_stream_client_requests(spark, d, snapshot_every):
-    got = run_with_restart(spark, S.stream_client_requests, d, "solicitud_cliente", parts=3, snapshot_every=snapshot_every)
+def test_stream_client_requests(spark, d):
+    got = run_with_restart(spark, S.stream_client_requests, d, "solicitud_cliente", parts=3)
     refs = {r[0] for r in duckdb_rows(d, "SELECT id_cliente FROM venta UNION SELECT id_cliente FROM turno UNION SELECT id_cliente FROM reparacion")}
     state, _, _, _ = replay_clients(rows(os.path.join(d, "cliente.parquet")), rows(os.path.join(d, "solicitud_cliente.parquet")), refs)
     want = [tuple(c[k] for k in ("id_cliente", "dni", "nombre", "apellido", "telefono", "email", "direccion")) for c in state.values()]
     assert_same_rows(got, want, "stream_client_requests")
 
 
-@pytest.mark.parametrize("snapshot_every", [20, 2])
-def test_stream_line_changes(spark, d, snapshot_every):
-    got = run_with_restart(spark, S.stream_line_changes, d, "cambio_linea", parts=3, snapshot_every=snapshot_every)
+def test_stream_line_changes(spark, d):
+    got = run_with_restart(spark, S.stream_line_changes, d, "cambio_linea", parts=3)
     ch = rows(os.path.join(d, "cambio_linea.parquet"))
     sale_lines = {r["id_detalle"]: {"parent": r["id_venta"], "item": r["id_vehiculo"], "qty": r["cantidad"], "price": r["precio_unit"]}
                   for r in rows(os.path.join(d, "detalle_venta.parquet"))}
     vehicles = {r["id_vehiculo"]: r["estado"] for r in rows(os.path.join(d, "vehiculo.parquet"))}
     sales = {r["id_venta"]: r["total"] for r in rows(os.path.join(d, "venta.parquet"))}
-    st, _, _ = replay_lines("venta", sale_lines, sales, set(vehicles), ch, vehicles)
+    st, *_ = replay_lines("venta", sale_lines, sales, set(vehicles), ch, vehicles)
     rep_lines = {r["id_detalle"]: {"parent": r["id_reparacion"], "item": r["id_repuesto"], "qty": r["cantidad"], "price": r["precio_unit"]}
                  for r in rows(os.path.join(d, "reparacion_repuesto.parquet"), "SELECT DISTINCT * FROM t")}
     reps = {r["id_reparacion"]: r["total"] for r in rows(os.path.join(d, "reparacion.parquet"))}
     parts_ = {r["id_repuesto"] for r in rows(os.path.join(d, "repuesto.parquet"))}
-    rt, _, _ = replay_lines("reparacion", rep_lines, reps, parts_, ch)
+    rt, *_ = replay_lines("reparacion", rep_lines, reps, parts_, ch)
     want = [("venta", k, v) for k, v in st.items()] + [("reparacion", k, v) for k, v in rt.items()]
     assert_same_rows(got, want, "stream_line_changes")
