@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from motorledger.functions.columns import DNI_PATTERN, norm, valid_plate
 from motorledger.schema import MONEY_LIMITS, STORED_TABLES, TABLES
+from motorledger.sources.tables import pin
 
 VIOLATION_COLUMNS = ["tabla", "regla", "columna", "id_fila"]
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
@@ -218,9 +220,55 @@ def rule_report(
     return _union(parts, spark).distinct()
 
 
-ALL_RULES = [NOT_NULL, LENGTH, PRIMARY_KEY, UNIQUE, FOREIGN_KEY, DNI, YEAR, VIN, PLATE, STATUS, AMOUNT, QUANTITY]
+def key_checks() -> list[tuple[str, str, str]]:
+    """(table, rule, column) of every key, unique column and reference between stored tables. A
+    check's number is its place in this list."""
+    checks = []
+    for name in STORED_TABLES:
+        spec = TABLES[name]
+        checks += [(name, PRIMARY_KEY, spec.key), *((name, UNIQUE, c) for c in spec.unique), *((name, FOREIGN_KEY, fk.column) for fk in spec.foreign_keys)]
+    return checks
+
+
+def tagged_values(df: DataFrame, name: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """(tag, value, id, parent): all values of one table that some check looks at, from one scan. As the
+    parent of a reference a row adds its key with `parent` set."""
+    spec, values = TABLES[name], []
+    for tag, (table, rule, column) in enumerate(checks):
+        references = [fk for fk in TABLES[table].foreign_keys if rule == FOREIGN_KEY and fk.column == column]
+        if table == name:
+            value = norm(column) if rule == UNIQUE else F.col(column).cast("string")
+            entry = F.struct(F.lit(tag).alias("tag"), value.alias("value"), F.col(spec.key).alias("id"), F.lit(False).alias("parent"))
+            values.append(F.when(F.col(column).isNotNull(), entry) if references else entry)
+        if references and references[0].parent == name:
+            key = F.col(references[0].parent_key).cast("string")
+            values.append(F.struct(F.lit(tag).alias("tag"), key.alias("value"), F.lit(None).cast("bigint").alias("id"), F.lit(True).alias("parent")))
+    return df.select(F.explode(F.array_compact(F.array(*values))).alias("v")).select("v.*")
+
+
+def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Violations of all keys, unique columns and references of the stored tables. The values of all
+    checks go through one aggregation, which folds hot values; rows are looked up for bad ones only."""
+    checks = key_checks()
+    values = reduce(DataFrame.unionByName, [tagged_values(tables[name], name, checks) for name in STORED_TABLES])
+    tags = {rule: [i for i, c in enumerate(checks) if c[1] == rule] for rule in (PRIMARY_KEY, UNIQUE, FOREIGN_KEY)}
+    groups = values.groupBy("tag", "value").agg(F.count("*").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi"), F.max("parent").alias("known"))
+    key, unique, reference = (F.col("tag").isin(tags[rule]) for rule in (PRIMARY_KEY, UNIQUE, FOREIGN_KEY))
+    bad = pin(groups.where(
+        (key & ((F.col("n") > 1) | F.col("value").isNull())) | (unique & (F.col("lo") != F.col("hi"))) | (reference & ~F.col("known"))
+    ).select("tag", "value"))
+    keys = bad.where(key).select("tag", F.col("value").cast("bigint").alias("id_fila"))
+    asked = bad.where(~key).select(F.col("tag").alias("_tag"), F.col("value").alias("_value"))
+    rows = values.where(~key & ~F.col("parent")).join(asked, (F.col("tag") == F.col("_tag")) & F.col("value").eqNullSafe(F.col("_value")), "left_semi")
+    table, rule, column = (F.array(*map(F.lit, part))[F.col("tag")] for part in zip(*checks, strict=True))
+    return keys.unionByName(rows.select("tag", F.col("id").alias("id_fila"))).select(
+        table.alias("tabla"), rule.alias("regla"), column.alias("columna"), "id_fila")
 
 
 def audit_integrity(tables: Mapping[str, DataFrame], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every violation of every rule over the ten stored tables."""
-    return rule_report(tables, ALL_RULES, STORED_TABLES, as_of)
+    parts = [key_violations(tables)]
+    for name in STORED_TABLES:
+        literal = [(FOREIGN_KEY, c, ~F.col(c).isin(*allowed)) for c, allowed in TABLES[name].literal_refs]
+        parts.append(row_violations(tables[name], name, row_rules(name, list(ROW_RULES), as_of) + literal))
+    return reduce(DataFrame.unionByName, parts).distinct()

@@ -42,26 +42,19 @@ def headers_with_calc_total(headers: DataFrame, lines: DataFrame, parent_key: st
     return headers.join(sums, parent_key, "left")
 
 
-def refreshed_totals(
-    headers: DataFrame, lines: DataFrame, parent_key: str, affected: DataFrame, total_type
-) -> DataFrame:
-    """(parent_key, total): affected parents are re-summed from their lines (0 when none);
-    every other parent keeps its stored total. Never adds a difference to the old total."""
+def refreshed_totals(headers: DataFrame, lines: DataFrame, parent_key: str, affected: DataFrame, total_type) -> DataFrame:
+    """(parent_key, total) of the affected parents only, re-summed from their lines (0 when none).
+    Never adds a difference to the old total."""
     aff = affected.select(F.col(parent_key)).where(F.col(parent_key).isNotNull()).distinct()
+    known = headers.select(parent_key).join(aff, parent_key, "left_semi")
     sums = line_sums(lines.join(aff, parent_key, "left_semi"), parent_key)
-    flagged = aff.withColumn("_affected", F.lit(True))
-    return (
-        headers.select(parent_key, "total")
-        .join(flagged, parent_key, "left")
-        .join(sums.select(parent_key, "suma"), parent_key, "left")
-        .select(
-            parent_key,
-            F.when(F.col("_affected"), F.coalesce(F.col("suma"), F.lit(0)).cast(total_type))
-            .otherwise(F.col("total"))
-            .cast(total_type)
-            .alias("total"),
-        )
-    )
+    return known.join(sums, parent_key, "left").select(parent_key, F.coalesce("suma", F.lit(0)).cast(total_type).alias("total"))
+
+
+def with_new_totals(headers: DataFrame, refreshed: DataFrame, parent_key: str) -> DataFrame:
+    """(parent_key, total) of every parent: the refreshed total where there is one, else the stored one."""
+    new = refreshed.select(parent_key, F.col("total").alias("_new"))
+    return headers.select(parent_key, "total").join(new, parent_key, "left").select(parent_key, F.coalesce("_new", "total").alias("total"))
 
 
 def money0(c) -> F.Column:

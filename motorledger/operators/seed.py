@@ -10,13 +10,15 @@ as a fixpoint: start from the rows that pass the row rules and references, keep
 key value the first accepted row, reject the later ones, and repeat until nothing changes.
 Each row's outcome depends only on earlier rows, so this is exactly the one-at-a-time
 result; conflicts are rare, so it settles in a couple of rounds. The first-per-key step is an
-aggregation (partial aggregation folds hot values).
+aggregation (partial aggregation folds hot values). Only order, keys and broken rules are kept
+between the rounds; an accepted table is its source without the rejected rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,14 @@ ROW_RULE_ORDER = [I.NOT_NULL, I.LENGTH, I.DNI, I.YEAR, I.VIN, I.PLATE, I.STATUS,
 NULL_KEY = "\u0000"  # stands for NULL so that NULL unique values compare equal
 
 
+SOLD = "vendido"
+
+
 @dataclass
 class LoadedTable:
     name: str
     accepted: DataFrame  # accepted rows, declared columns
+    keys: DataFrame  # the accepted rows' keys, in a column named like the key
     rejected: DataFrame  # tabla, id_fila, regla: first broken rule of each rejected row
     counts: DataFrame  # tabla, aceptadas, rechazadas
 
@@ -51,85 +57,80 @@ def _keys(name: str) -> list[tuple[str, Column]]:
     keys = [(I.PRIMARY_KEY, F.col(spec.key).cast("string"))]
     keys += [(I.UNIQUE, F.coalesce(norm(c), F.lit(NULL_KEY))) for c in spec.unique]
     if name == "detalle_venta":
-        keys.append(("vehiculo_ocupado", F.col("id_vehiculo").cast("string")))
+        keys.append((SOLD, F.col("id_vehiculo").cast("string")))
     return keys
 
 
 def load_table(
-    df: DataFrame, name: str, accepted_parents: dict[str, DataFrame], as_of: dt.datetime,
-    vehicle_states: DataFrame | None = None,
+    df: DataFrame, name: str, parents: dict[str, DataFrame], as_of: dt.datetime, vehicles: DataFrame | None = None,
 ) -> LoadedTable:
+    """Accept or reject every row of a table. `parents` has the accepted keys of earlier tables;
+    `vehicles` the accepted vehicles with the status that sale lines find."""
     spec = TABLES[name]
-    rows = df.select(*spec.names).distinct()
-    rows = rows.withColumn("_ord", F.struct(F.col(spec.key).alias("k"), F.xxhash64(*spec.names).alias("h")))
-    rows = rows.withColumn("_rule", first_broken_row_rule(name, as_of))
+    rows = df.select(*spec.names).distinct().withColumn("_ord", F.struct(F.col(spec.key).alias("k"), F.xxhash64(*spec.names).alias("h")))
     # References must name accepted parent rows; NULL passes (the required-column rule reports it).
-    for i, fk in enumerate(spec.foreign_keys):
-        keys = accepted_parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(
-            f"_fk{i}", F.lit(True))
-        rows = rows.join(keys, fk.column, "left")
-        miss = F.col(fk.column).isNotNull() & F.col(f"_fk{i}").isNull()
-        rows = rows.withColumn("_rule", F.coalesce(F.col("_rule"), F.when(miss, F.lit(I.FOREIGN_KEY)))).drop(f"_fk{i}")
+    checked, orphan, sold = rows, F.lit(False), F.lit(False)
     for column, allowed in spec.literal_refs:
-        miss = F.col(column).isNotNull() & ~F.col(column).isin(*allowed)
-        rows = rows.withColumn("_rule", F.coalesce(F.col("_rule"), F.when(miss, F.lit(I.FOREIGN_KEY))))
-    if name == "detalle_venta" and vehicle_states is not None:
-        blocked = vehicle_states.where(norm("estado").isin("vendido", "baja")).select(
-            F.col("id_vehiculo")).distinct().withColumn("_sold", F.lit(True))
-        rows = rows.join(blocked, "id_vehiculo", "left").withColumn(
-            "_rule", F.coalesce(F.col("_rule"), F.when(F.col("_sold"), F.lit("vendido")))).drop("_sold")
+        orphan = orphan | (F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+    for i, fk in enumerate(spec.foreign_keys):
+        found = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column), F.lit(True).alias(f"_fk{i}"))
+        checked = checked.join(found, fk.column, "left")
+        orphan = orphan | (F.col(fk.column).isNotNull() & F.col(f"_fk{i}").isNull())
+    if vehicles is not None:
+        gone = vehicles.where(norm("estado").isin("vendido", "baja")).select("id_vehiculo", F.lit(True).alias("_gone"))
+        checked, sold = checked.join(gone, "id_vehiculo", "left"), F.col("_gone").isNotNull()
     keys = _keys(name)
-    rows = pin(rows.select("*", *[k.alias(f"_key{i}") for i, (_, k) in enumerate(keys)]))
-
-    base = rows.where(F.col("_rule").isNull())
+    marked = pin(checked.select(
+        "_ord", first_broken_row_rule(name, as_of).alias("_rule"), F.coalesce(orphan, F.lit(False)).alias("_orphan"), sold.alias("_sold"),
+        *[k.alias(f"_key{i}") for i, (_, k) in enumerate(keys)]))
+    base = marked.where("_rule IS NULL AND NOT _orphan AND NOT _sold")
 
     def blocked_by(accepted: DataFrame) -> DataFrame:
         """Rows of `base` whose key or unique value an earlier accepted row already holds."""
-        parts = None
+        parts = []
         for i in range(len(keys)):
             first = accepted.groupBy(f"_key{i}").agg(F.min("_ord").alias("_first"))
-            b = base.join(first, f"_key{i}").where(F.col("_first") < F.col("_ord")).select(
-                "_ord", F.lit(keys[i][0]).alias("_why"))
-            parts = b if parts is None else parts.unionByName(b)
-        return parts.groupBy("_ord").agg(F.min("_why").alias("_why"))
+            parts.append(base.join(first, f"_key{i}").where(F.col("_first") < F.col("_ord")).select("_ord"))
+        return reduce(DataFrame.union, parts).distinct()
 
     accepted = base
-    blocked = blocked_by(base)
+    blocked = pin(blocked_by(base))
     # Usually nothing conflicts and the rows passing the rules are the answer at once.
-    if not blocked.isEmpty():
-        blocked = pin(blocked)
-        while True:
-            nxt = pin(base.join(blocked, "_ord", "left_anti"))
-            nxt_blocked = pin(blocked_by(nxt))
-            changed = nxt_blocked.select("_ord").exceptAll(blocked.select("_ord")).unionByName(
-                blocked.select("_ord").exceptAll(nxt_blocked.select("_ord")))
-            accepted, blocked = nxt, nxt_blocked
-            if changed.isEmpty():
-                break
-    why = base.join(accepted.select("_ord"), "_ord", "left_anti").join(blocked, "_ord", "left")
-    rejected = rows.where(F.col("_rule").isNotNull()).select(
-        F.lit(name).alias("tabla"), F.col(spec.key).alias("id_fila"), F.col("_rule").alias("regla")
-    ).unionByName(why.select(F.lit(name).alias("tabla"), F.col(spec.key).alias("id_fila"),
-                             F.coalesce(F.col("_why"), F.lit(I.UNIQUE)).alias("regla")))
-    counts = (
-        rows.select(F.lit(1).alias("_all"), F.lit(0).alias("_acc"))
-        .unionByName(accepted.select(F.lit(0).alias("_all"), F.lit(1).alias("_acc")))
-        .agg(F.sum("_all").alias("_n"), F.sum("_acc").alias("_a"))
-        .select(F.lit(name).alias("tabla"), F.col("_a").cast("bigint").alias("aceptadas"),
-                (F.col("_n") - F.col("_a")).cast("bigint").alias("rechazadas"))
-    )
-    return LoadedTable(name, accepted.select(*spec.names), rejected, counts)
+    while not blocked.isEmpty():
+        accepted = pin(base.join(blocked, "_ord", "left_anti"))
+        again = pin(blocked_by(accepted))
+        settled = again.exceptAll(blocked).unionByName(blocked.exceptAll(again)).isEmpty()
+        blocked = again
+        if settled:
+            break
+
+    # The first broken rule, judged against the accepted rows before each rejected one.
+    refused = marked.join(accepted.select("_ord"), "_ord", "left_anti")
+    taken: dict[str, Column] = {}
+    for i, (rule, _) in enumerate(keys):
+        asked = refused.select(f"_key{i}").distinct()
+        first = accepted.join(asked, f"_key{i}", "left_semi").groupBy(f"_key{i}").agg(F.min("_ord").alias(f"_first{i}"))
+        refused = refused.join(first, f"_key{i}", "left")
+        taken[rule] = taken.get(rule, F.lit(False)) | F.coalesce(F.col(f"_first{i}") < F.col("_ord"), F.lit(False))
+    reason = F.coalesce(
+        F.when(F.col("_sold") | taken.get(SOLD, F.lit(False)), SOLD), "_rule", F.when(taken[I.PRIMARY_KEY], I.PRIMARY_KEY),
+        F.when(taken.get(I.UNIQUE, F.lit(False)), I.UNIQUE), F.lit(I.FOREIGN_KEY))
+    refused = pin(refused.select("_ord", reason.alias("regla")))
+    n, bad = marked.count(), refused.count()
+    counts = df.sparkSession.createDataFrame([(name, n - bad, bad)], "tabla string, aceptadas bigint, rechazadas bigint")
+    return LoadedTable(
+        name, rows.join(refused, "_ord", "left_anti").select(*spec.names), accepted.select(F.col("_ord.k").alias(spec.key)),
+        refused.select(F.lit(name).alias("tabla"), F.col("_ord.k").alias("id_fila"), "regla"), counts)
 
 
 def seed_load(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(2026, 1, 1)):
     """Load the ten stored tables parents first. Returns (loaded tables by name, counts,
     quarantine), with sold vehicles and refreshed totals applied to the loaded tables."""
     loaded: dict[str, LoadedTable] = {}
-    accepted: dict[str, DataFrame] = {}
     for name in STORED_TABLES:
-        lt = load_table(tables[name], name, accepted, as_of, tables["vehiculo"] if name == "detalle_venta" else None)
-        loaded[name] = lt
-        accepted[name] = lt.accepted
+        vehicles = loaded["vehiculo"].accepted if name == "detalle_venta" else None
+        loaded[name] = load_table(tables[name], name, {n: lt.keys for n, lt in loaded.items()}, as_of, vehicles)
+    accepted = {name: lt.accepted for name, lt in loaded.items()}
     sold = accepted["detalle_venta"].select("id_vehiculo").distinct().withColumn("_sold", F.lit(True))
     v = accepted["vehiculo"]
     accepted["vehiculo"] = v.join(sold, "id_vehiculo", "left").select(
@@ -142,9 +143,5 @@ def seed_load(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(202
             F.sum(F.col("cantidad").cast("decimal(10,0)") * F.col("precio_unit")).alias("_s"))
         accepted[header] = h.join(sums, key, "left").select(
             *[F.coalesce(F.col("_s"), F.col("total")).cast(ttype).alias("total") if c == "total" else F.col(c) for c in h.columns])
-    counts = None
-    quarantine = None
-    for name in STORED_TABLES:
-        counts = loaded[name].counts if counts is None else counts.unionByName(loaded[name].counts)
-        quarantine = loaded[name].rejected if quarantine is None else quarantine.unionByName(loaded[name].rejected)
-    return accepted, counts, quarantine
+    counts = reduce(DataFrame.unionByName, [lt.counts for lt in loaded.values()])
+    return accepted, counts, reduce(DataFrame.unionByName, [lt.rejected for lt in loaded.values()])

@@ -6,13 +6,16 @@ views under their own names; the test suite runs that SQL in DuckDB and compares
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators import lines as L
 from motorledger.operators import reports as R
 from motorledger.operators import stock as S
-from motorledger.sources.tables import Tables
+from motorledger.operators.lines import with_new_totals
+from motorledger.sources.tables import Tables, new_output_dir, write_parquet
 
 # Sale and repair line amounts, shared by the SQL below.
 _SALE_SUMS = "(SELECT id_venta, count(*) AS lineas, sum(cantidad * precio_unit) AS suma FROM detalle_venta GROUP BY id_venta)"
@@ -382,10 +385,12 @@ UNION SELECT 'reparacion', r.id_reparacion FROM reparacion_repuesto r
 """
 
 
-def refresh_sale_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-sum the stored totals of exactly the sales a set of line changes touches."""
-    t = Tables(spark, tables_dir)
-    return S.refresh_sale_totals(t["venta"], t["detalle_venta"], t["cambio_linea"])
+def refresh_sale_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Re-sum the stored totals of exactly the sales a set of line changes touches. Only their new
+    totals are written; returns every sale's total as it is then."""
+    t, out = Tables(spark, tables_dir), out_dir or new_output_dir(spark, "refresh_sale_totals")
+    refreshed = write_parquet(S.refresh_sale_totals(t["venta"], t["detalle_venta"], t["cambio_linea"]), os.path.join(out, "venta_totales"))
+    return with_new_totals(t["venta"], refreshed, "id_venta")
 
 
 REFRESH_SALE_TOTALS_SQL = f"""
@@ -397,10 +402,12 @@ FROM venta v LEFT JOIN {_SALE_SUMS} s USING (id_venta)
 """
 
 
-def refresh_repair_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-sum the stored totals of exactly the repairs a set of part-line changes touches."""
-    t = Tables(spark, tables_dir)
-    return S.refresh_repair_totals(t["reparacion"], t["reparacion_repuesto"], t["cambio_linea"])
+def refresh_repair_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Re-sum the stored totals of exactly the repairs a set of part-line changes touches. Only their
+    new totals are written; returns every repair's total as it is then."""
+    t, out = Tables(spark, tables_dir), out_dir or new_output_dir(spark, "refresh_repair_totals")
+    refreshed = write_parquet(S.refresh_repair_totals(t["reparacion"], t["reparacion_repuesto"], t["cambio_linea"]), os.path.join(out, "reparacion_totales"))
+    return with_new_totals(t["reparacion"], refreshed, "id_reparacion")
 
 
 REFRESH_REPAIR_TOTALS_SQL = f"""
@@ -412,31 +419,3 @@ SELECT r.id_reparacion, CASE WHEN r.id_reparacion IN (SELECT id_reparacion FROM
   THEN CAST(coalesce(s.suma, 0) AS DECIMAL(12,2)) ELSE r.total END total
 FROM reparacion r LEFT JOIN {_REPAIR_SUMS} s USING (id_reparacion)
 """
-
-
-def mark_vehicles_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vehicle found on a sale line becomes sold; the others keep their status."""
-    t = Tables(spark, tables_dir)
-    return S.mark_vehicles_sold(t["vehiculo"], t["detalle_venta"]).select("id_vehiculo", "estado")
-
-
-MARK_VEHICLES_SOLD_SQL = """
-SELECT id_vehiculo, CASE WHEN id_vehiculo IN (SELECT id_vehiculo FROM detalle_venta) THEN 'vendido' ELSE estado END estado
-FROM vehiculo
-"""
-
-
-def release_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sold vehicles whose sale lines the change feed deletes become available again."""
-    t = Tables(spark, tables_dir)
-    gone = S.deleted_sale_lines(t["detalle_venta"], t["cambio_linea"])
-    return S.release_vehicles(t["vehiculo"], gone).select("id_vehiculo", "estado")
-
-
-RELEASE_VEHICLES_SQL = """
-SELECT id_vehiculo, CASE WHEN lower(rtrim(estado, ' ')) = 'vendido' AND id_vehiculo IN (
-    SELECT id_vehiculo FROM detalle_venta WHERE id_detalle IN (
-      SELECT id_detalle_venta FROM cambio_linea WHERE destino = 'venta' AND operacion = 'baja'))
-  THEN 'disponible' ELSE estado END estado
-FROM vehiculo
-"""

@@ -24,3 +24,11 @@ def seed_load(spark: SparkSession, tables_dir: str, as_of=dt.datetime(2026, 1, 1
         write_table(accepted[name], name, os.path.join(out, name))
     write_parquet(quarantine, os.path.join(out, "cuarentena"))
     return write_parquet(counts.coalesce(1), os.path.join(out, "resumen"))
+
+
+def seed_quarantine(spark: SparkSession, tables_dir: str, as_of=dt.datetime(2026, 1, 1), out_dir: str | None = None) -> DataFrame:
+    """The rows that a full load would reject, with the first rule each breaks: the work list for
+    correcting the source before loading."""
+    t = Tables(spark, tables_dir)
+    quarantine = SD.seed_load({n: t[n] for n in STORED_TABLES}, as_of)[2]
+    return write_parquet(quarantine, os.path.join(out_dir or new_output_dir(spark, "seed_quarantine"), "cuarentena"))

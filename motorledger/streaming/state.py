@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
 
 
 class Changelog:
@@ -25,12 +24,10 @@ class Changelog:
         self.root = root
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        # An empty batch leaves a folder without files, which could not be read back.
-        if not df.isEmpty():
-            df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("_batch").parquet(self.root)
+        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("_batch").parquet(self.root)
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        if not path_exists(self.spark, self.root):
+        if not path_exists(self.spark, f"{self.root}/_batch=*"):  # empty batches leave no folder of their own
             return None
         rows = self.spark.read.parquet(self.root).withColumn("_batch", F.col("_batch").cast("bigint"))
         return rows if before is None else rows.where(F.col("_batch") < before)

@@ -4,29 +4,32 @@ from __future__ import annotations
 
 import pytest
 
-from motorledger.plans import generated as GP
 from motorledger.sources import generate as G
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
-    (GP.number_series, GP.NUMBER_SERIES_SQL),
-    (GP.seed_dimensions, GP.SEED_DIMENSIONS_SQL),
-    (GP.generate_clients, GP.GENERATE_CLIENTS_SQL),
-    (GP.generate_client_batch, GP.GENERATE_CLIENT_BATCH_SQL),
-    (GP.generate_vehicles, GP.GENERATE_VEHICLES_SQL),
-    (GP.generate_suppliers, GP.GENERATE_SUPPLIERS_SQL),
-    (GP.generate_parts, GP.GENERATE_PARTS_SQL),
-    (GP.generate_appointments, GP.GENERATE_APPOINTMENTS_SQL),
-    (GP.generate_sales, GP.GENERATE_SALES_SQL),
-    (GP.generate_sale_lines, GP.GENERATE_SALE_LINES_SQL),
-    (GP.generate_repairs, GP.GENERATE_REPAIRS_SQL),
-    (GP.generate_repair_lines, GP.GENERATE_REPAIR_LINES_SQL),
+    (lambda spark: G.number_series(spark, 5000), G.NUMBER_SERIES_SQL),
+    (G.generate_clients, G.GENERATE_CLIENTS_SQL),
+    (G.generate_client_batch, G.GENERATE_CLIENT_BATCH_SQL),
+    (G.generate_vehicles, G.GENERATE_VEHICLES_SQL),
+    (G.generate_suppliers, G.GENERATE_SUPPLIERS_SQL),
+    (G.generate_parts, G.GENERATE_PARTS_SQL),
+    (G.generate_appointments, G.GENERATE_APPOINTMENTS_SQL),
+    (G.generate_sales, G.GENERATE_SALES_SQL),
+    (G.generate_sale_lines, G.GENERATE_SALE_LINES_SQL),
+    (G.generate_repairs, G.GENERATE_REPAIRS_SQL),
+    (G.generate_repair_lines, G.GENERATE_REPAIR_LINES_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_generator_matches_sql(spark, sf0001, job, sql):
-    assert_same_rows(job(spark, sf0001).collect(), duckdb_rows(sf0001, sql), job.__name__)
+@pytest.mark.parametrize("generator,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_generator_matches_sql(spark, sf0001, generator, sql):
+    assert_same_rows(generator(spark).collect(), duckdb_rows(sf0001, sql), generator.__name__)
+
+
+def test_literal_catalogs_match_sql(spark, sf0001):
+    catalogs = {name: df.select(df.columns[0], "nombre").collect() for name, df in G.seed_dimensions(spark, G.DEFAULT_AS_OF).items()}
+    assert_same_rows([(name, *r) for name, found in catalogs.items() for r in found], duckdb_rows(sf0001, G.SEED_DIMENSIONS_SQL), "catalogs")
 
 
 def test_seed_spot_values(spark):

@@ -82,11 +82,9 @@ def test_refresh_client_view(spark, dataset):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_stock_jobs_write_and_match(spark, dataset):
-    from motorledger.plans import reports as R
-
     d = os.path.join(data_root(), dataset)
-    assert_same_rows(S.mark_vehicles_sold(spark, d).collect(), duckdb_rows(d, R.MARK_VEHICLES_SOLD_SQL), "mark")
-    assert_same_rows(S.release_vehicles(spark, d).collect(), duckdb_rows(d, R.RELEASE_VEHICLES_SQL), "release")
+    assert_same_rows(S.mark_vehicles_sold(spark, d).collect(), duckdb_rows(d, S.MARK_VEHICLES_SOLD_SQL), "mark")
+    assert_same_rows(S.release_vehicles(spark, d).collect(), duckdb_rows(d, S.RELEASE_VEHICLES_SQL), "release")
 
 
 @pytest.mark.parametrize("dni", ["20000123", "20000123  "])

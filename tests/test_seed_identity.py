@@ -21,47 +21,57 @@ ROW_RULE_SQL = [
 
 
 def replay_seed(d):
-    bad = {(t, i) for sql in ROW_RULE_SQL for (t, _r, _c, i) in duckdb_rows(d, sql)}
+    """(accepted rows by table and key, quarantine) of loading one row at a time."""
+    broken = {}
+    for sql in ROW_RULE_SQL:
+        for table, rule, _, i in duckdb_rows(d, sql):
+            broken.setdefault((table, i), []).append(rule)
     accepted: dict[str, dict] = {}
-    vehicles = {r["id_vehiculo"]: r["estado"] for r in rows(os.path.join(d, "vehiculo.parquet"))}
-    out = []
+    quarantine = []
     for name in STORED_TABLES:
         spec = TABLES[name]
         table = rows(os.path.join(d, f"{name}.parquet"), "SELECT DISTINCT * FROM t")
-        table.sort(key=lambda r: r[spec.key])
-        acc, seen_keys, held = {}, {c: set() for c in spec.unique}, set()
-        for r in table:
-            ok = (name, r[spec.key]) not in bad and r[spec.key] not in acc
-            for fk in spec.foreign_keys:
-                if r[fk.column] is not None and r[fk.column] not in accepted[fk.parent]:
-                    ok = False
-            for col, allowed in spec.literal_refs:
-                if r[col] is not None and r[col] not in allowed:
-                    ok = False
+        acc, values, held = {}, {c: set() for c in spec.unique}, set()
+        for r in sorted(table, key=lambda r: r[spec.key]):
+            vehicle = accepted["vehiculo"].get(r["id_vehiculo"]) if name == "detalle_venta" else None
+            rules = []
+            if vehicle and (nm(vehicle["estado"]) in ("vendido", "baja") or r["id_vehiculo"] in held):
+                rules.append("vendido")
+            rules += broken.get((name, r[spec.key]), [])
+            rules += ["primary_key"] * (r[spec.key] in acc) + ["unique"] * any(nm(r[c]) in values[c] for c in spec.unique)
+            refs = [r[fk.column] is None or r[fk.column] in accepted[fk.parent] for fk in spec.foreign_keys]
+            refs += [r[column] is None or r[column] in allowed for column, allowed in spec.literal_refs]
+            rules += ["foreign_key"] * (not all(refs))
+            if rules:
+                quarantine.append((name, r[spec.key], rules[0]))
+                continue
+            acc[r[spec.key]] = r
+            held.add(r.get("id_vehiculo"))
             for c in spec.unique:
-                if nm(r[c]) in seen_keys[c]:
-                    ok = False
-            if name == "detalle_venta":
-                if nm(vehicles.get(r["id_vehiculo"])) in ("vendido", "baja") or r["id_vehiculo"] in held:
-                    ok = False
-            if ok:
-                acc[r[spec.key]] = r
-                for c in spec.unique:
-                    seen_keys[c].add(nm(r[c]))
-                if name == "detalle_venta":
-                    held.add(r["id_vehiculo"])
+                values[c].add(nm(r[c]))
         accepted[name] = acc
-        out.append((name, len(acc), len(table) - len(acc)))
-    return out
-
-
-def test_seed_load_counts(spark, sf001):
-    assert_same_rows(seeding.seed_load(spark, sf001).collect(), replay_seed(sf001), "seed_load")
-
-
-def test_seed_load_runs_on_odd_rows(spark, odd_dir):
-    got = seeding.seed_load(spark, odd_dir).collect()
-    assert {r.tabla for r in got} == set(STORED_TABLES)
+    return accepted, quarantine
+
+
+def test_seed_load(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    accepted, quarantine = replay_seed(sf001)
+    want = [(name, len(found), sum(q[0] == name for q in quarantine)) for name, found in accepted.items()]
+    assert_same_rows(seeding.seed_load(spark, sf001, out_dir=out).collect(), want, "counts")
+    assert_same_rows(spark.read.parquet(f"{out}/cuarentena").collect(), quarantine, "quarantine")
+    sold = {r["id_vehiculo"] for r in accepted["detalle_venta"].values()}
+    states = [(i, "vendido" if i in sold else r["estado"]) for i, r in accepted["vehiculo"].items()]
+    assert_same_rows(spark.read.parquet(f"{out}/vehiculo").select("id_vehiculo", "estado").collect(), states, "vehicles")
+    for header, lines in (("venta", "detalle_venta"), ("reparacion", "reparacion_repuesto")):
+        key, sums = f"id_{header}", {}
+        for r in accepted[lines].values():
+            sums[r[key]] = sums.get(r[key], 0) + r["cantidad"] * r["precio_unit"]
+        totals = [(i, sums.get(i, r["total"])) for i, r in accepted[header].items()]
+        assert_same_rows(spark.read.parquet(f"{out}/{header}").select(key, "total").collect(), totals, header)
+
+
+def test_quarantine_of_odd_rows(spark, odd_dir):
+    assert_same_rows(seeding.seed_quarantine(spark, odd_dir).collect(), replay_seed(odd_dir)[1], "seed_quarantine")
 
 
 def union_find_groups(clients):

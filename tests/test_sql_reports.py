@@ -42,8 +42,6 @@ CASES = [
     (RP.affected_parents, RP.AFFECTED_PARENTS_SQL),
     (RP.refresh_sale_totals, RP.REFRESH_SALE_TOTALS_SQL),
     (RP.refresh_repair_totals, RP.REFRESH_REPAIR_TOTALS_SQL),
-    (RP.mark_vehicles_sold, RP.MARK_VEHICLES_SOLD_SQL),
-    (RP.release_vehicles, RP.RELEASE_VEHICLES_SQL),
     (IP.not_null_violations, IP.NOT_NULL_VIOLATIONS_SQL),
     (IP.length_violations, IP.LENGTH_VIOLATIONS_SQL),
     (IP.primary_key_violations, IP.PRIMARY_KEY_VIOLATIONS_SQL),

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from motorledger.plans import reports as R
+from motorledger.plans import stock_jobs
 from motorledger.streaming import jobs as S
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -61,7 +62,7 @@ def test_stream_repair_totals(spark, d):
 
 def test_stream_vehicle_status(spark, d):
     got = run_with_restart(spark, S.stream_vehicle_status, d, "detalle_venta")
-    assert_same_rows(got, duckdb_rows(d, R.MARK_VEHICLES_SOLD_SQL), "stream_vehicle_status")
+    assert_same_rows(got, duckdb_rows(d, stock_jobs.MARK_VEHICLES_SOLD_SQL), "stream_vehicle_status")
 
 
 def test_stream_appointments_per_day(spark, d):
