@@ -183,7 +183,7 @@ def apply_line_feed(
         )
         all_lines = cache.hold(all_lines.join(deaths, "line", "left"))
         alive = (F.col("born").isNull() | (F.col("born") < F.col("so"))) & (F.col("death").isNull() | (F.col("death") > F.col("so")))
-        mod_live = mods.join(all_lines.select("line", "born", "death"), "line").where(alive)
+        mod_live = cache.hold(mods.join(all_lines.select("line", "born", "death"), "line").where(alive))
         applied = mod_live.join(accepted.where("accepted").select("so"), "so", "left_semi")
 
         # Last-value lookups: queries at statement s see events strictly before s.
