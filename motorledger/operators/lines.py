@@ -1,8 +1,9 @@
 """Line items: subtotals, per-parent sums and the computed-total views.
 
 Sales and repairs share one header-and-lines shape; every function here works for both,
-given the parent key. Sums are pre-aggregated per parent before any join, so a parent with a
-huge number of lines is folded by partial aggregation instead of landing whole in one task.
+given the parent key. Sums are pre-aggregated per parent before any join. Sale lines are folded by
+partial aggregation, however many a sale has; repair lines are first dealt by repair to drop
+repeated deliveries, so all lines of one repair meet in one task.
 """
 
 from __future__ import annotations
