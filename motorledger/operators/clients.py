@@ -68,6 +68,14 @@ def _alive_at(birth: Column, death: Column, t: Column) -> Column:
     return _born_before(birth, t) & (death.isNull() | (death > t))
 
 
+def broken_insert_rule() -> Column:
+    """The first rule for new clients that a whole client record breaks: 'nulo', 'dni' or 'largo', as
+    in `prepare_requests`; NULL when there is none. Whether its DNI is taken is not looked at."""
+    too_long = F.exists(F.array(*[F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in CLIENT_LIMITS.items()]), lambda x: x)
+    bad_dni = ~F.coalesce(F.col("dni").rlike(DNI_PATTERN), F.lit(False))
+    return F.when(F.col("nombre").isNull() | F.col("apellido").isNull(), "nulo").when(bad_dni, "dni").when(too_long, "largo")
+
+
 def prepare_requests(requests: DataFrame) -> DataFrame:
     """Drop repeated deliveries and classify each request.
 

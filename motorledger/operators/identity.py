@@ -10,7 +10,7 @@ instead of being expanded into pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.sources.tables import pin
@@ -18,17 +18,21 @@ from motorledger.sources.tables import pin
 MIN_PHONE_DIGITS = 8
 
 
-def client_keys(cliente: DataFrame) -> DataFrame:
-    """(id_cliente, key): the normalized id number, email and phone of each client."""
+def person_keys() -> list[Column]:
+    """The normalized id number, email and phone of a client record, each NULL where it says nothing."""
     d = F.regexp_replace(F.col("dni"), "[^0-9]", "")
     e = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     t = F.regexp_replace(F.col("telefono"), "[^0-9]", "")
-    keys = F.array(
+    return [
         F.when(d != "", F.concat(F.lit("d:"), d)),
         F.when(e != "", F.concat(F.lit("e:"), e)),
         F.when(F.length(t) >= MIN_PHONE_DIGITS, F.concat(F.lit("t:"), t)),
-    )
-    return cliente.select("id_cliente", F.explode(F.array_compact(keys)).alias("key")).distinct()
+    ]
+
+
+def client_keys(cliente: DataFrame) -> DataFrame:
+    """(id_cliente, key): the normalized id number, email and phone of each client."""
+    return cliente.select("id_cliente", F.explode(F.array_compact(F.array(*person_keys()))).alias("key")).distinct()
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.columns import age_in_years, date_lit, norm, rtrim_key, ts_lit
@@ -301,6 +301,46 @@ def appointments_per_day(turno: DataFrame) -> DataFrame:
     )
 
 
+def repairs_after_sale(reparacion: DataFrame, reparacion_repuesto: DataFrame, venta: DataFrame, detalle_venta: DataFrame) -> DataFrame:
+    """Each repair with the latest sale of its vehicle up to the day it began.
+
+    Sales and repairs are first reduced to one row per vehicle and day, so the ordered part is as small
+    as the calendar for any vehicle, and repairs find their sale by vehicle and day."""
+    sold = (
+        detalle_venta.select("id_venta", "id_vehiculo").join(venta.select("id_venta", "fecha", F.col("id_cliente").alias("comprador")), "id_venta")
+        .groupBy("id_vehiculo", F.to_date("fecha").alias("dia")).agg(F.max(F.struct("fecha", "id_venta", "comprador")).alias("venta")))
+    repaired = reparacion.select("id_vehiculo", F.col("fecha_inicio").alias("dia")).distinct()
+    so_far = Window.partitionBy("id_vehiculo").orderBy("dia")
+    latest = repaired.join(sold, ["id_vehiculo", "dia"], "full").withColumn("venta", F.last("venta", ignorenulls=True).over(so_far)).where("venta IS NOT NULL")
+    sums = line_sums(distinct_lines(reparacion_repuesto), "id_reparacion").select("id_reparacion", "suma")
+    return (
+        reparacion.select("id_reparacion", "id_vehiculo", "id_cliente", F.col("fecha_inicio").alias("dia"))
+        .join(latest, ["id_vehiculo", "dia"]).join(sums, "id_reparacion", "left")
+        .select(
+            "id_reparacion", "id_vehiculo", "venta.id_venta", F.datediff("dia", F.to_date("venta.fecha")).alias("dias"),
+            F.coalesce(F.col("id_cliente") == F.col("venta.comprador"), F.lit(False)).alias("mismo_cliente"), money0(F.col("suma")).alias("importe")))
+
+
+def parts_used_together(reparacion_repuesto: DataFrame, least: int) -> DataFrame:
+    """Pairs of parts used in the same `least` or more repairs, with how often one brings the other and
+    how much more often than by chance (lift).
+
+    Parts in fewer repairs than that can be in no pair and go first. Pairs are counted where they are
+    joined, so what is shuffled is bounded by the catalog of parts and not by the repairs."""
+    used = reparacion_repuesto.select("id_reparacion", "id_repuesto").where("id_reparacion IS NOT NULL")
+    repairs = used.agg(F.countDistinct("id_reparacion")).first()[0]
+    used = used.where("id_repuesto IS NOT NULL").distinct()
+    parts = used.groupBy("id_repuesto").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    frequent = used.join(parts, "id_repuesto", "left_semi")
+    a, b = (frequent.select("id_reparacion", F.col("id_repuesto").alias(c)) for c in ("id_a", "id_b"))
+    pairs = a.join(b, "id_reparacion").where("id_a < id_b").groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("reparaciones")).where(F.col("reparaciones") >= least)
+    of_a, of_b = (parts.select(F.col("id_repuesto").alias(c), F.col("n").cast("double").alias(n)) for c, n in (("id_a", "n_a"), ("id_b", "n_b")))
+    both = F.col("reparaciones")
+    return pairs.join(of_a, "id_a").join(of_b, "id_b").select(
+        "id_a", "id_b", "reparaciones", (both / F.col("n_a")).alias("confianza_ab"), (both / F.col("n_b")).alias("confianza_ba"),
+        (both * F.lit(float(repairs)) / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
 def as_date(value) -> dt.date:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)

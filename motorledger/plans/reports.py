@@ -419,3 +419,35 @@ SELECT r.id_reparacion, CASE WHEN r.id_reparacion IN (SELECT id_reparacion FROM
   THEN CAST(coalesce(s.suma, 0) AS DECIMAL(12,2)) ELSE r.total END total
 FROM reparacion r LEFT JOIN {_REPAIR_SUMS} s USING (id_reparacion)
 """
+
+
+def repairs_after_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon sold vehicles come back to the workshop, for whom and at what parts cost: each repair
+    with the latest sale of its vehicle before it."""
+    t = Tables(spark, tables_dir)
+    return R.repairs_after_sale(t["reparacion"], t["reparacion_repuesto"], t["venta"], t["detalle_venta"])
+
+
+REPAIRS_AFTER_SALE_SQL = f"""
+SELECT id_reparacion, id_vehiculo, id_venta, fecha_inicio - fecha::DATE AS dias, mismo_cliente, coalesce(suma, 0) AS importe
+FROM (SELECT r.id_reparacion, r.id_vehiculo, v.id_venta, r.fecha_inicio, v.fecha, coalesce(r.id_cliente = v.id_cliente, false) AS mismo_cliente,
+             row_number() OVER (PARTITION BY r.id_reparacion ORDER BY v.fecha DESC, v.id_venta DESC) AS n
+      FROM reparacion r JOIN detalle_venta d USING (id_vehiculo) JOIN venta v ON v.id_venta = d.id_venta AND v.fecha::DATE <= r.fecha_inicio)
+LEFT JOIN {_REPAIR_SUMS} s USING (id_reparacion) WHERE n = 1
+"""
+
+
+def parts_used_together(spark: SparkSession, tables_dir: str, minimo: int = 2) -> DataFrame:
+    """Spare parts used in the same repairs, as a basis for service kits."""
+    return R.parts_used_together(Tables(spark, tables_dir)["reparacion_repuesto"], minimo)
+
+
+PARTS_USED_TOGETHER_SQL = """
+WITH used AS (SELECT DISTINCT id_reparacion, id_repuesto FROM reparacion_repuesto WHERE id_reparacion IS NOT NULL),
+     parts AS (SELECT id_repuesto, count(*) AS n FROM used GROUP BY id_repuesto)
+SELECT a.id_repuesto AS id_a, b.id_repuesto AS id_b, count(*) AS reparaciones, count(*) / any_value(p.n) AS confianza_ab,
+       count(*) / any_value(q.n) AS confianza_ba, count(*) * (SELECT count(DISTINCT id_reparacion) FROM used) / (any_value(p.n) * any_value(q.n)) AS lift
+FROM used a JOIN used b ON a.id_reparacion = b.id_reparacion AND a.id_repuesto < b.id_repuesto
+JOIN parts p ON p.id_repuesto = a.id_repuesto JOIN parts q ON q.id_repuesto = b.id_repuesto
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -222,7 +222,7 @@ STORED_TABLES = (
 # below 10^12 for the sale total, which is decimal(14,2).
 MONEY_LIMITS = {12: 10 ** 10, 14: 10 ** 12}
 
-# Change feeds, read as they arrive.
+# Change feeds and the client records of another branch, read as they arrive.
 FEEDS: dict[str, T.StructType] = {
     "solicitud_cliente": T.StructType([
         T.StructField("id_solicitud", LONG), T.StructField("solicitado_en", TS),
@@ -239,6 +239,11 @@ FEEDS: dict[str, T.StructType] = {
         T.StructField("id_reparacion", LONG), T.StructField("id_repuesto", LONG),
         T.StructField("cantidad", INT), T.StructField("precio_unit", MONEY),
     ]),
+    "cliente_sucursal": T.StructType([
+        T.StructField("id_registro", LONG), T.StructField("dni", STR), T.StructField("nombre", STR),
+        T.StructField("apellido", STR), T.StructField("telefono", STR), T.StructField("email", STR),
+        T.StructField("direccion", STR),
+    ]),
 }
 
 # Client columns and their character limits, as the client procedures and view accept them.

@@ -30,6 +30,8 @@ CASES = [
     (RP.vehicle_service_history, RP.VEHICLE_SERVICE_HISTORY_SQL),
     (RP.part_usage, RP.PART_USAGE_SQL),
     (RP.supplier_parts_by_month, RP.SUPPLIER_PARTS_BY_MONTH_SQL),
+    (RP.repairs_after_sale, RP.REPAIRS_AFTER_SALE_SQL),
+    (RP.parts_used_together, RP.PARTS_USED_TOGETHER_SQL),
     (layout.client_view_by_surname, layout.CLIENT_VIEW_BY_SURNAME_SQL),
     (RP.seller_sales_summary, RP.SELLER_SALES_SUMMARY_SQL),
     (RP.mechanic_workload, RP.MECHANIC_WORKLOAD_SQL),
