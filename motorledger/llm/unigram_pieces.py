@@ -4,7 +4,8 @@ The pieces sit in a double-array trie over UTF-8 bytes. Viterbi finds the segmen
 highest sum of log scores; characters that no piece covers become byte pieces. Spaces are
 written as the marker U+2581, with one more in front of the text, and decoding turns markers
 back, so it restores any text that holds no such marker itself. As no piece reaches from a word
-into the next marker, a text is encoded word by word and each worker remembers what it has seen.
+into the next marker, a text is encoded word by word. A worker takes the words that are new to it
+together: one array step extends the paths of thousands of words by a byte, and it remembers the results.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from motorledger.llm.common import Memo, read_corpus, text_or_empty, tokenizer_file
+from motorledger.llm.common import read_corpus, text_or_empty, tokenizer_file
 
 MARKER = "▁"
 WORDS = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+").findall
-ROWS = 250
-ENCODED = "struct<piece_ids:array<int>,n_pieces:long,log_score:double,round_trip:boolean>"
+#: Texts encoded together: at most this many, and no more once they hold this many characters.
+ROWS, CHARACTERS = 250, 1_000_000
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
+#: Words extended together, and the most bytes that one of them may have; longer ones go alone.
+ABREAST, LONGEST = 1 << 14, 64
+ENCODED = "struct<piece_ids:array<int>,n_pieces:long,log_score:double>"
 
 
 class DoubleArrayTrie:
@@ -78,12 +84,12 @@ class UnigramModel:
         self.trie = DoubleArrayTrie({file.id_to_piece(i).encode(): i for i in plain})
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.raw = np.array([raw.get(i, file.id_to_piece(i).replace(MARKER, " ").encode()) for i in ids], dtype=object)
-        self._words = Memo(self._word, 150_000)
-        self._plain = Memo(lambda word: self._word(MARKER + word), 150_000)
-
-    def _word(self, word: str) -> tuple[bytes, float]:
-        ids, score = self.segment(word)
-        return np.array(ids, "<i4").tobytes(), score
+        self._known: dict[str, tuple[bytes, float]] = {}
+        # The trie as arrays, with room behind it for a step by any byte.
+        self._base, self._value = np.array(self.trie.base, "i4"), np.array(self.trie.value, "i4")
+        self._check = np.array(self.trie.check + [-1] * 257, "i4")
+        self._scores = np.array(self.score)
+        self._byte_ids = np.array([self.bytes.get(b, 0) for b in range(256)], "i4")
 
     def segment(self, word: str) -> tuple[list[int], float]:
         """Viterbi over one string: the piece ids and their summed score."""
@@ -111,14 +117,77 @@ class UnigramModel:
             n = start
         return ids[::-1], best[-1]
 
-    def encode(self, text: str) -> tuple[np.ndarray, float]:
-        if not text:
-            return np.empty(0, "<i4"), 0.0
-        if "  " in text or text[0] == " " or MARKER in text:  # markers in a row belong together
-            parts = [self._words[w] for w in WORDS(MARKER + text.replace(" ", MARKER))]
-        else:
-            parts = [self._plain[w] for w in text.split(" ")]
-        return np.frombuffer(b"".join(p for p, _ in parts), "<i4"), math.fsum(s for _, s in parts)
+    def segment_all(self, words: list[str]) -> list[tuple[bytes, float]]:
+        """`segment` for many strings at once; ids come as little-endian 32-bit integers."""
+        data = [word.encode() for word in words]
+        order = sorted(range(len(data)), key=lambda i: -len(data[i]))
+        long = sum(len(d) > LONGEST for d in data)
+        found: list = [None] * len(data)
+        for i in order[:long]:
+            ids, score = self.segment(words[i])
+            found[i] = np.array(ids, "<i4").tobytes(), score
+        for at in range(long, len(order), ABREAST):
+            block = order[at:at + ABREAST]
+            for i, result in zip(block, self._abreast([data[i] for i in block]), strict=True):
+                found[i] = result
+        return found
+
+    def _abreast(self, data: list[bytes]) -> list[tuple[bytes, float]]:
+        """Viterbi over strings in order of falling length. Row p of each table is for the paths that
+        end before byte p. Pieces hold whole characters, so only byte pieces can end inside one."""
+        sizes = np.array([len(d) for d in data])
+        n, width = len(data), len(data[0])
+        text = np.frombuffer(b"".join(d.ljust(width, b"\xff") for d in data), "u1").reshape(n, width).T.astype("i4")
+        best = np.full((width + 1, n), -np.inf)
+        best[0] = 0.0
+        piece, back = np.zeros((width + 1, n), "i4"), np.zeros((width + 1, n), "i4")
+
+        def offer(end: int, which: np.ndarray, score: np.ndarray, ids: np.ndarray, start: int) -> None:
+            better = score > best[end, which]
+            which = which[better]
+            best[end, which], piece[end, which], back[end, which] = score[better], ids[better], start
+
+        for start in range(width):
+            live = np.arange(np.count_nonzero(sizes > start))
+            which, node = live, np.zeros(len(live), "i4")
+            for end in range(start + 1, width + 1):
+                step = self._base[node] + text[end - 1, which] + 1
+                inside = self._check[step] == node
+                which, node = which[inside], step[inside]
+                if not len(which):
+                    break
+                ids = self._value[node]
+                whole = ids >= 0
+                offer(end, which[whole], best[start, which[whole]] + self._scores[ids[whole]], ids[whole], start)
+            offer(start + 1, live, best[start, live] + self.byte_score, self._byte_ids[text[start, live]], start)
+        rounds, which, end = [], np.arange(n)[sizes > 0], sizes[sizes > 0]
+        while len(which):  # from the ends back, one piece of every string a round
+            rounds.append((which, piece[end, which]))
+            end = back[end, which]
+            which, end = which[end > 0], end[end > 0]
+        owners = np.concatenate([w for w, _ in reversed(rounds)] or [np.zeros(0, int)])
+        ids = np.concatenate([p for _, p in reversed(rounds)] or [np.zeros(0, "i4")])
+        flat = ids[np.argsort(owners, kind="stable")].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owners, minlength=n))).tolist()
+        return [(flat[a:b], score) for a, b, score in zip([0, *ends], ends, best[sizes, np.arange(n)].tolist())]
+
+    def encode_all(self, texts: list[str]) -> list[tuple[np.ndarray, float]]:
+        """The piece ids and the summed score of each text."""
+        split = []
+        for text in texts:
+            if "  " in text or text[:1] == " " or MARKER in text:  # markers in a row belong together
+                split.append(WORDS(MARKER + text.replace(" ", MARKER)))
+            else:  # such words are remembered without their marker
+                split.append(text.split(" ") if text else [])
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = [w for w in set().union(*split) if w not in self._known]
+        self._known.update(zip(new, self.segment_all([w if w[:1] == MARKER else MARKER + w for w in new]), strict=True))
+        out = []
+        for words in split:
+            parts = [self._known[w] for w in words]
+            out.append((np.frombuffer(b"".join([p for p, _ in parts]), "<i4"), math.fsum([s for _, s in parts])))
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(self.raw[ids]).decode("utf-8", "replace")[1:]
@@ -130,29 +199,53 @@ def worker_model(path: str) -> UnigramModel:
     return UnigramModel(path)
 
 
+def groups(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups of bounded size; a text is never cut."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if len(group) == ROWS or held >= CHARACTERS:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def encode_pieces(docs: DataFrame, text_col: str, path: str) -> DataFrame:
-    """`docs` with piece_ids, n_pieces, log_score (natural log) and round_trip, whether decoding
-    the ids gives back the text. Null and empty texts have no pieces. Columns of `docs` with one
-    of these names are replaced."""
+    """`docs` with piece_ids, n_pieces and log_score (natural log). Null and empty texts have no
+    pieces. Columns of `docs` with one of these names are replaced."""
 
     @F.pandas_udf(ENCODED)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = worker_model(path)
         for batch in batches:
-            for at in range(0, len(batch), ROWS):  # a batch's ids take many times its text's room
-                texts = batch.iloc[at:at + ROWS]
-                found = [model.encode(t) for t in texts]
-                yield pd.DataFrame({
-                    "piece_ids": [ids for ids, _ in found], "n_pieces": [len(ids) for ids, _ in found], "log_score": [s for _, s in found],
-                    "round_trip": [model.decode(ids) == t for (ids, _), t in zip(found, texts, strict=True)],
-                })
-
-    made = ("piece_ids", "n_pieces", "log_score", "round_trip")
+            for texts in groups(batch.tolist()):  # a batch's ids take many times its text's room
+                found = model.encode_all(texts)
+                yield pd.DataFrame({"piece_ids": [ids for ids, _ in found], "n_pieces": [len(ids) for ids, _ in found], "log_score": [s for _, s in found]})
+
+    made = ("piece_ids", "n_pieces", "log_score")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in made]
     return docs.select(*kept, encoded(text_or_empty(text_col)).alias("_encoded")).select(*kept, "_encoded.*")
 
 
+def decode_pieces(encoded: DataFrame, ids_col: str, path: str, text_col: str = "text") -> DataFrame:
+    """`encoded` with the texts that its piece ids stand for in `text_col`, which is replaced if there.
+    No ids, or null, give an empty text; bytes that form no character give U+FFFD."""
+
+    @F.pandas_udf("string")
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = worker_model(path)
+        for batch in batches:
+            yield pd.Series([model.decode(ids) if ids is not None and len(ids) else "" for ids in batch], dtype=object)
+
+    return encoded.withColumn(text_col, decoded(ids_col))
+
+
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of every document: doc_id, piece_ids, n_pieces, log_score, round_trip."""
+    """The pieces of every document: doc_id, piece_ids, n_pieces, log_score and round_trip, whether
+    decoding the ids gives back the text."""
+    path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, "text", tokenizer_file("piece_bpe_32k.model", tokenizer_dir)).drop("text")
+    back = decode_pieces(encode_pieces(docs, "text", path), "piece_ids", path, "_decoded")
+    return back.select("doc_id", "piece_ids", "n_pieces", "log_score", (F.col("_decoded") == text_or_empty("text")).alias("round_trip"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from motorledger.llm.common import tokenizer_file
 from motorledger.llm.packing import binary_pieces, cut_texts, pack_documents, piece_rows, with_checksums
 from motorledger.llm.token_counts import count_tokens
-from motorledger.llm.unigram_pieces import UnigramModel, encode_pieces
+from motorledger.llm.unigram_pieces import ABREAST, LONGEST, UnigramModel, decode_pieces, encode_pieces
 
 
 def test_counts_equal_the_library(odd_docs):
@@ -49,8 +50,8 @@ def test_binary_pieces():
 
 def test_texts_survive_pieces(odd_docs, no_docs):
     path = tokenizer_file("piece_bpe_32k.model")
-    rows = encode_pieces(odd_docs, "text", path).collect()
-    assert all(r.round_trip and len(r.piece_ids) == r.n_pieces for r in rows)
+    rows = decode_pieces(encode_pieces(odd_docs, "text", path), "piece_ids", path, "decoded").collect()
+    assert all(r.decoded == (r.text or "") and len(r.piece_ids) == r.n_pieces for r in rows)
     assert Counter(r.n_pieces == 0 for r in rows)[True] == 3
     assert encode_pieces(no_docs, "text", path).count() == count_tokens(no_docs, "text", tokenizer_file("byte_bpe_50k.json")).count() == 0
 
@@ -66,3 +67,14 @@ def test_viterbi_finds_the_best_segmentation():
 
     for word in ("▁testing", "▁brown", "▁segments", "▁naïve"):
         assert abs(model.segment(word)[1] - best(word)) < 1e-9
+
+
+def test_words_taken_together_are_segmented_as_alone():
+    """Made-up words of letters, accents, signs and symbols that no piece covers."""
+    model, rng = UnigramModel(tokenizer_file("piece_bpe_32k.model")), random.Random(3)
+    signs = ["a", "e", "n", "t", "th", "ing", "tion", "ó", "ñ", "ß", "漢", "🙂", "\x00", "\n", ".", "7", "\u0301"]
+    words = ["▁", "▁▁▁", "▁" + "x" * LONGEST, "▁" + "long🙂" * 300, *("▁" + "".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(ABREAST + 500))]
+    for word, (ids, score) in zip(words, model.segment_all(words), strict=True):
+        alone, expected = model.segment(word)
+        assert np.frombuffer(ids, "<i4").tolist() == alone and abs(score - expected) < 1e-6, word
+    assert model.segment_all([]) == []
