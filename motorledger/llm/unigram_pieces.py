@@ -67,6 +67,12 @@ class DoubleArrayTrie:
                 waiting.append((prefix + bytes([b]), base + b + 1))
 
 
+def piece_bytes(file: SentencePieceProcessor) -> list[bytes]:
+    """The text of each piece as bytes, markers as spaces."""
+    pieces = [(file.id_to_piece(i), file.is_byte(i)) for i in range(file.get_piece_size())]
+    return [bytes([int(p[3:5], 16)]) if is_byte else p.replace(MARKER, " ").encode() for p, is_byte in pieces]
+
+
 class UnigramModel:
     """Pieces and log scores of a vocabulary file. Files made by merging hold ranks for scores;
     those become log scores by Zipf's law."""
@@ -82,8 +88,6 @@ class UnigramModel:
         self.score = [scores.get(i, 0.0) for i in ids]
         self.byte_score = min(scores.values()) - 10
         self.trie = DoubleArrayTrie({file.id_to_piece(i).encode(): i for i in plain})
-        raw = {i: bytes([b]) for b, i in self.bytes.items()}
-        self.raw = np.array([raw.get(i, file.id_to_piece(i).replace(MARKER, " ").encode()) for i in ids], dtype=object)
         self._known: dict[str, tuple[bytes, float]] = {}
         # The trie as arrays, with room behind it for a step by any byte.
         self._base, self._value = np.array(self.trie.base, "i4"), np.array(self.trie.value, "i4")
@@ -189,9 +193,6 @@ class UnigramModel:
             out.append((np.frombuffer(b"".join([p for p, _ in parts]), "<i4"), math.fsum([s for _, s in parts])))
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(self.raw[ids]).decode("utf-8", "replace")[1:]
-
 
 @lru_cache(maxsize=1)
 def worker_model(path: str) -> UnigramModel:
@@ -231,15 +232,12 @@ def encode_pieces(docs: DataFrame, text_col: str, path: str) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, ids_col: str, path: str, text_col: str = "text") -> DataFrame:
     """`encoded` with the texts that its piece ids stand for in `text_col`, which is replaced if there.
-    No ids, or null, give an empty text; bytes that form no character give U+FFFD."""
-
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = worker_model(path)
-        for batch in batches:
-            yield pd.Series([model.decode(ids) if ids is not None and len(ids) else "" for ids in batch], dtype=object)
-
-    return encoded.withColumn(text_col, decoded(ids_col))
+    No ids, or null, give an empty text; bytes that form no character give U+FFFD. The bytes of the
+    pieces, as large as the vocabulary, are a constant of the plan, so decoding needs no Python worker."""
+    table = F.split(F.lit(",".join(b.hex() for b in piece_bytes(SentencePieceProcessor(model_file=path)))), ",")
+    joined = F.unhex(F.array_join(F.transform(ids_col, lambda i: F.get(table, i)), ""))
+    text = F.substring(F.make_valid_utf8(joined.cast("string")), 2, 2**31 - 1)  # without the first marker's space
+    return encoded.withColumn(text_col, F.coalesce(text, F.lit("")))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
