@@ -1,10 +1,14 @@
 """Log probabilities of texts under a context-tree weighting model, beside a word-count model.
 
 The model predicts each byte bit by bit from the bytes before it. Every context of up to six
-bytes has, for each bit decision, a Krichevsky-Trofimov estimate; weighting mixes the estimates
-of all depths in proportion to how well each depth would have coded the training text. Counts
-come from all training texts. Contexts with at least 1/65536 of the training bytes get a node
-of their own, which bounds the tree; the others of a parent share one node.
+bytes that the training texts hold is a node of the tree, and has for each bit decision a
+Krichevsky-Trofimov estimate; weighting mixes the estimates of all depths in proportion to how
+well each depth would have coded the training texts.
+
+The tree grows with the texts, so it is never in one place. Texts are dealt into blocks. A block
+sends each distinct run of bytes, and each distinct word, once, packed by buckets; a bucket holds
+whole subtrees, those below some two-byte contexts, and answers with one number for each run sent.
+Only the nodes of contexts shorter than two bytes, 257 at most, pass through the driver.
 """
 
 from __future__ import annotations
@@ -16,210 +20,336 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.llm.common import LOWER, UPPER, fold_of, pin, read_corpus, text_or_empty
+from motorledger.llm.common import fold_of, pin, read_corpus, text_or_empty
+
+DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 6
+ROOT = 2  # length of the contexts whose subtrees are kept whole
+END = b"\xff"  # ends every text; no UTF-8 text holds this byte
+BLOCK = 12 << 20  # bytes of text in a block, about
+STEP = 1 << 20
+PAD = 7
+RUNS, WORDS = 0, 1
+HALF = np.log(0.5)
+#: Bytes that part words, END among them.
+PARTS = np.isin(np.arange(256), [*range(9, 14), 32, 255])
+#: A word's hash is the sum of a random number for each byte times a power of FACTOR for its place.
+FACTOR = 0x9E3779B97F4A7C15
+BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
+SENT = "kind int, bucket int, block int, keys binary, n binary"
+ANSWERS = "kind int, bucket int, block int, answer binary, tokens long, distinct long"
 
-DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 7
-NODE_SHARE = 2.0**-16
-#: Words with this share of all tokens, 100,000 at most, are looked up without a shuffle.
-WORD_SHARE = 1e-5
-END = ""  # the token that ends every text; no word is empty
-SLICE = 1 << 21
-SCORED = "struct<bytes:long,score:double,n_tokens:long,n_known:long,logs:double,rare:array<string>>"
+
+def lowered(texts: pd.Series) -> list[bytes]:
+    return [t.encode("utf-8", "replace").lower() for t in texts]  # on bytes only A to Z change
+
+
+def runs_of(texts: list[bytes]) -> np.ndarray:
+    """Of the texts laid out one after another, each after PAD zero bytes and before END: every
+    byte, lowest, with its context as one number, the nearest byte of the context highest."""
+    joined = bytes(PAD) + b"".join(bytes(PAD) + t + END for t in texts)
+    windows = np.ndarray(len(joined) - PAD, "<u8", joined, 0, (1,))  # each byte with the seven before it
+    return (windows & np.uint64(0x00FFFFFFFFFFFF00) | windows >> np.uint64(56)).view(np.int64)
+
+
+def own_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Which places of the layout belong to a text or its end, and where each text's part starts."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + PAD + 1
+    starts = np.cumsum(sizes) - sizes
+    own = np.ones(sizes.sum(), bool)
+    own[(starts[:, None] + np.arange(PAD)).ravel()] = False
+    return own, starts
 
 
-def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts in one array, each after DEPTH zero bytes; the positions of their own bytes; and
-    where each text begins among those."""
-    joined = np.frombuffer(b"".join(bytes(DEPTH) + t for t in texts), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    own = np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
-    return joined, own, np.concatenate(([0], np.cumsum(sizes)))
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, their summed counts, and the place of every given key among them."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64), place
+
+
+def tally(keys: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs outside the held-out texts. One plain
+    sort: it is several times faster here than sorting places or hashing."""
+    ordered = np.sort(keys << 1 | held_out)
+    first = np.flatnonzero(np.diff(ordered >> 1, prepend=-1))
+    return ordered[first] >> 1, np.add.reduceat(1 - (ordered & 1), first)
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 63-bit hash of every word, text by text, and the number of words in each text. Among a
+    hundred million words, two share a hash with odds of about 1 to 2,000."""
+    hashes, sizes = [np.zeros(0, np.int64)], []
+    for group in slices(texts):
+        joined = np.frombuffer(END + b"".join(t + END for t in group), np.uint8)
+        part = PARTS[joined]
+        starts = np.flatnonzero(part[:-1] & ~part[1:]) + 1
+        ends = np.flatnonzero(~part[:-1] & part[1:]) + 1
+        powers, inverse = (np.cumprod(np.full(len(joined), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+        sums = np.cumsum(BYTE_HASHES[joined] * powers)
+        hashes.append((((sums[ends - 1] - sums[starts - 1]) * inverse[starts]) >> np.uint64(2)).view(np.int64))
+        sizes.append(np.diff(np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in group)]))))
+    return np.concatenate(hashes), np.concatenate([np.zeros(0, int), *sizes])
 
 
 def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts in order, in groups of about two million bytes."""
+    """The texts in order, in groups of about STEP bytes."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= SLICE:
+        if size >= STEP:
             yield group
             group, size = [], 0
     if group:
         yield group
 
 
-def lowered(texts: pd.Series) -> list[bytes]:
-    return [t.encode("utf-8", "replace").lower() for t in texts]  # on bytes only A to Z change
+def look_up(values: np.ndarray, keys: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The answer to each value, all of which are among the ordered keys."""
+    found = np.empty(len(values), answers.dtype)
+    for start in range(0, len(values), STEP):
+        codes, distinct = pd.factorize(values[start:start + STEP])
+        order = np.argsort(distinct)
+        each = np.empty(len(distinct), answers.dtype)
+        each[order] = answers[np.searchsorted(keys, distinct[order])]
+        found[start:start + STEP] = each[codes]
+    return found
 
 
-def count_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(gram, n): how often each run of DEPTH bytes and the next occurs in a batch."""
-    for batch in batches:
-        for texts in slices(lowered(batch["text"])):
-            joined, own, _ = laid_out(texts)
-            runs = np.zeros(len(joined), np.int64)
-            for back in range(DEPTH + 1):
-                runs[back:] |= joined[:len(joined) - back].astype(np.int64) << 8 * back
-            grams, n = np.unique(runs[own], return_counts=True)
-            yield pd.DataFrame({"gram": grams, "n": n})
+def by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in the order of their buckets, and where each but the last bucket
+    ends. Runs with the same two bytes before the last share a bucket, as do equal words."""
+    part = keys >> 8 * (DEPTH + 1 - ROOT) if kind == RUNS else keys & 0xFFFF
+    bucket = ((part * 40503 & 0xFFFF) * buckets >> 16).astype(np.uint16)
+    return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series, shifted up by eight for small arguments."""
-    shift = np.zeros_like(x)
-    for i in range(8):
-        shift += np.log(x + i)
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+def packed(keys: np.ndarray) -> bytes:
+    """Ordered keys as differences, byte by byte, so that compression finds the many zeros."""
+    return np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 bit decisions of a byte, highest bit first, per row of 256 counts."""
-    levels = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
-    return tuple(np.concatenate([level[:, :, bit] for level in levels], axis=1) for bit in (0, 1))
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
 
 
-def coded(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of the counts; most decisions were never met."""
-    logs, met = np.zeros(zeros.shape), zeros + ones > 0
-    zeros, ones = zeros[met], ones[met]
-    logs[met] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+def log_products(size: int, shift: float) -> np.ndarray:
+    """The log of shift * (shift + 1) * ... for each number of factors below `size`."""
+    return np.concatenate(([0.0], np.cumsum(np.log(np.arange(size - 1) + shift))))
+
+
+HALVES, WHOLES = log_products(1 << 16, 0.5), log_products(1 << 16, 1.0)
+
+
+def log_rising(n: np.ndarray, table: np.ndarray, shift: float) -> np.ndarray:
+    """Log of shift * (shift + 1) * ... with n factors: from the table, or by Stirling's series."""
+    logs = table[np.minimum(n, len(table) - 1)]
+    large = n >= len(table)
+    if large.any():
+        x, base = n[large] + shift, len(table) - 1 + shift
+
+        def stirling(y):
+            return (y - 0.5) * np.log(y) - y + 1 / (12 * y)
+
+        logs[large] = table[-1] + stirling(x) - stirling(base)
     return logs
 
 
-def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The Krichevsky-Trofimov probability that the next bit is one."""
-    return ((ones + 0.5) / (zeros + ones + 1.0)).astype(np.float32)
-
-
-class ContextTree:
-    """Predictions for every context. `logs` has a row per node, the base-10 log probabilities of
-    the next byte. `deeper` leads from a node and the byte before its context to the longer
-    context's node; its last row means that there is none."""
-
-    def __init__(self, levels: list[dict[int, np.ndarray]]):
-        """levels[d]: counts of the next byte for the contexts of d bytes that have a node. The list
-        is emptied on the way, as the counts are the largest part."""
-        keys = [sorted(level) for level in levels]
-        parent = [np.searchsorted(keys[d - 1], np.array(keys[d], np.int64) & ((1 << 8 * (d - 1)) - 1)) if d else None for d in range(DEPTH + 1)]
-        below, longer, stop, rest, own = None, None, [], [], []
-        for d in range(DEPTH, -1, -1):
-            level = levels.pop()
-            counts = np.stack([level[k] for k in keys[d]]) if level else np.zeros((0, 256))
-            del level
-            bits = bit_counts(counts)
-            code = coded(*bits)
-            own.insert(0, estimate(*bits))
-            if d == DEPTH:
-                weighted = code
+def coded(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of the counts."""
+    return log_rising(zeros, HALVES, 0.5) + log_rising(ones, HALVES, 0.5) - log_rising(zeros + ones, WHOLES, 1.0)
+
+
+def weigh(own: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted log probability of a node, from its own estimate's and the product over longer
+    contexts, and the share that its own estimate has in it."""
+    weighted = HALF + np.logaddexp(own, split)
+    return weighted, np.exp(HALF + own - weighted)
+
+
+class Subtrees:
+    """The nodes below some contexts of ROOT bytes, from all runs that extend these contexts.
+    Works on one bit decision of the next byte at a time, which bounds the memory."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray):
+        """Distinct runs in order with their counts; runs met only outside the training texts have 0."""
+        self._rows = [(runs, n, None)]  # longest contexts first; the last item leads to the shorter context's row
+        for _ in range(DEPTH - ROOT):
+            keys, n, _ = self._rows[-1]
+            shorter, total, place = summed([keys >> 16 << 8 | keys & 255], [n])
+            self._rows[-1] = (keys, n, place)
+            self._rows.append((shorter, total, None))
+
+    def _nodes(self, level: int) -> list[tuple]:
+        """For each depth, longest first: node of each row, first row of each node, zeros, ones, the
+        node's weighted log probability and its own share."""
+        nodes = []
+        for i, (keys, n, _) in enumerate(self._rows):
+            first = np.flatnonzero(np.diff(keys >> (8 - level), prepend=-1))
+            node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+            ones = np.add.reduceat(n * (keys >> (7 - level) & 1), first)
+            zeros = np.add.reduceat(n, first) - ones
+            own = coded(zeros, ones)
+            if i:
+                longer, up = nodes[-1], self._rows[i - 1][2]
+                weighted, share = weigh(own, np.bincount(node[up[longer[1]]], longer[4], len(first)))
             else:
-                left = counts.copy()
-                np.subtract.at(left, parent[d + 1], longer)
-                left_bits = bit_counts(left)
-                rest.insert(0, estimate(*left_bits))
-                split = coded(*left_bits)
-                np.add.at(split, parent[d + 1], below)
-                weighted = np.log(0.5) + np.logaddexp(code, split)
-                stop.insert(0, np.exp(np.log(0.5) + code - weighted).astype(np.float32))
-            below, longer = weighted, counts
-        del bits, code, below, longer, counts, left, left_bits, split, weighted
-        first = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
-        self.logs = np.zeros((first[-1], 256), np.float32)
-        self.deeper = np.full((first[-1] + 1, 256), first[-1], np.int32)
-        mixed, open_ = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-        for d in range(DEPTH):
-            mixed, open_ = mixed + open_ * stop[d] * own[d], open_ * (1 - stop[d])
-            self.logs[first[d]:first[d + 1]] = self._bytes(mixed + open_ * rest[d])
-            oldest = np.array(keys[d + 1], np.int64) >> 8 * d
-            self.deeper[first[d] + parent[d + 1], oldest] = first[d + 1] + np.arange(len(oldest))
-            mixed, open_ = mixed[parent[d + 1]], open_[parent[d + 1]]
-        self.logs[first[DEPTH]:] = self._bytes(mixed + open_ * own[DEPTH])
-
-    @staticmethod
-    def _bytes(one: np.ndarray) -> np.ndarray:
-        """Log probabilities of the 256 bytes from those of a one at each bit decision."""
-        byte, logs = np.arange(256), np.zeros((len(one), 256), np.float32)
+                weighted, share = own, np.ones(len(first))
+            nodes.append((node, first, zeros, ones, weighted, share))
+        return nodes
+
+    def roots(self) -> pd.DataFrame:
+        """For each last byte and bit decision: counts and summed weighted logs of the root nodes."""
+        parts = []
+        for level in range(8):
+            _, first, zeros, ones, weighted, _ = self._nodes(level)[-1]
+            keys = self._rows[-1][0][first]
+            parts.append(pd.DataFrame({"decision": decision(keys, level, ROOT), "zeros": zeros, "ones": ones, "split": weighted}))
+        return pd.concat(parts).groupby("decision", as_index=False).sum()
+
+    def logs(self, above: np.ndarray) -> np.ndarray:
+        """The log10 probability of each run's last byte. `above`: see `above_roots`."""
+        total = np.zeros(len(self._rows[0][0]))
         for level in range(8):
-            p = one[:, (1 << level) - 1 + (byte >> (8 - level))]
-            logs += np.log10(np.where(byte >> (7 - level) & 1, p, 1 - p))
-        return logs
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text."""
-        joined, own, ends = laid_out(texts)
-        node = best = np.zeros(len(own), np.int32)
-        for back in range(1, DEPTH + 1):
-            node = self.deeper[node, joined[own - back]]
-            best = np.where(node < len(self.logs), node, best)
-        sums = np.concatenate(([0.0], np.cumsum(self.logs[best, joined[own]], dtype=np.float64)))
-        return np.diff(sums[ends])
-
-
-def next_counts(grams: DataFrame, depth: int, least: float) -> dict[int, np.ndarray]:
-    """How often each byte follows the contexts of `depth` bytes that occur `least` times or more;
-    the empty context is always there."""
-    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-    nexts = grams.groupBy(context, F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-    rows = nexts.groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.shiftleft("n", 8) + F.col("byte")).alias("packed"))
-    frequent = rows.where(F.col("all") >= least).select("context", "packed").toArrow().to_pandas()
-    counts = {c: np.bincount(n & 255, n >> 8, 256) for c, n in frequent.itertuples(index=False)}
-    return counts or ({} if depth else {0: np.zeros(256)})
-
-
-def fit_context_tree(texts: DataFrame) -> ContextTree:
-    """A tree from all rows of `texts` (one column, text, without nulls). The driver receives only
-    the counts of contexts that have a node: 65,536 a depth at most."""
-    grams = texts.select("text").mapInPandas(count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = pin(grams)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    return ContextTree([next_counts(grams, depth, max(1.0, total * NODE_SHARE)) for depth in range(DEPTH + 1)])
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, c) over all tokens of `texts`: words with A to Z lowered, and one end a text. Case
-    is folded after the first count, on distinct words only."""
-    words = F.explode(F.array_append(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), F.lit(END)))
-    cased = texts.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-    return cased.groupBy(F.translate("word", UPPER, LOWER).alias("word")).agg(F.sum("c").alias("c"))
-
-
-def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out_col: str) -> DataFrame:
+            nodes = self._nodes(level)
+            mixed, left, estimate = above[:, decision(self._rows[-1][0][nodes[-1][1]], level, ROOT)]
+            for i in range(len(nodes) - 1, -1, -1):
+                node, first, zeros, ones, _, share = nodes[i]
+                if i < len(nodes) - 1:
+                    parent = nodes[i + 1][0][self._rows[i][2][first]]
+                    mixed, left, estimate = mixed[parent], left[parent], estimate[parent]
+                mixed, left, estimate = mix(mixed, left, estimate, zeros, ones, share)
+            one = (mixed + left * estimate)[nodes[0][0]]
+            total += np.log10(np.where(self._rows[0][0] >> (7 - level) & 1, one, 1 - one))
+        return total
+
+
+def mix(mixed, left, estimate, zeros, ones, share):
+    """One step down the tree: the node's estimate enters with its share of what is left. A node
+    without counts takes over the shorter context's estimate."""
+    estimate = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1.0), estimate)
+    return mixed + left * share * estimate, left * (1 - share), estimate
+
+
+def decision(keys: np.ndarray, level: int, depth: int) -> np.ndarray:
+    """Number of a bit decision after a byte: the last byte of the context, then a one and the
+    bits of the next byte that are known."""
+    return (keys >> 8 * depth) << 8 | 1 << level | (keys & 255) >> (8 - level)
+
+
+def above_roots(sums: pd.DataFrame) -> np.ndarray:
+    """What contexts of no byte and of one byte say, by `decision`: the probability of a one that
+    they have settled, the share left to longer contexts, and the estimate to fall back on."""
+    zeros, ones, split = np.zeros((3, 256, 256))
+    at = np.divmod(sums["decision"].to_numpy(np.int64), 256)
+    zeros[at], ones[at], split[at] = sums["zeros"], sums["ones"], sums["split"]
+    whole = zeros.astype(np.int64), ones.astype(np.int64)
+    weighted, share = weigh(coded(*whole), split)
+    everywhere = whole[0].sum(axis=0), whole[1].sum(axis=0)
+    _, first_share = weigh(coded(*everywhere), weighted.sum(axis=0))
+    state = mix(0.0, 1.0, 0.5, *everywhere, first_share)
+    return np.stack(mix(*state, *whole, share)).reshape(3, -1)
+
+
+def asked(texts: list[bytes], held_out: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The distinct runs, then the distinct words of a block, each with their training counts. The
+    end of a text counts as the word 0."""
+    own, starts = own_bytes(texts)
+    held = np.repeat(held_out, np.diff(np.append(starts, len(own))))
+    yield RUNS, *tally(runs_of(texts)[own], held[own])
+    words, sizes = hashed_words(texts)
+    yield WORDS, *tally(np.concatenate((words, np.zeros(len(texts), np.int64))), np.concatenate((np.repeat(held_out, sizes), held_out)))
+
+
+def send_block(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """What a block of texts asks, packed by buckets."""
+    out = []
+    for kind, keys, n in asked(lowered(rows["text"]), rows["held_out"].to_numpy(bool)):
+        order, ends = by_bucket(kind, keys, buckets)
+        parts = zip(np.split(keys[order], ends), np.split(n[order].astype(np.int32), ends), strict=True)
+        out += [(kind, b, rows["block"].iloc[0], packed(k), m.tobytes()) for b, (k, m) in enumerate(parts) if len(k)]
+    return pd.DataFrame(out, columns=["kind", "bucket", "block", "keys", "n"])
+
+
+def merged(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return summed([unpacked(k) for k in sent["keys"]], [np.frombuffer(n, np.int32) for n in sent["n"]])
+
+
+def answer(sent: pd.DataFrame, above: np.ndarray) -> pd.DataFrame:
+    """For every key sent to a bucket: a run's log10 probability, or a word's training count."""
+    keys, n, place = merged(sent)
+    runs = sent["kind"].iloc[0] == RUNS
+    values = (Subtrees(keys, n).logs(above).astype(np.float32) if runs else n)[place]
+    ends = np.cumsum([len(x) // 4 for x in sent["n"]])
+    out = sent[["kind", "bucket", "block"]].assign(answer=[v.tobytes() for v in np.split(values, ends[:-1])], tokens=0, distinct=0)
+    if not runs:
+        out.iloc[0, -2:] = n.sum(), np.count_nonzero(n)
+    return out
+
+
+def answered(answers: pd.DataFrame, kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The answers to a block's ordered keys, put back from the order of the buckets."""
+    mine = answers[answers["kind"] == kind].sort_values("bucket")["answer"]
+    values = np.frombuffer(b"".join(mine), np.float32 if kind == RUNS else np.int64)
+    out = np.empty_like(values)
+    out[by_bucket(kind, keys, buckets)[0]] = values
+    return out
+
+
+def score_block(rows: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Scores of a block's texts from the answers to what the block sent."""
+    texts = lowered(rows["text"])
+    (_, runs, _), (_, words, _) = asked(texts, np.zeros(len(texts), bool))
+    own, starts = own_bytes(texts)
+    logs = np.zeros(len(own), np.float32)
+    logs[own] = look_up(runs_of(texts)[own], runs, answered(answers, RUNS, runs, buckets))
+    counts = answered(answers, WORDS, words, buckets)
+    each, sizes = hashed_words(texts)
+    each = look_up(each, words, counts)
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text_of, values, len(texts))  # adds in order, so equal texts get equal sums
+
+    return rows[["_id", "held_out"]].assign(
+        n_tokens=sizes + 1, n_known=per_text(each > 0).astype(np.int64) + int(counts[0] > 0), logs=per_text(np.log10(each + 0.1)) + np.log10(counts[0] + 0.1),
+        bytes=[len(t) for t in texts], score=np.add.reduceat(logs, starts, dtype=np.float64),
+    )
+
+
+def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out_col: str, block_bytes: int = BLOCK) -> DataFrame:
     """One row per row of `docs`: its id, held_out, n_tokens, n_known, train_tokens, base_score (the
     word-count model with 0.1 added to each count), score (the context tree; both log10
-    probabilities) and bits_per_byte, the code length.
-
-    Both models learn from the rows that are not held out. Null texts are scored as empty ones:
-    one token, score 0, no code length. Without training rows every byte is equally likely."""
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(held_out_col).alias("held_out"), text_or_empty(text_col).alias("text"))
-    train = rows.where(~F.col("held_out"))
-    tree, counts = fit_context_tree(train), pin(word_counts(train))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = {w.encode(): float(np.log10(c + 0.1)) for w, c in counts.where(F.col("c") >= max(1.0, tokens * WORD_SHARE)).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((tree, frequent))
-
-    @F.pandas_udf(SCORED)
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tree, frequent = shared.value
-        for batch in batches:
-            out = []
-            for texts in slices(lowered(batch)):
-                for text, score in zip(texts, tree.score(texts), strict=True):
-                    words = [*text.split(), b""]
-                    known = [frequent[w] for w in words if w in frequent]
-                    rare = [w.decode("utf-8", "replace") for w in words if w not in frequent] if len(known) < len(words) else []
-                    out.append((len(text), score, len(words), len(known), sum(known), rare))
-            yield pd.DataFrame(out, columns=["bytes", "score", "n_tokens", "n_known", "logs", "rare"])
-
-    each = rows.select(F.monotonically_increasing_id().alias("_row"), "_id", "held_out", scored("text").alias("s")).select("_row", "_id", "held_out", "s.*")
-    plain = ["_row", "_id", "held_out", "bytes", "score", "n_tokens", "n_known", "logs"]
-    looked_up = each.select(*plain, F.explode_outer("rare").alias("word")).join(counts, "word", "left")
-    more = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("c", F.lit(0)) + 0.1))
-    summed = looked_up.groupBy(*plain).agg(F.coalesce(F.sum(more), F.lit(0.0)).alias("more"), F.count("c").alias("found"))
+    probabilities, the end of the text included) and bits_per_byte, the code length.
+
+    Both models learn from the rows that are not held out; a null mark counts as not held out.
+    Null texts are scored as empty ones: one token, no code length. Without training rows every
+    bit is equally likely. Rows that agree in id and text share a block."""
+    held_out = F.coalesce(F.col(held_out_col), F.lit(False))
+    rows = docs.select(F.col(id_col).alias("_id"), held_out.alias("held_out"), text_or_empty(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    blocks = size // block_bytes + 1
+    buckets = min(1 << 16, 32 * int(np.ceil(np.sqrt(blocks))))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    sent = pin(dealt.groupBy("block").applyInPandas(lambda rows: send_block(rows, buckets), SENT))
+    parted = sent.repartition(buckets, "kind", "bucket")
+
+    def roots(part: pd.DataFrame) -> pd.DataFrame:
+        return Subtrees(*merged(part)[:2]).roots()
+
+    tops = parted.where(F.col("kind") == RUNS).groupBy("kind", "bucket").applyInPandas(roots, "decision long, zeros long, ones long, split double")
+    sums = tops.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "split"))).toPandas()
+    above = above_roots(sums)
+    answers = pin(parted.groupBy("kind", "bucket").applyInPandas(lambda part: answer(part, above), ANSWERS))
+    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     norm = float(np.log10(tokens + 0.1 * (distinct + 1)))
-    return summed.select(
-        F.col("_id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.col("found")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.col("more") - F.col("n_tokens") * norm).alias("base_score"), "score",
+    id_type = rows.schema["_id"].dataType.simpleString()
+    scored = dealt.groupBy("block").cogroup(answers.repartition(blocks, "block").groupBy("block")).applyInPandas(
+        lambda rows, answers: score_block(rows, answers, buckets),
+        f"_id {id_type}, held_out boolean, n_tokens long, n_known long, logs double, bytes long, score double",
+    )
+    return scored.select(
+        F.col("_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * norm).alias("base_score"), "score",
         F.try_divide(-F.col("score") * float(np.log2(10)), F.col("bytes")).alias("bits_per_byte"),
     )
 

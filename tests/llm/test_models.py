@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from motorledger.llm.context_tree import DEPTH, ContextTree, document_likelihoods, score_texts
+from motorledger.llm.context_tree import document_likelihoods, score_texts
 from motorledger.llm.cotraining import document_quality_views, score_quality
 from motorledger.llm.toxicity import Grammar, document_toxicity, fit_toxicity, labelled_sample, score_toxicity
 from motorledger.llm.vantage_points import nearest
@@ -66,19 +67,54 @@ def test_search_equals_brute_force(spark):
     assert len(got) == 600 and nearest(vectors.where("id < 0"), vectors, "id", "v").count() == 0
 
 
-def test_context_tree_probabilities():
-    rng = np.random.default_rng(1)
-    levels = [{} for _ in range(DEPTH)] + [{int.from_bytes(c): rng.integers(0, 9, 256).astype(float) for c in (b"abcdef", b"bbcdef", b"uvwxyz")}]
-    for d in reversed(range(DEPTH)):
-        for k, n in levels[d + 1].items():
-            short = k & ((1 << 8 * d) - 1)
-            levels[d][short] = levels[d].get(short, 0) + n
-    tree = ContextTree(list(levels))
-    assert np.allclose((10.0**tree.logs).sum(axis=1), 1, atol=1e-4)
-    after = [c + b"!" for c in (b"abcdef", b"bbcdef", b"cbcdef", b"ef", b"f", b"")]
-    last = [a - b for a, b in zip(tree.score(after), tree.score([c[:-1] for c in after]), strict=True)]
-    nodes = [sum(map(len, levels[:d])) + sorted(levels[d]).index(k) for d, k in ((6, int.from_bytes(b"abcdef")), (6, int.from_bytes(b"bbcdef")), (5, int.from_bytes(b"bcdef")), (2, int.from_bytes(b"ef")), (1, ord("f")), (0, 0))]
-    assert np.allclose(last, tree.logs[nodes, ord("!")], atol=1e-5)
+def plain_tree(texts: list[str]):
+    """Context-tree weighting written out: a function for the log10 probability of a text."""
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def steps(text: str):
+        padded = bytes(6) + text.lower().encode() + b"\xff"
+        for i in range(6, len(padded)):
+            for level in range(8):
+                yield padded[i - 6:i], (1 << level) + (padded[i] >> (8 - level)), padded[i] >> (7 - level) & 1
+
+    for text in texts:
+        for context, known, bit in steps(text):
+            for d in range(7):
+                counts[context[6 - d:], known][bit] += 1
+                if d:
+                    longer[context[7 - d:], known].add(context[6 - d:])
+
+    def estimated(node) -> float:
+        zeros, ones = counts[node]
+        return math.prod(k + 0.5 for n in (zeros, ones) for k in range(n)) / math.factorial(zeros + ones)
+
+    @cache
+    def weighted(node) -> float:
+        context, known = node
+        if len(context) == 6:
+            return estimated(node)
+        return 0.5 * estimated(node) + 0.5 * math.prod(weighted((c, known)) for c in longer[node])
+
+    def probability_of_one(context: bytes, known: int, d: int = 0, before: float = 0.5) -> float:
+        node = context[6 - d:], known
+        zeros, ones = counts[node]
+        here = (ones + 0.5) / (zeros + ones + 1) if zeros + ones else before
+        if d == 6 or zeros + ones == 0:
+            return here
+        share = 0.5 * estimated(node) / weighted(node)
+        return share * here + (1 - share) * probability_of_one(context, known, d + 1, here)
+
+    return lambda text: sum(math.log10(abs(1 - bit - probability_of_one(c, k))) for c, k, bit in steps(text))
+
+
+def test_context_tree_equals_plain_weighting(spark):
+    texts = ["abracadabra", "Abrakadabra, abra", "", "cadabra bar", "año nuevo", "abra"]  # made up for the test
+    rows = [(i, t, i >= 4) for i, t in enumerate(texts)]
+    plain = plain_tree(texts[:4])
+    for block_bytes in (100, 1 << 20):  # several blocks, one block
+        got = score_texts(spark.createDataFrame(rows, "id long, text string, held_out boolean"), "id", "text", "held_out", block_bytes)
+        scores = {r.id: r.score for r in got.collect()}
+        assert np.allclose([scores[i] for i in range(6)], [plain(t) for t in texts], rtol=1e-5)
 
 
 def test_context_tree_beats_word_counts_on_held_out_documents(spark, sf001):
@@ -98,3 +134,5 @@ def test_word_model_and_code_length(odd_docs, no_docs):
         assert abs(got[i].base_score - base) < 1e-6 * max(1, -base) and got[i].train_tokens == n
         assert got[i].n_tokens == len(words) and got[i].n_known == sum(w in counts for w in words) and got[i].score <= 0
     assert score_texts(no_docs.withColumn("held_out", F.lit(False)), "doc_id", "text", "held_out").count() == 0
+    twice = score_texts(docs.union(docs), "doc_id", "text", "held_out")
+    assert twice.count() == 2 * len(tokens) == 2 * twice.distinct().count()
