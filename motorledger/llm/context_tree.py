@@ -5,7 +5,7 @@ bytes that the training texts hold is a node of the tree, and has for each bit d
 Krichevsky-Trofimov estimate; weighting mixes the estimates of all depths in proportion to how
 well each depth would have coded the training texts.
 
-The tree grows with the texts, so it is never in one place. Texts are dealt into blocks. A block
+The tree grows with the texts, so it is never in one place. Texts are stored in blocks. A block
 sends each distinct run of bytes, and each distinct word, once, packed by buckets; a bucket holds
 whole subtrees, those below some two-byte contexts, and answers with one number for each run sent.
 Only the nodes of contexts shorter than two bytes, 257 at most, pass through the driver.
@@ -13,10 +13,13 @@ Only the nodes of contexts shorter than two bytes, 257 at most, pass through the
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +28,19 @@ from motorledger.llm.common import fold_of, pin, read_corpus, text_or_empty
 DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 6
 ROOT = 2  # length of the contexts whose subtrees are kept whole
 END = b"\xff"  # ends every text; no UTF-8 text holds this byte
-BLOCK = 12 << 20  # bytes of text in a block, about
+BLOCK = 8 << 20  # characters of text in a block, about
 STEP = 1 << 20
 PAD = 7
-RUNS, WORDS = 0, 1
+RUNS, WORDS, ROWS = 0, 1, 2
 HALF = np.log(0.5)
 #: Bytes that part words, END among them.
 PARTS = np.isin(np.arange(256), [*range(9, 14), 32, 255])
 #: A word's hash is the sum of a random number for each byte times a power of FACTOR for its place.
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
-SENT = "kind int, bucket int, block int, keys binary, n binary"
-ANSWERS = "kind int, bucket int, block int, answer binary, tokens long, distinct long"
+SENT = "kind int, bucket int, block long, keys binary, n binary"
+ANSWERS = "kind int, bucket int, block long, answer binary"
+SUMS = "decision long, zeros long, ones long, split double"
 
 
 def lowered(texts: pd.Series) -> list[bytes]:
@@ -123,13 +127,13 @@ def by_bucket(kind: int, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np
     return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Ordered keys as differences, byte by byte, so that compression finds the many zeros."""
-    return np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte, as their high bytes are mostly zero."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 def log_products(size: int, shift: float) -> np.ndarray:
@@ -260,30 +264,43 @@ def asked(texts: list[bytes], held_out: np.ndarray) -> Iterator[tuple[int, np.nd
     yield WORDS, *tally(np.concatenate((words, np.zeros(len(texts), np.int64))), np.concatenate((np.repeat(held_out, sizes), held_out)))
 
 
+def stored_rows(rows: pd.DataFrame) -> bytes:
+    """The rows of a block as one compressed Arrow stream."""
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def send_block(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """What a block of texts asks, packed by buckets."""
-    out = []
+    """A block of texts and what it asks, packed by buckets."""
+    block = uuid.uuid4().int >> 65
+    out = [(ROWS, -1, block, stored_rows(rows), b"")]
     for kind, keys, n in asked(lowered(rows["text"]), rows["held_out"].to_numpy(bool)):
         order, ends = by_bucket(kind, keys, buckets)
-        parts = zip(np.split(keys[order], ends), np.split(n[order].astype(np.int32), ends), strict=True)
-        out += [(kind, b, rows["block"].iloc[0], packed(k), m.tobytes()) for b, (k, m) in enumerate(parts) if len(k)]
+        parts = zip(np.split(keys[order], ends), np.split(n[order], ends), strict=True)
+        out += [(kind, b, block, packed(np.diff(k, prepend=0)), packed(m)) for b, (k, m) in enumerate(parts) if len(k)]
     return pd.DataFrame(out, columns=["kind", "bucket", "block", "keys", "n"])
 
 
 def merged(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return summed([unpacked(k) for k in sent["keys"]], [np.frombuffer(n, np.int32) for n in sent["n"]])
+    return summed([np.cumsum(unpacked(k)) for k in sent["keys"]], [unpacked(n) for n in sent["n"]])
+
+
+def bucket_sums(sent: pd.DataFrame) -> pd.DataFrame:
+    """What a bucket adds to the whole: its root nodes, or as decision -1 its tokens and distinct words."""
+    keys, n, _ = merged(sent)
+    if sent["kind"].iloc[0] == RUNS:
+        return Subtrees(keys, n).roots()
+    return pd.DataFrame({"decision": [-1], "zeros": [n.sum()], "ones": [np.count_nonzero(n)], "split": [0.0]})
 
 
 def answer(sent: pd.DataFrame, above: np.ndarray) -> pd.DataFrame:
     """For every key sent to a bucket: a run's log10 probability, or a word's training count."""
     keys, n, place = merged(sent)
-    runs = sent["kind"].iloc[0] == RUNS
-    values = (Subtrees(keys, n).logs(above).astype(np.float32) if runs else n)[place]
-    ends = np.cumsum([len(x) // 4 for x in sent["n"]])
-    out = sent[["kind", "bucket", "block"]].assign(answer=[v.tobytes() for v in np.split(values, ends[:-1])], tokens=0, distinct=0)
-    if not runs:
-        out.iloc[0, -2:] = n.sum(), np.count_nonzero(n)
-    return out
+    values = Subtrees(keys, n).logs(above).astype(np.float32) if sent["kind"].iloc[0] == RUNS else n
+    ends = np.cumsum([len(unpacked(x)) for x in sent["n"]])
+    return sent[["kind", "bucket", "block"]].assign(answer=[v.tobytes() for v in np.split(values[place], ends[:-1])])
 
 
 def answered(answers: pd.DataFrame, kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -295,8 +312,9 @@ def answered(answers: pd.DataFrame, kind: int, keys: np.ndarray, buckets: int) -
     return out
 
 
-def score_block(rows: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """Scores of a block's texts from the answers to what the block sent."""
+def score_block(stored: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Scores of a stored block's texts from the answers to what the block sent."""
+    rows = pa.ipc.open_stream(stored["keys"].iloc[0]).read_pandas()
     texts = lowered(rows["text"])
     (_, runs, _), (_, words, _) = asked(texts, np.zeros(len(texts), bool))
     own, starts = own_bytes(texts)
@@ -323,32 +341,30 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out_col: str,
 
     Both models learn from the rows that are not held out; a null mark counts as not held out.
     Null texts are scored as empty ones: one token, no code length. Without training rows every
-    bit is equally likely. Rows that agree in id and text share a block."""
+    bit is equally likely."""
     held_out = F.coalesce(F.col(held_out_col), F.lit(False))
-    rows = docs.select(F.col(id_col).alias("_id"), held_out.alias("held_out"), text_or_empty(text_col).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks = size // block_bytes + 1
-    buckets = min(1 << 16, 32 * int(np.ceil(np.sqrt(blocks))))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("_id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    sent = pin(dealt.groupBy("block").applyInPandas(lambda rows: send_block(rows, buckets), SENT))
-    parted = sent.repartition(buckets, "kind", "bucket")
-
-    def roots(part: pd.DataFrame) -> pd.DataFrame:
-        return Subtrees(*merged(part)[:2]).roots()
-
-    tops = parted.where(F.col("kind") == RUNS).groupBy("kind", "bucket").applyInPandas(roots, "decision long, zeros long, ones long, split double")
-    sums = tops.groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "split"))).toPandas()
-    above = above_roots(sums)
-    answers = pin(parted.groupBy("kind", "bucket").applyInPandas(lambda part: answer(part, above), ANSWERS))
-    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    rows = docs.select(F.col(id_col).cast("string").alias("_id"), held_out.alias("held_out"), text_or_empty(text_col).alias("text"))
+    blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    buckets = min(1 << 15, 32 * int(np.ceil(np.sqrt(blocks))))
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // block_bytes):
+                yield send_block(part, buckets)
+
+    sent = pin(rows.mapInPandas(send, SENT))
+    parted = sent.where(F.col("kind") != ROWS).repartition(buckets, "kind", "bucket").groupBy("kind", "bucket")
+    sums = parted.applyInPandas(bucket_sums, SUMS).groupBy("decision").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "split"))).toPandas()
+    above = above_roots(sums[sums["decision"] >= 0])
+    tokens, distinct = (int(sums.loc[sums["decision"] < 0, c].sum()) for c in ("zeros", "ones"))
     norm = float(np.log10(tokens + 0.1 * (distinct + 1)))
-    id_type = rows.schema["_id"].dataType.simpleString()
-    scored = dealt.groupBy("block").cogroup(answers.repartition(blocks, "block").groupBy("block")).applyInPandas(
-        lambda rows, answers: score_block(rows, answers, buckets),
-        f"_id {id_type}, held_out boolean, n_tokens long, n_known long, logs double, bytes long, score double",
+    answers = parted.applyInPandas(lambda part: answer(part, above), ANSWERS).repartition(blocks, "block").groupBy("block")
+    scored = sent.where(F.col("kind") == ROWS).repartition(blocks, "block").groupBy("block").cogroup(answers).applyInPandas(
+        lambda stored, answers: score_block(stored, answers, buckets),
+        "_id string, held_out boolean, n_tokens long, n_known long, logs double, bytes long, score double",
     )
     return scored.select(
-        F.col("_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("_id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * norm).alias("base_score"), "score",
         F.try_divide(-F.col("score") * float(np.log2(10)), F.col("bytes")).alias("bits_per_byte"),
     )
