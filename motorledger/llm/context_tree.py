@@ -28,10 +28,11 @@ from motorledger.llm.common import fold_of, pin, read_corpus, text_or_empty
 DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 6
 ROOT = 2  # length of the contexts whose subtrees are kept whole
 END = b"\xff"  # ends every text; no UTF-8 text holds this byte
-BLOCK = 8 << 20  # characters of text in a block, about
+BLOCK = 10 << 20  # characters of text in a block, about
 STEP = 1 << 20
 PAD = 7
 RUNS, WORDS, ROWS = 0, 1, 2
+SCALE = 1 << 16  # log probabilities travel as whole multiples of 1 / SCALE
 HALF = np.log(0.5)
 #: Bytes that part words, END among them.
 PARTS = np.isin(np.arange(256), [*range(9, 14), 32, 255])
@@ -298,15 +299,15 @@ def bucket_sums(sent: pd.DataFrame) -> pd.DataFrame:
 def answer(sent: pd.DataFrame, above: np.ndarray) -> pd.DataFrame:
     """For every key sent to a bucket: a run's log10 probability, or a word's training count."""
     keys, n, place = merged(sent)
-    values = Subtrees(keys, n).logs(above).astype(np.float32) if sent["kind"].iloc[0] == RUNS else n
+    values = np.rint(-SCALE * Subtrees(keys, n).logs(above)).astype(np.int64) if sent["kind"].iloc[0] == RUNS else n
     ends = np.cumsum([len(unpacked(x)) for x in sent["n"]])
-    return sent[["kind", "bucket", "block"]].assign(answer=[v.tobytes() for v in np.split(values[place], ends[:-1])])
+    return sent[["kind", "bucket", "block"]].assign(answer=[packed(v) for v in np.split(values[place], ends[:-1])])
 
 
 def answered(answers: pd.DataFrame, kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
     """The answers to a block's ordered keys, put back from the order of the buckets."""
     mine = answers[answers["kind"] == kind].sort_values("bucket")["answer"]
-    values = np.frombuffer(b"".join(mine), np.float32 if kind == RUNS else np.int64)
+    values = np.concatenate([unpacked(a) for a in mine])
     out = np.empty_like(values)
     out[by_bucket(kind, keys, buckets)[0]] = values
     return out
@@ -319,7 +320,7 @@ def score_block(stored: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd
     (_, runs, _), (_, words, _) = asked(texts, np.zeros(len(texts), bool))
     own, starts = own_bytes(texts)
     logs = np.zeros(len(own), np.float32)
-    logs[own] = look_up(runs_of(texts)[own], runs, answered(answers, RUNS, runs, buckets))
+    logs[own] = look_up(runs_of(texts)[own], runs, (answered(answers, RUNS, runs, buckets) / -SCALE).astype(np.float32))
     counts = answered(answers, WORDS, words, buckets)
     each, sizes = hashed_words(texts)
     each = look_up(each, words, counts)
