@@ -53,7 +53,9 @@ def runs_of(texts: list[bytes]) -> np.ndarray:
     byte, lowest, with its context as one number, the nearest byte of the context highest."""
     joined = bytes(PAD) + b"".join(bytes(PAD) + t + END for t in texts)
     windows = np.ndarray(len(joined) - PAD, "<u8", joined, 0, (1,))  # each byte with the seven before it
-    return (windows & np.uint64(0x00FFFFFFFFFFFF00) | windows >> np.uint64(56)).view(np.int64)
+    runs = windows & np.uint64(0x00FFFFFFFFFFFF00)
+    runs |= windows >> np.uint64(56)
+    return runs.view(np.int64)
 
 
 def own_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +76,9 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 def tally(keys: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and how often each occurs outside the held-out texts. One plain
     sort: it is several times faster here than sorting places or hashing."""
-    ordered = np.sort(keys << 1 | held_out)
+    ordered = keys << 1
+    ordered |= held_out
+    ordered.sort()
     first = np.flatnonzero(np.diff(ordered >> 1, prepend=-1))
     return ordered[first] >> 1, np.add.reduceat(1 - (ordered & 1), first)
 
