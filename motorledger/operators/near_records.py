@@ -8,6 +8,10 @@ keys for its own parts and twelve for the parts that a name up to two characters
 the address digits belong to every key. Candidates are then measured exactly, so no pair is lost and
 none is wrong.
 
+It makes no difference which of the two names is cut. Between two tables the names of the larger one
+are cut, which gives three keys each, and those of the smaller one give nineteen keys, for parts of names
+up to two characters shorter or longer. A record is dealt out once for each key, with nothing but what is measured.
+
 Records that are alike in all that is compared are measured once, and expanded only into the result.
 """
 
@@ -31,12 +35,16 @@ def _plain(c: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
+def _digits(address: Column) -> Column:
+    return F.regexp_replace(address, "[^0-9]", "")
+
+
 def comparable(records: DataFrame, id_col: str, origin: str) -> DataFrame:
     """(origen, id, _name, _address, _digits and the keys of KEYS) of the records with an address."""
     named = records.select(
         F.lit(origin).alias("origen"), F.col(id_col).alias("id"), _plain(F.concat("nombre", F.lit(" "), "apellido")).alias("_name"),
         _plain(F.col("direccion")).alias("_address"), *[k.alias(name) for k, name in zip(person_keys(), KEYS, strict=True)])
-    return named.where("_address <> ''").withColumn("_digits", F.regexp_replace("_address", "[^0-9]", ""))
+    return named.where("_address <> ''").withColumn("_digits", _digits(F.col("_address")))
 
 
 def _key(part: int, length: Column, start: Column, size: Column) -> Column:
@@ -55,12 +63,12 @@ def own_keys() -> Column:
     return F.array(*[_key(i, n, start, size) for i, (start, size) in enumerate(_parts(n))])
 
 
-def shorter_keys() -> Column:
-    """The keys under which equally long or shorter names within reach would have an untouched part.
-    If the edits before part i number i or fewer, and those behind it no more than the rest, the part
-    has moved by no more than either, which leaves few places to look."""
+def reaching_keys(longest: int) -> Column:
+    """The keys under which names within reach, from two characters shorter to `longest` characters longer,
+    would have an untouched part. If the edits before part i number i or fewer, and those behind it no
+    more than the rest, the part has moved by no more than either, which leaves few places to look."""
     n, keys = F.char_length("_name"), []
-    for fewer in range(EDITS + 1):
+    for fewer in range(-longest, EDITS + 1):
         length = n - fewer
         for i, (start, size) in enumerate(_parts(length)):
             for shift in range(max(-i, fewer - (EDITS - i)), min(i, fewer + EDITS - i) + 1):
@@ -69,23 +77,19 @@ def shorter_keys() -> Column:
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
-def near_pairs(shorter: DataFrame, longer: DataFrame, condition: Column) -> DataFrame:
-    """(clase_a, clase_b, ediciones_nombre, ediciones_direccion) of the rows of `shorter` and `longer`
-    that nearly agree, where the name of the first is no longer than that of the second. Both have a
-    column `clase` naming the row; `condition` may compare columns of the sides a and b."""
-    a = shorter.withColumn("_key", F.explode(own_keys())).alias("a")
-    b = longer.withColumn("_key", F.explode(shorter_keys())).alias("b")
-    name = F.levenshtein(F.col("a._name"), F.col("b._name"), EDITS)
-    address = F.levenshtein(F.col("a._address"), F.col("b._address"), EDITS)
-    near = (F.col("a._digits") == F.col("b._digits")) & (address >= 0) & (name >= 0)
-    found = a.join(b, (F.col("a._key") == F.col("b._key")) & condition & near)
-    return found.select(
-        F.col("a.clase").alias("clase_a"), F.col("b.clase").alias("clase_b"), name.alias("ediciones_nombre"), address.alias("ediciones_direccion"),
-    ).distinct()
+def near_pairs(cut: DataFrame, sought: DataFrame, longest: int, condition: Column) -> DataFrame:
+    """The rows of `cut` (side a) beside those of `sought` (side b) that nearly agree with them, once for each key
+    they share. Names of `cut` may be up to `longest` characters longer. `condition` may compare columns of both sides."""
+    a = cut.withColumn("_key", F.explode(own_keys())).drop("_digits").alias("a")
+    b = sought.withColumn("_key", F.explode(reaching_keys(longest))).drop("_digits").alias("b")
+    same_digits = _digits(F.col("a._address")) == _digits(F.col("b._address"))
+    near = (_edits("_address") >= 0) & (_edits("_name") >= 0) & same_digits
+    # Spark's estimate of a table's size leaves out what the keys multiply, so neither side may be broadcast.
+    return a.join(b.hint("merge"), (F.col("a._key") == F.col("b._key")) & condition & near)
 
 
-def _with_class(records: DataFrame, columns: list[str]) -> DataFrame:
-    return records.withColumn("clase", F.sha2(F.to_json(F.struct(*columns)), 256))
+def _edits(column: str) -> Column:
+    return F.levenshtein(F.col(f"a.{column}"), F.col(f"b.{column}"), EDITS)
 
 
 def duplicates_by_name(cliente: DataFrame, branch: DataFrame) -> DataFrame:
@@ -93,14 +97,21 @@ def duplicates_by_name(cliente: DataFrame, branch: DataFrame) -> DataFrame:
     neither id number, email nor phone."""
     compared = ["_name", "_address", "_digits", *KEYS]
     both = comparable(cliente, "id_cliente", "cliente").unionByName(comparable(branch, "id_registro", "sucursal"))
-    records = pin(_with_class(both, compared))
+    records = pin(both.withColumn("clase", F.unhex(F.sha2(F.to_json(F.struct(*compared)), 256))))
     classes = records.select("clase", *compared).dropDuplicates(["clase"])
-    apart = ~F.coalesce(F.col(f"a.{KEYS[0]}") == F.col(f"b.{KEYS[0]}"), F.lit(False))
-    for k in KEYS[1:]:
-        apart = apart & ~F.coalesce(F.col(f"a.{k}") == F.col(f"b.{k}"), F.lit(False))
     # Of two equally long names either could be the shorter; a class meets itself only where no key is set.
-    once = (F.char_length("a._name") < F.char_length("b._name")) | (F.col("a.clase") <= F.col("b.clase"))
-    pairs = near_pairs(classes, classes, once & apart)
+    keyless = F.coalesce(*KEYS).isNull().alias("_keyless")
+    once = (F.char_length("a._name") < F.char_length("b._name")) | (F.col("a.clase") < F.col("b.clase")) | (
+        (F.col("a.clase") == F.col("b.clase")) & F.col("a._keyless"))
+    measured = classes.select("clase", "_name", "_address", "_digits", keyless)
+    pairs = near_pairs(measured, measured, 0, once).select(
+        F.col("a.clase").alias("clase_a"), F.col("b.clase").alias("clase_b"),
+        _edits("_name").alias("ediciones_nombre"), _edits("_address").alias("ediciones_direccion")).distinct()
+    # Only pairs that nearly agree fetch their keys.
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("clase").alias(f"clase_{side}"), *[F.col(k).alias(k + side) for k in KEYS]), f"clase_{side}")
+    for k in KEYS:
+        pairs = pairs.where(~F.coalesce(F.col(k + "a") == F.col(k + "b"), F.lit(False)))
     members = records.select("clase", F.struct("origen", "id").alias("record"))
     expanded = (
         pairs.join(members.select(F.col("clase").alias("clase_a"), F.col("record").alias("r")), "clase_a")
@@ -115,13 +126,10 @@ def duplicates_by_name(cliente: DataFrame, branch: DataFrame) -> DataFrame:
 def near_clients(cliente: DataFrame, branch: DataFrame) -> DataFrame:
     """(id_registro, parecido): for each branch record that nearly agrees with a client, the least such client."""
     compared = ["_name", "_address", "_digits"]
-    known, new = (_with_class(comparable(df, c, o), compared) for df, c, o in ((cliente, "id_cliente", "cliente"), (branch, "id_registro", "sucursal")))
-    clients = known.groupBy("clase", *compared).agg(F.min("id").alias("id"))
-    classes = new.select("clase", *compared).dropDuplicates(["clase"])
-    shorter = near_pairs(clients, classes, F.lit(True)).select(F.col("clase_a").alias("known"), F.col("clase_b").alias("clase"))
-    longer = near_pairs(classes, clients, F.lit(True)).select(F.col("clase_b").alias("known"), F.col("clase_a").alias("clase"))
-    least = shorter.union(longer).join(clients.select(F.col("clase").alias("known"), "id"), "known").groupBy("clase").agg(F.min("id").alias("parecido"))
-    return new.join(least, "clase").select(F.col("id").alias("id_registro"), "parecido")
+    known, new = comparable(cliente, "id_cliente", "cliente"), comparable(branch, "id_registro", "sucursal")
+    clients = known.groupBy(*compared).agg(F.min("id").alias("id"))
+    least = near_pairs(clients, new.select(*compared).distinct(), EDITS, F.lit(True)).groupBy("b._name", "b._address").agg(F.min("a.id").alias("parecido"))
+    return new.join(least, ["_name", "_address"]).select(F.col("id").alias("id_registro"), "parecido")
 
 
 def import_decisions(cliente: DataFrame, branch: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 
 from motorledger.functions.columns import valid_dni
+from motorledger.operators import near_records as N
 from motorledger.operators.corrections import CORRECTED
 from motorledger.plans import corrections as K
 from motorledger.plans import duplicates as D
@@ -121,6 +122,13 @@ def test_duplicates_and_import(spark, tmp_path, dataset):
     assert_same_rows(stored, [*own, *[(i, *records[n][1:]) for i, n in new.items()]], "cliente")
 
 
+def test_records_are_dealt_out_once_a_side(spark):
+    """Clients and branch records meet in a single join, so each is multiplied by its keys only once."""
+    own, branch = (spark.createDataFrame([], s) for s in (TABLES["cliente"].struct, FEEDS["cliente_sucursal"]))
+    plan = N.near_clients(own, branch)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Generate explode") == 2
+
+
 def test_no_branch_records(spark, tmp_path):
     for name, schema in (("cliente", TABLES["cliente"].struct), ("cliente_sucursal", FEEDS["cliente_sucursal"])):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
