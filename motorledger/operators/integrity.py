@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 
 from motorledger.functions.columns import DNI_PATTERN, norm, valid_plate
 from motorledger.schema import MONEY_LIMITS, STORED_TABLES, TABLES
-from motorledger.sources.tables import pin
+from motorledger.sources.tables import dealt, pin
 
 VIOLATION_COLUMNS = ["tabla", "regla", "columna", "id_fila"]
+CATALOG_ROWS = 100_000  # up to so many keys of a parent table are broadcast
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
 # Rule names as reported.
@@ -173,9 +174,12 @@ def foreign_key_violations_of(tables: Mapping[str, DataFrame], name: str) -> lis
     child = tables[name]
     out = []
     for fk in spec.foreign_keys:
-        parent_keys = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).where(
-            F.col(fk.column).isNotNull()
-        ).distinct()
+        parent = tables[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
+        # A catalog goes to every task as it is; a large parent is dealt out in small parts, and its children with it.
+        if parent.count() > CATALOG_ROWS:
+            parent_keys = dealt(parent, fk.column, child).distinct()
+        else:
+            parent_keys = F.broadcast(parent.distinct())
         orphans = child.where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti")
         out.append(orphans.select(
             F.lit(name).alias("tabla"), F.lit(FOREIGN_KEY).alias("regla"), F.lit(fk.column).alias("columna"),

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from motorledger.schema import FEEDS, TABLES
 
 
+ROWS_PER_TASK = 400_000  # of the large tables, where a task holds its rows in memory
+
+
 def table_path(tables_dir: str, name: str) -> str:
     single = os.path.join(tables_dir, f"{name}.parquet")
     return single
@@ -84,6 +87,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Like `pin`, for large intermediate results: stored as Parquet they take a fraction of the room, and
+    as their size is known, Spark broadcasts small ones by itself."""
+    return write_parquet(df, new_output_dir(df.sparkSession, "intermedio"))
+
+
+def dealt(rows: DataFrame, key: str, joined: DataFrame | None = None) -> DataFrame:
+    """The rows of a table dealt out by `key`, in parts that stay the same size as the table grows.
+
+    Adaptive execution merges parts by their compressed size until there are no more than cores, which
+    for narrow rows means millions of them in the memory of one task. Only small tables are left to it.
+    A table that is to be `joined` on the key counts too, as it is dealt out alike."""
+    spark = rows.sparkSession
+    parts = max(df.count() for df in (rows, joined) if df is not None) // ROWS_PER_TASK
+    if parts < spark.sparkContext.defaultParallelism:
+        return rows.repartition(key)
+    return rows.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), key)
+
+
 class RoundCache:
     """Intermediates of one round of an iterative job, kept in memory (spilling to disk) and
     released when the round ends. Lineage is cut by each round's checkpointed result, so a
