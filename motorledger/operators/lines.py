@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.columns import money_sum, subtotal
 from motorledger.schema import SUM_MONEY
+from motorledger.sources.tables import dealt
 
 
 def with_subtotal(lines: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def with_subtotal(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Repair part lines delivered twice are one line: drop rows repeated whole. Dealt by repair,
     so that a later sum per repair needs no second shuffle."""
-    return lines.repartition("id_reparacion").distinct()
+    return dealt(lines, "id_reparacion").distinct()
 
 
 def line_sums(lines: DataFrame, parent_key: str) -> DataFrame:

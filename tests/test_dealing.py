@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from motorledger.operators import integrity as I
+from motorledger.operators import reports as R
 from motorledger.schema import TABLES
 from motorledger.sources import tables as S
 
@@ -30,3 +31,7 @@ def test_references(made_up, monkeypatch):
     assert NUMBERED in plan(repairs) and "BroadcastHashJoin" in plan(parts)
     assert sorted(r.id_fila for r in repairs.collect()) == [i for i in range(40) if i % 7 > 4]
     assert parts.count() == 0
+
+
+def test_part_usage(made_up):
+    assert NUMBERED in plan(R.part_usage(made_up["reparacion_repuesto"], made_up["repuesto"]))
