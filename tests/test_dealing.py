@@ -6,7 +6,8 @@ import pytest
 
 from motorledger.operators import integrity as I
 from motorledger.operators import reports as R
-from motorledger.schema import TABLES
+from motorledger.operators import stock
+from motorledger.schema import FEEDS, TABLES
 from motorledger.sources import tables as S
 
 NUMBERED = "REPARTITION_BY_NUM"  # a number of parts that adaptive execution leaves alone
@@ -35,3 +36,8 @@ def test_references(made_up, monkeypatch):
 
 def test_part_usage(made_up):
     assert NUMBERED in plan(R.part_usage(made_up["reparacion_repuesto"], made_up["repuesto"]))
+
+
+def test_refresh_repair_totals(spark, made_up):
+    changes = spark.createDataFrame([], FEEDS["cambio_linea"])
+    assert NUMBERED in plan(stock.refresh_repair_totals(made_up["reparacion"], made_up["reparacion_repuesto"], changes))
