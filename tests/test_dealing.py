@@ -41,3 +41,7 @@ def test_part_usage(made_up):
 def test_refresh_repair_totals(spark, made_up):
     changes = spark.createDataFrame([], FEEDS["cambio_linea"])
     assert NUMBERED in plan(stock.refresh_repair_totals(made_up["reparacion"], made_up["reparacion_repuesto"], changes))
+
+
+def test_supplier_parts_by_month(made_up):
+    assert NUMBERED in plan(R.supplier_parts_by_month(made_up["reparacion_repuesto"], made_up["reparacion"], made_up["repuesto"]))
