@@ -45,3 +45,8 @@ def test_refresh_repair_totals(spark, made_up):
 
 def test_supplier_parts_by_month(made_up):
     assert NUMBERED in plan(R.supplier_parts_by_month(made_up["reparacion_repuesto"], made_up["reparacion"], made_up["repuesto"]))
+
+
+def test_delete_repairs_cascade(made_up):
+    removed = stock.delete_repairs_cascade(made_up["reparacion"], made_up["reparacion_repuesto"], made_up["reparacion"])[2]
+    assert NUMBERED in plan(removed)
