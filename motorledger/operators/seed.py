@@ -10,8 +10,9 @@ as a fixpoint: start from the rows that pass the row rules and references, keep
 key value the first accepted row, reject the later ones, and repeat until nothing changes.
 Each row's outcome depends only on earlier rows, so this is exactly the one-at-a-time
 result; conflicts are rare, so it settles in a couple of rounds. The first-per-key step is an
-aggregation (partial aggregation folds hot values). Only order, keys and broken rules are kept
-between the rounds; an accepted table is its source without the rejected rows.
+aggregation (partial aggregation folds hot values). Only rows that share a key or unique value with
+another take part in the rounds, with their order, keys and broken rules; an accepted table is its
+source without the rejected rows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.columns import norm
 from motorledger.operators import integrity as I
 from motorledger.schema import STORED_TABLES, TABLES
-from motorledger.sources.tables import pin
+from motorledger.sources.tables import keep
 
 ROW_RULE_ORDER = [I.NOT_NULL, I.LENGTH, I.DNI, I.YEAR, I.VIN, I.PLATE, I.STATUS, I.AMOUNT, I.QUANTITY]
 NULL_KEY = "\u0000"  # stands for NULL so that NULL unique values compare equal
@@ -67,11 +68,19 @@ def load_table(
     """Accept or reject every row of a table. `parents` has the accepted keys of earlier tables;
     `vehicles` the accepted vehicles with the status that sale lines find."""
     spec = TABLES[name]
-    rows = df.select(*spec.names).distinct().withColumn("_ord", F.struct(F.col(spec.key).alias("k"), F.xxhash64(*spec.names).alias("h")))
+    order = F.struct(F.col(spec.key).alias("k"), F.xxhash64(*spec.names).alias("h")).alias("_ord")
+    keys = _keys(name)
+    key_columns = [f"_key{i}" for i in range(len(keys))]
     # References must name accepted parent rows; NULL passes (the required-column rule reports it).
-    checked, orphan, sold = rows, F.lit(False), F.lit(False)
+    orphan, sold = F.lit(False), F.lit(False)
     for column, allowed in spec.literal_refs:
         orphan = orphan | (F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+    named = list(dict.fromkeys([fk.column for fk in spec.foreign_keys] + (["id_vehiculo"] if vehicles is not None else [])))
+    # Row rules are judged first, so that only the order, keys and references of a row travel.
+    checked = df.select(
+        order, first_broken_row_rule(name, as_of).alias("_rule"), F.coalesce(orphan, F.lit(False)).alias("_orphan"), *named,
+        *[k.alias(c) for c, (_, k) in zip(key_columns, keys, strict=True)]).distinct()
+    orphan = F.col("_orphan")
     for i, fk in enumerate(spec.foreign_keys):
         found = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column), F.lit(True).alias(f"_fk{i}"))
         checked = checked.join(found, fk.column, "left")
@@ -79,58 +88,82 @@ def load_table(
     if vehicles is not None:
         gone = vehicles.where(norm("estado").isin("vendido", "baja")).select("id_vehiculo", F.lit(True).alias("_gone"))
         checked, sold = checked.join(gone, "id_vehiculo", "left"), F.col("_gone").isNotNull()
-    keys = _keys(name)
-    marked = pin(checked.select(
-        "_ord", first_broken_row_rule(name, as_of).alias("_rule"), F.coalesce(orphan, F.lit(False)).alias("_orphan"), sold.alias("_sold"),
-        *[k.alias(f"_key{i}") for i, (_, k) in enumerate(keys)]))
-    base = marked.where("_rule IS NULL AND NOT _orphan AND NOT _sold")
+    marked = keep(checked.select("_ord", "_rule", orphan.alias("_orphan"), sold.alias("_sold"), *key_columns))
+    passes = "_rule IS NULL AND NOT _orphan AND NOT _sold"
+
+    # Only rows that share a key or unique value with another can stand in each other's way.
+    contested, rival = marked, F.lit(False)
+    for c in key_columns:
+        shared = keep(marked.groupBy(c).agg(F.count("*").alias("n")).where("n > 1").select(c, F.lit(True).alias(f"{c}_shared")))
+        contested = contested.join(shared, c, "left")
+        rival = rival | F.col(f"{c}_shared").isNotNull()
+    contested = contested.select(*marked.columns, rival.alias("_rival"))
+    rivals = keep(contested.where("_rival").drop("_rival"))
+    base = rivals.where(passes)
 
     def blocked_by(accepted: DataFrame) -> DataFrame:
         """Rows of `base` whose key or unique value an earlier accepted row already holds."""
         parts = []
-        for i in range(len(keys)):
-            first = accepted.groupBy(f"_key{i}").agg(F.min("_ord").alias("_first"))
-            parts.append(base.join(first, f"_key{i}").where(F.col("_first") < F.col("_ord")).select("_ord"))
+        for c in key_columns:
+            first = accepted.groupBy(c).agg(F.min("_ord").alias("_first"))
+            parts.append(base.join(first, c).where(F.col("_first") < F.col("_ord")).select("_ord"))
         return reduce(DataFrame.union, parts).distinct()
 
     accepted = base
-    blocked = pin(blocked_by(base))
+    blocked = keep(blocked_by(base))
     # Usually nothing conflicts and the rows passing the rules are the answer at once.
     while not blocked.isEmpty():
-        accepted = pin(base.join(blocked, "_ord", "left_anti"))
-        again = pin(blocked_by(accepted))
+        accepted = keep(base.join(blocked, "_ord", "left_anti"))
+        again = keep(blocked_by(accepted))
         settled = again.exceptAll(blocked).unionByName(blocked.exceptAll(again)).isEmpty()
         blocked = again
         if settled:
             break
 
     # The first broken rule, judged against the accepted rows before each rejected one.
-    refused = marked.join(accepted.select("_ord"), "_ord", "left_anti")
+    refused = rivals.join(accepted.select("_ord"), "_ord", "left_anti")
     taken: dict[str, Column] = {}
     for i, (rule, _) in enumerate(keys):
-        asked = refused.select(f"_key{i}").distinct()
-        first = accepted.join(asked, f"_key{i}", "left_semi").groupBy(f"_key{i}").agg(F.min("_ord").alias(f"_first{i}"))
+        first = accepted.groupBy(f"_key{i}").agg(F.min("_ord").alias(f"_first{i}"))
         refused = refused.join(first, f"_key{i}", "left")
         taken[rule] = taken.get(rule, F.lit(False)) | F.coalesce(F.col(f"_first{i}") < F.col("_ord"), F.lit(False))
     reason = F.coalesce(
         F.when(F.col("_sold") | taken.get(SOLD, F.lit(False)), SOLD), "_rule", F.when(taken[I.PRIMARY_KEY], I.PRIMARY_KEY),
         F.when(taken.get(I.UNIQUE, F.lit(False)), I.UNIQUE), F.lit(I.FOREIGN_KEY))
-    refused = pin(refused.select("_ord", reason.alias("regla")))
+    alone = contested.where(f"NOT _rival AND NOT ({passes})").select(
+        "_ord", F.coalesce(F.when(F.col("_sold"), SOLD), "_rule", F.lit(I.FOREIGN_KEY)).alias("regla"))
+    refused = keep(refused.select("_ord", reason.alias("regla")).unionByName(alone))
     n, bad = marked.count(), refused.count()
     counts = df.sparkSession.createDataFrame([(name, n - bad, bad)], "tabla string, aceptadas bigint, rechazadas bigint")
+    accepted_keys = marked.where(passes).join(blocked, "_ord", "left_anti").select(F.col("_ord.k").alias(spec.key))
+    if any(fk.parent == name for child in TABLES.values() for fk in child.foreign_keys):
+        accepted_keys = keep(accepted_keys)
+    # Dealt by order, so that dropping repeated rows needs no second shuffle.
+    rows = df.select(order, *spec.names).join(refused, "_ord", "left_anti").distinct().select(*spec.names)
     return LoadedTable(
-        name, rows.join(refused, "_ord", "left_anti").select(*spec.names), accepted.select(F.col("_ord.k").alias(spec.key)),
-        refused.select(F.lit(name).alias("tabla"), F.col("_ord.k").alias("id_fila"), "regla"), counts)
+        name, rows, accepted_keys, refused.select(F.lit(name).alias("tabla"), F.col("_ord.k").alias("id_fila"), "regla"), counts)
 
 
-def seed_load(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(2026, 1, 1)):
-    """Load the ten stored tables parents first. Returns (loaded tables by name, counts,
-    quarantine), with sold vehicles and refreshed totals applied to the loaded tables."""
+def load_tables(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(2026, 1, 1)) -> dict[str, LoadedTable]:
+    """Judge the rows of the ten stored tables, parents first."""
     loaded: dict[str, LoadedTable] = {}
     for name in STORED_TABLES:
         vehicles = loaded["vehiculo"].accepted if name == "detalle_venta" else None
         loaded[name] = load_table(tables[name], name, {n: lt.keys for n, lt in loaded.items()}, as_of, vehicles)
+    return loaded
+
+
+def quarantine(loaded: dict[str, LoadedTable]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [lt.rejected for lt in loaded.values()])
+
+
+def seed_load(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(2026, 1, 1)):
+    """Load the ten stored tables parents first. Returns (loaded tables by name, counts,
+    quarantine), with sold vehicles and refreshed totals applied to the loaded tables."""
+    loaded = load_tables(tables, as_of)
     accepted = {name: lt.accepted for name, lt in loaded.items()}
+    for name in ("detalle_venta", "reparacion_repuesto"):  # read for their effects and as tables
+        accepted[name] = keep(accepted[name])
     sold = accepted["detalle_venta"].select("id_vehiculo").distinct().withColumn("_sold", F.lit(True))
     v = accepted["vehiculo"]
     accepted["vehiculo"] = v.join(sold, "id_vehiculo", "left").select(
@@ -144,4 +177,4 @@ def seed_load(tables: dict[str, DataFrame], as_of: dt.datetime = dt.datetime(202
         accepted[header] = h.join(sums, key, "left").select(
             *[F.coalesce(F.col("_s"), F.col("total")).cast(ttype).alias("total") if c == "total" else F.col(c) for c in h.columns])
     counts = reduce(DataFrame.unionByName, [lt.counts for lt in loaded.values()])
-    return accepted, counts, reduce(DataFrame.unionByName, [lt.rejected for lt in loaded.values()])
+    return accepted, counts, quarantine(loaded)
