@@ -30,5 +30,5 @@ def seed_quarantine(spark: SparkSession, tables_dir: str, as_of=dt.datetime(2026
     """The rows that a full load would reject, with the first rule each breaks: the work list for
     correcting the source before loading."""
     t = Tables(spark, tables_dir)
-    quarantine = SD.seed_load({n: t[n] for n in STORED_TABLES}, as_of)[2]
+    quarantine = SD.quarantine(SD.load_tables({n: t[n] for n in STORED_TABLES}, as_of))
     return write_parquet(quarantine, os.path.join(out_dir or new_output_dir(spark, "seed_quarantine"), "cuarentena"))
