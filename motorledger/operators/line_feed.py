@@ -20,6 +20,7 @@ or vehicle named by a large share of the feed is spread over lote buckets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ from motorledger.functions.columns import norm
 from motorledger.operators.asof import last_before
 from motorledger.operators.ids import consecutive_ids
 from motorledger.schema import SUBTOTAL
-from motorledger.sources.tables import RoundCache, pin
+from motorledger.sources.tables import RoundCache, dealt, pin
 
 OP_RANK = {"alta": 0, "modificacion": 1, "baja": 2}
 VALUE_COLUMNS = ["parent", "item", "qty", "price"]
@@ -144,6 +145,7 @@ class LineFeedResult:
     lines: DataFrame  # the new line table
     statements: DataFrame  # destino, lote, operacion, aceptada, motivo, lineas
     vehicles: DataFrame | None  # the new vehicle table (sales only)
+    totals_of: Callable[[DataFrame], DataFrame]  # `totals`, summed from a stored copy of `lines`
     new_ids: DataFrame | None = None  # ids given to inserted lines (column line)
     line_changes: DataFrame | None = None  # lines inserted or changed, final values
     line_removals: DataFrame | None = None  # id_detalle of lines removed
@@ -166,13 +168,15 @@ def apply_line_feed(
     total_type,
     vehiculo: DataFrame | None = None,
     next_line_base: int | None = None,
+    repeated_lines: bool = False,
 ) -> LineFeedResult:
     """Apply the change statements of one destination to its lines, parents and vehicles.
 
     `lines` holds id_detalle, parent, item, cantidad, precio_unit; `parents` the headers with
     their stored `total`; `items` the vehicles or parts (only their ids are used) and
     `vehiculo` the vehicle table whose states sales change. New lines are numbered after
-    `next_line_base` (by default the highest line id).
+    `next_line_base` (by default the highest line id). With `repeated_lines`, lines repeated whole
+    count once.
     """
     pk, ik = spec.parent_col, spec.item_col
     ch = pin(
@@ -199,8 +203,8 @@ def apply_line_feed(
         "id_detalle", F.col(pk).alias("parent"), F.col(ik).alias("item"),
         F.col("cantidad").alias("qty"), F.col("precio_unit").alias("price"),
     )
-    rel = pin(base_lines.join(named_ids, "id_detalle", "left_semi").select(
-        F.col("id_detalle").alias("line"), *VALUE_COLUMNS))
+    named = base_lines.join(named_ids, "id_detalle", "left_semi").select(F.col("id_detalle").alias("line"), *VALUE_COLUMNS)
+    rel = pin(named.distinct() if repeated_lines else named)
 
     # Which parents and items exist is looked up once, for those that the feed or its lines name.
     def known(table: DataFrame, key: str, column: str) -> DataFrame:
@@ -334,6 +338,8 @@ def apply_line_feed(
     if provisional:
         numbered = consecutive_ids(new.select("cid", "lote"), ["lote", "cid"], "_id", start=base_max).select(
             (-F.col("cid") - 1).alias("line"), "_id")
+    if repeated_lines:  # dealt by id, as the lines are next compared with the changed ones by id
+        lines = dealt(lines, "id_detalle").distinct()
     result = _finish(spec, accepted, new, all_lines, applied, current, lines, parents, total_type, vehiculo,
                      vehicle_states if spec.guard_vehicles else None, end_so, numbered)
     result.cache = previous
@@ -367,16 +373,20 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
     )
     line_removals = all_lines.where(F.col("death").isNotNull()).select(F.col("line").alias("id_detalle"))
     new_lines = kept.unionByName(line_changes)
-    sums = (
-        new_lines.join(touched.withColumnRenamed("parent", pk), pk, "left_semi")
-        .groupBy(pk)
-        .agg(F.sum((F.col("cantidad").cast("decimal(10,0)") * F.col("precio_unit")).cast(SUBTOTAL)).alias("_s"))
-    )
     flagged = touched.select(F.col("parent").alias(pk), F.lit(True).alias("_t"))
-    totals = parents.select(pk, "total").join(flagged, pk, "left").join(sums, pk, "left").select(
-        pk,
-        F.when(F.col("_t"), F.coalesce(F.col("_s"), F.lit(0))).otherwise(F.col("total")).cast(total_type).alias("total"),
-    )
+
+    def totals_of(new_lines: DataFrame) -> DataFrame:
+        sums = (
+            new_lines.join(touched.withColumnRenamed("parent", pk), pk, "left_semi")
+            .groupBy(pk)
+            .agg(F.sum((F.col("cantidad").cast("decimal(10,0)") * F.col("precio_unit")).cast(SUBTOTAL)).alias("_s"))
+        )
+        return parents.select(pk, "total").join(flagged, pk, "left").join(sums, pk, "left").select(
+            pk,
+            F.when(F.col("_t"), F.coalesce(F.col("_s"), F.lit(0))).otherwise(F.col("total")).cast(total_type).alias("total"),
+        )
+
+    totals = totals_of(new_lines)
     total_changes = totals.join(flagged.select(pk), pk, "left_semi")
     # Lines that each accepted statement inserted, updated or removed.
     affected = new.select("so", "line").unionByName(applied.select("so", "line")).unionByName(
@@ -394,6 +404,6 @@ def _finish(spec, accepted, new, all_lines, applied, current, lines, parents, to
             *[F.coalesce(F.col("_new"), F.col("estado")).alias("estado") if c == "estado" else F.col(c) for c in vehiculo.columns]
         )
         vehicle_changes = vehicles.join(st.select("id_vehiculo"), "id_vehiculo", "left_semi")
-    return LineFeedResult(totals=totals, lines=new_lines, statements=statements, vehicles=vehicles, new_ids=new_ids,
+    return LineFeedResult(totals=totals, totals_of=totals_of, lines=new_lines, statements=statements, vehicles=vehicles, new_ids=new_ids,
                           line_changes=line_changes, line_removals=line_removals, total_changes=total_changes,
                           vehicle_changes=vehicle_changes)

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from motorledger.operators import line_feed as LF
-from motorledger.operators.lines import distinct_lines
 from motorledger.schema import MONEY, SALE_TOTAL
 from motorledger.sources.tables import Tables, new_output_dir, write_parquet
 
@@ -22,18 +21,17 @@ def sale_line_feed(t: Tables) -> LF.LineFeedResult:
 
 
 def repair_line_feed(t: Tables) -> LF.LineFeedResult:
-    lines = distinct_lines(t["reparacion_repuesto"]).select(
-        "id_detalle", "id_reparacion", "id_repuesto", "cantidad", "precio_unit")
-    return LF.apply_line_feed(LF.REPAIRS, t["cambio_linea"], lines, t["reparacion"], t["repuesto"], MONEY)
+    lines = t["reparacion_repuesto"].select("id_detalle", "id_reparacion", "id_repuesto", "cantidad", "precio_unit")
+    return LF.apply_line_feed(LF.REPAIRS, t["cambio_linea"], lines, t["reparacion"], t["repuesto"], MONEY, repeated_lines=True)
 
 
 def _store(spark, res: LF.LineFeedResult, job: str, names: dict[str, str], out_dir: str | None) -> DataFrame:
     out = out_dir or new_output_dir(spark, job)
-    write_parquet(res.lines, os.path.join(out, names["lines"]))
+    lines = write_parquet(res.lines, os.path.join(out, names["lines"]))
     write_parquet(res.statements, os.path.join(out, "sentencias"))
     if res.vehicles is not None:
         write_parquet(res.vehicles, os.path.join(out, "vehiculo"))
-    totals = write_parquet(res.totals, os.path.join(out, names["totals"]))
+    totals = write_parquet(res.totals_of(lines), os.path.join(out, names["totals"]))
     res.release()
     return totals
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from motorledger.operators import line_feed as LF
-from motorledger.schema import FEEDS, SALE_TOTAL
+from motorledger.schema import FEEDS, MONEY, SALE_TOTAL
 
 CHANGE = [f.name for f in FEEDS["cambio_linea"].fields]
 
@@ -41,3 +41,16 @@ def test_sales_that_hang_on_each_other_are_foreseen(spark, foreseen):
     res = LF.apply_line_feed(LF.SALES, changes, lines, sales, vehicles, SALE_TOTAL, vehicles)
     assert sorted(r.lote for r in res.statements.where("NOT aceptada").collect()) == sorted(foreseen) == [2, 3, 7, 8]
     res.release()
+
+
+def test_changes_that_mend_a_stored_line_are_foreseen(spark, foreseen):
+    change = {"destino": "reparacion", "operacion": "modificacion", "id_detalle_reparacion": 1}
+    changes = feed(spark, [change | {"precio_unit": 7}, change | {"cantidad": 2}, change | {"precio_unit": 8}])
+    line = (1, 1, 1, 0, 5)  # a quantity of 0 is not allowed
+    lines = spark.createDataFrame([line, line, (2, 1, 1, 1, 4)], "id_detalle bigint, id_reparacion bigint, id_repuesto bigint, cantidad int, precio_unit int")
+    repairs = spark.createDataFrame([(1, 0)], "id_reparacion bigint, total int")
+    res = LF.apply_line_feed(LF.REPAIRS, changes, lines, repairs, spark.createDataFrame([(1,)], "id_repuesto bigint"), MONEY, repeated_lines=True)
+    assert [r.lote for r in res.statements.where("NOT aceptada").collect()] == foreseen == [1]
+    assert sorted((r.id_detalle, r.cantidad, r.precio_unit) for r in res.lines.collect()) == [(1, 2, 8), (2, 1, 4)]
+    assert [int(r.total) for r in res.totals_of(res.lines).collect()] == [20]
+    res.release()
