@@ -179,22 +179,14 @@ def apply_line_feed(
     count once.
     """
     pk, ik = spec.parent_col, spec.item_col
-    ch = pin(
-        changes.where(F.col("destino") == spec.destino)
-        .dropDuplicates(["id_cambio"])
-        .select(
-            F.col("id_cambio").alias("cid"),
-            "lote",
-            "operacion",
-            _so(F.col("lote"), F.element_at(F.create_map(*[x for k, v in OP_RANK.items() for x in (F.lit(k), F.lit(v))]), F.col("operacion"))).alias("so"),
-            F.col(spec.line_change_col).alias("line"),
-            F.col(pk).alias("parent"),
-            F.col(ik).alias("item"),
-            F.col("cantidad").alias("qty"),
-            F.col("precio_unit").alias("price"),
-        )
-        .where(F.col("so.op").isNotNull())
-    )
+    # Copies are dropped while rows hold only numbers, which Spark can do without sorting them.
+    rank = F.element_at(F.create_map(*[x for k, v in OP_RANK.items() for x in (F.lit(k), F.lit(v))]), F.col("operacion"))
+    numbers = changes.where(F.col("destino") == spec.destino).select(
+        F.col("id_cambio").alias("cid"), "lote", rank.alias("op"), F.col(spec.line_change_col).alias("line"), F.col(pk).alias("parent"),
+        F.col(ik).alias("item"), F.col("cantidad").alias("qty"), F.col("precio_unit").alias("price"))
+    ch = pin(numbers.dropDuplicates(["cid"]).where("op IS NOT NULL").select(
+        "cid", "lote", F.element_at(F.array(*map(F.lit, OP_RANK)), F.col("op") + 1).alias("operacion"), _so(F.col("lote"), F.col("op")).alias("so"),
+        "line", *VALUE_COLUMNS))
     base_max = next_line_base if next_line_base is not None else (lines.agg(F.max("id_detalle")).first()[0] or 0)
 
     # Existing lines the feed names; everything else is untouched until the final sums.

@@ -54,3 +54,15 @@ def test_changes_that_mend_a_stored_line_are_foreseen(spark, foreseen):
     assert sorted((r.id_detalle, r.cantidad, r.precio_unit) for r in res.lines.collect()) == [(1, 2, 8), (2, 1, 4)]
     assert [int(r.total) for r in res.totals_of(res.lines).collect()] == [20]
     res.release()
+
+
+def test_copies_are_dropped_without_sorting(spark, monkeypatch):
+    plans, real = [], LF.pin
+    monkeypatch.setattr(LF, "pin", lambda df: plans.append(df._jdf.queryExecution().toString()) or real(df))
+    change = {"id_cambio": 1, "lote": 1, "destino": "reparacion", "operacion": "alta", "id_reparacion": 1, "id_repuesto": 1, "cantidad": 1, "precio_unit": 5}
+    lines = spark.createDataFrame([], "id_detalle bigint, id_reparacion bigint, id_repuesto bigint, cantidad int, precio_unit int")
+    repairs = spark.createDataFrame([(1, 0)], "id_reparacion bigint, total int")
+    res = LF.apply_line_feed(LF.REPAIRS, feed(spark, [change, change]), lines, repairs, spark.createDataFrame([(1,)], "id_repuesto bigint"), MONEY)
+    assert "HashAggregate" in plans[0] and "SortAggregate" not in plans[0]
+    assert [tuple(r) for r in res.statements.collect()] == [("reparacion", 1, "alta", True, None, 1)]
+    res.release()
