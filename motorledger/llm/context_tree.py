@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,8 @@ from motorledger.llm.common import fold_of, pin, read_corpus, text_or_empty
 DEPTH = 6  # a context and its next byte fit one 64-bit number up to depth 6
 ROOT = 2  # length of the contexts whose subtrees are kept whole
 END = b"\xff"  # ends every text; no UTF-8 text holds this byte
-BLOCK = 10 << 20  # characters of text in a block, about
-STEP = 1 << 20
+BLOCK = 16 << 20  # characters of text in a block, about
+STEP = 1 << 20  # bytes or numbers worked on at once
 PAD = 7
 RUNS, WORDS, ROWS = 0, 1, 2
 SCALE = 1 << 16  # log probabilities travel as whole multiples of 1 / SCALE
@@ -67,20 +67,34 @@ def own_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return own, starts
 
 
-def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, their summed counts, and the place of every given key among them."""
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64), place
+def first_places(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value begins."""
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return np.flatnonzero(new)
 
 
-def tally(keys: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and how often each occurs outside the held-out texts. One plain
-    sort: it is several times faster here than sorting places or hashing."""
-    ordered = keys << 1
-    ordered |= held_out
-    ordered.sort()
-    first = np.flatnonzero(np.diff(ordered >> 1, prepend=-1))
-    return ordered[first] >> 1, np.add.reduceat(1 - (ordered & 1), first)
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs. Sorts the keys in place, as they take
+    most of a block's memory."""
+    keys.sort()
+    first = first_places(keys)
+    return keys[first], np.diff(first, append=len(keys))
+
+
+def all_runs(texts: list[bytes]) -> np.ndarray:
+    """The runs of all bytes of the texts and their ends."""
+    runs, end = np.empty(sum(map(len, texts)) + len(texts), np.int64), 0
+    for group in slices(texts):
+        part = runs_of(group)[own_bytes(group)[0]]
+        runs[end:end + len(part)] = part
+        end += len(part)
+    return runs
+
+
+def all_words(texts: list[bytes]) -> np.ndarray:
+    """The hashes of all words of the texts, and 0 for each end."""
+    return np.concatenate((hashed_words(texts)[0], np.zeros(len(texts), np.int64)))
 
 
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,9 +198,9 @@ class Subtrees:
         self._rows = [(runs, n, None)]  # longest contexts first; the last item leads to the shorter context's row
         for _ in range(DEPTH - ROOT):
             keys, n, _ = self._rows[-1]
-            shorter, total, place = summed([keys >> 16 << 8 | keys & 255], [n])
+            shorter, place = np.unique(keys >> 16 << 8 | keys & 255, return_inverse=True)
             self._rows[-1] = (keys, n, place)
-            self._rows.append((shorter, total, None))
+            self._rows.append((shorter, np.bincount(place, n, len(shorter)).astype(np.int64), None))
 
     def _nodes(self, level: int) -> list[tuple]:
         """For each depth, longest first: node of each row, first row of each node, zeros, ones, the
@@ -259,20 +273,27 @@ def above_roots(sums: pd.DataFrame) -> np.ndarray:
     return np.stack(mix(*state, *whole, share)).reshape(3, -1)
 
 
+def tally(keys_of: Callable[[list[bytes]], np.ndarray], training: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all texts in order, and how often each occurs in the training texts."""
+    known, counts = counted(keys_of(training))
+    keys, _ = counted(np.concatenate((known, counted(keys_of(others))[0])))
+    n = np.zeros(len(keys), np.int64)
+    n[np.searchsorted(keys, known)] = counts
+    return keys, n
+
+
 def asked(texts: list[bytes], held_out: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The distinct runs, then the distinct words of a block, each with their training counts. The
     end of a text counts as the word 0."""
-    own, starts = own_bytes(texts)
-    held = np.repeat(held_out, np.diff(np.append(starts, len(own))))
-    yield RUNS, *tally(runs_of(texts)[own], held[own])
-    words, sizes = hashed_words(texts)
-    yield WORDS, *tally(np.concatenate((words, np.zeros(len(texts), np.int64))), np.concatenate((np.repeat(held_out, sizes), held_out)))
+    training, others = ([t for t, h in zip(texts, held_out, strict=True) if h == held] for held in (False, True))
+    yield RUNS, *tally(all_runs, training, others)
+    yield WORDS, *tally(all_words, training, others)
 
 
 def stored_rows(rows: pd.DataFrame) -> bytes:
     """The rows of a block as one compressed Arrow stream."""
     table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
         stream.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -288,24 +309,45 @@ def send_block(rows: pd.DataFrame, buckets: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["kind", "bucket", "block", "keys", "n"])
 
 
-def merged(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return summed([np.cumsum(unpacked(k)) for k in sent["keys"]], [unpacked(n) for n in sent["n"]])
+def merged(sent: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys sent to a bucket in order, and their summed counts. Blocks are merged a few
+    at a time, so the memory follows the distinct keys and not all that was sent."""
+    keys, n, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for i, (k, m) in enumerate(zip(sent["keys"], sent["n"], strict=True), 1):
+        keys.append(np.cumsum(unpacked(k)))
+        n.append(unpacked(m))
+        waiting += len(keys[-1])
+        if waiting > max(STEP, len(keys[0])) or i == len(sent):
+            joined = np.concatenate(keys)
+            order = np.argsort(joined, kind="stable")  # merges parts that are in order
+            joined = joined[order]
+            first = first_places(joined)
+            keys, n, waiting = [joined[first]], [np.add.reduceat(np.concatenate(n)[order], first)], 0
+    return keys[0], n[0]
+
+
+def subtrees(keys: np.ndarray, n: np.ndarray) -> Iterator[Subtrees]:
+    """The subtrees of a bucket in order, at once those that begin within the same STEP keys."""
+    roots = first_places(keys >> 8 * (DEPTH + 1 - ROOT))
+    starts = roots[first_places(roots // STEP)]
+    for start, end in zip(starts, np.append(starts[1:], len(keys)), strict=True):
+        yield Subtrees(keys[start:end], n[start:end])
 
 
 def bucket_sums(sent: pd.DataFrame) -> pd.DataFrame:
     """What a bucket adds to the whole: its root nodes, or as decision -1 its tokens and distinct words."""
-    keys, n, _ = merged(sent)
+    keys, n = merged(sent)
     if sent["kind"].iloc[0] == RUNS:
-        return Subtrees(keys, n).roots()
+        return pd.concat([trees.roots() for trees in subtrees(keys, n)])
     return pd.DataFrame({"decision": [-1], "zeros": [n.sum()], "ones": [np.count_nonzero(n)], "split": [0.0]})
 
 
 def answer(sent: pd.DataFrame, above: np.ndarray) -> pd.DataFrame:
     """For every key sent to a bucket: a run's log10 probability, or a word's training count."""
-    keys, n, place = merged(sent)
-    values = np.rint(-SCALE * Subtrees(keys, n).logs(above)).astype(np.int64) if sent["kind"].iloc[0] == RUNS else n
-    ends = np.cumsum([len(unpacked(x)) for x in sent["n"]])
-    return sent[["kind", "bucket", "block"]].assign(answer=[packed(v) for v in np.split(values[place], ends[:-1])])
+    keys, values = merged(sent)
+    if sent["kind"].iloc[0] == RUNS:
+        values = np.concatenate([np.rint(-SCALE * trees.logs(above)).astype(np.int64) for trees in subtrees(keys, values)])
+    return sent[["kind", "bucket", "block"]].assign(answer=[packed(values[np.searchsorted(keys, np.cumsum(unpacked(k)))]) for k in sent["keys"]])
 
 
 def answered(answers: pd.DataFrame, kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -322,9 +364,12 @@ def score_block(stored: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd
     rows = pa.ipc.open_stream(stored["keys"].iloc[0]).read_pandas()
     texts = lowered(rows["text"])
     (_, runs, _), (_, words, _) = asked(texts, np.zeros(len(texts), bool))
-    own, starts = own_bytes(texts)
-    logs = np.zeros(len(own), np.float32)
-    logs[own] = look_up(runs_of(texts)[own], runs, (answered(answers, RUNS, runs, buckets) / -SCALE).astype(np.float32))
+    logs, scores = (answered(answers, RUNS, runs, buckets) / -SCALE).astype(np.float32), []
+    for group in slices(texts):
+        own, starts = own_bytes(group)
+        each = np.zeros(len(own), np.float32)
+        each[own] = look_up(runs_of(group)[own], runs, logs)
+        scores.append(np.add.reduceat(each, starts, dtype=np.float64))
     counts = answered(answers, WORDS, words, buckets)
     each, sizes = hashed_words(texts)
     each = look_up(each, words, counts)
@@ -335,7 +380,7 @@ def score_block(stored: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd
 
     return rows[["_id", "held_out"]].assign(
         n_tokens=sizes + 1, n_known=per_text(each > 0).astype(np.int64) + int(counts[0] > 0), logs=per_text(np.log10(each + 0.1)) + np.log10(counts[0] + 0.1),
-        bytes=[len(t) for t in texts], score=np.add.reduceat(logs, starts, dtype=np.float64),
+        bytes=[len(t) for t in texts], score=np.concatenate(scores),
     )
 
 
@@ -354,7 +399,9 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out_col: str,
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, part in batch.groupby(batch["text"].str.len().cumsum() // block_bytes):
+            sizes = batch["text"].str.len()
+            parts = sizes.sum() // block_bytes + 1  # of about equal size
+            for _, part in batch.groupby(sizes.cumsum() * parts // (sizes.sum() + 1)):
                 yield send_block(part, buckets)
 
     sent = pin(rows.mapInPandas(send, SENT))

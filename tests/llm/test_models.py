@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from motorledger.llm.context_tree import document_likelihoods, score_texts
+from motorledger.llm.context_tree import ROWS, RUNS, answer, document_likelihoods, score_block, score_texts, send_block
 from motorledger.llm.cotraining import document_quality_views, score_quality
 from motorledger.llm.toxicity import Grammar, document_toxicity, fit_toxicity, labelled_sample, score_toxicity
 from motorledger.llm.vantage_points import nearest
@@ -117,6 +119,33 @@ def test_context_tree_equals_plain_weighting(spark):
         assert np.allclose([scores[i] for i in range(6)], [plain(t) for t in texts], rtol=1e-5)
 
 
+def with_peak(function, *args):
+    """What the function returns, and the most bytes it held at once."""
+    tracemalloc.start()
+    try:
+        return function(*args), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_context_tree_memory_follows_distinct_contexts():
+    draw = np.random.default_rng(3)
+    words = np.array(["".join(map(chr, draw.integers(97, 123, 6))) for _ in range(500)])  # texts made up for the test
+    texts = [" ".join(words[draw.integers(0, 500, 600)]) for _ in range(2000)]
+    rows = pd.DataFrame({"_id": [str(i) for i in range(2000)], "held_out": np.arange(2000) % 5 == 0, "text": texts})
+    size, above = sum(map(len, texts)), np.full((3, 1 << 16), 0.3)
+    sent, peak = with_peak(send_block, rows, 32)
+    assert peak < 20 * size
+    questions = sent[sent["kind"] != ROWS]
+    answers = pd.concat([answer(part, above) for _, part in questions.groupby(["kind", "bucket"])])
+    scored, peak = with_peak(score_block, sent[sent["kind"] == ROWS], answers, 32)
+    assert len(scored) == 2000 and peak < 20 * size
+    bucket = max((part for _, part in questions[questions["kind"] == RUNS].groupby("bucket")), key=lambda part: len(part["keys"].iloc[0]))
+    one, few = with_peak(answer, pd.concat([bucket] * 50), above)
+    many, more = with_peak(answer, pd.concat([bucket] * 250), above)
+    assert len(many) == 5 * len(one) and more < 2 * few  # blocks that ask the same again
+
+
 def test_context_tree_beats_word_counts_on_held_out_documents(spark, sf001):
     docs = document_likelihoods(spark, sf001).where("held_out AND n_tokens > 1")
     score, base = docs.agg(F.avg("score"), F.avg("base_score")).first()
